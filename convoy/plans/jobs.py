@@ -12,13 +12,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from convoy.operators import dashboard, dimensions, facts, quality
+from convoy.operators import activity, availability, dashboard, dimensions, facts, lookups, quality
 from convoy.plans import warehouse
 from convoy.sources.sinks import to_json_records, write_json_records
 from convoy.sources.tables import SourceTables, shared_work_dir
 
 # Day the warehouse snapshot is taken on (the data set covers 2024).
 WAREHOUSE_AS_OF = dt.date(2024, 12, 31)
+# Day the day-to-day lookups (agendas, vehicle and route of the day) answer for.
+LOOKUP_DAY = dt.date(2024, 10, 15)
+# Date the driver and vehicle availability checks are asked for (they check
+# the following day), and the day mechanic capacity is checked on.
+AVAILABILITY_DATE = dt.date(2024, 10, 14)
+MECHANIC_CAPACITY_DAY = dt.date(2024, 10, 15)
+AVAILABILITY_VEHICLE_TYPE = "truck"
+# Period the planning grid covers.
+PLANNING_START = dt.date(2024, 1, 1)
+PLANNING_END = dt.date(2024, 12, 31)
 
 
 def _tables(spark: SparkSession, source: str) -> SourceTables:
@@ -240,3 +250,151 @@ def export_json_records(spark: SparkSession, source: str) -> DataFrame:
     trucks = _tables(spark, source)["trucks"]
     write_json_records(trucks, shared_work_dir(spark, "trucks-json"))
     return to_json_records(trucks, key="matricule")
+
+
+# --- work queues, boards and lookups -----------------------------------------
+
+
+def pending_mechanic_tasks(spark: SparkSession, source: str) -> DataFrame:
+    """Mechanic tasks waiting for approval."""
+    return lookups.pending_mechanic_tasks(_tables(spark, source)["mecano_tasks"])
+
+
+def pending_driver_tasks(spark: SparkSession, source: str) -> DataFrame:
+    """Driver tasks waiting for approval."""
+    return lookups.pending_driver_tasks(_tables(spark, source)["driver_tasks"])
+
+
+def tasks_awaiting_confirmation(spark: SparkSession, source: str) -> DataFrame:
+    """Mechanic tasks awaiting a supervisor's confirmation."""
+    t = _tables(spark, source)
+    return lookups.tasks_awaiting_confirmation(t["mecano"], t["mecano_tasks"])
+
+
+def tasks_for_vehicle(spark: SparkSession, source: str) -> DataFrame:
+    """Driver-task history of every vehicle of the fleet."""
+    t = _tables(spark, source)
+    return lookups.tasks_for_vehicle(t["driver_tasks"], t["trucks"])
+
+
+def mechanic_agenda(spark: SparkSession, source: str) -> DataFrame:
+    """Each mechanic's tasks on the lookup day."""
+    t = _tables(spark, source)
+    return lookups.mechanic_agenda(t["mecano"], t["mecano_tasks"], LOOKUP_DAY)
+
+
+def driver_vehicle_of_day(spark: SparkSession, source: str) -> DataFrame:
+    """Each driver's vehicle on the lookup day."""
+    t = _tables(spark, source)
+    return lookups.driver_vehicle_of_day(t["drivers"], t["driver_tasks"], LOOKUP_DAY)
+
+
+def driver_route_of_day(spark: SparkSession, source: str) -> DataFrame:
+    """Each driver's first route on the lookup day."""
+    t = _tables(spark, source)
+    return lookups.driver_route_of_day(t["drivers"], t["rehla"], LOOKUP_DAY)
+
+
+def mechanic_task_board(spark: SparkSession, source: str) -> DataFrame:
+    """All mechanic tasks with names."""
+    t = _tables(spark, source)
+    return lookups.mechanic_task_board(t["mecano"], t["mecano_tasks"])
+
+
+def driver_task_board(spark: SparkSession, source: str) -> DataFrame:
+    """All driver tasks with usernames."""
+    t = _tables(spark, source)
+    return lookups.driver_task_board(t["drivers"], t["driver_tasks"])
+
+
+def list_users(spark: SparkSession, source: str) -> DataFrame:
+    """User directory."""
+    return lookups.list_users(_tables(spark, source)["users"])
+
+
+def list_vehicles(spark: SparkSession, source: str) -> DataFrame:
+    """Vehicle directory."""
+    return lookups.list_vehicles(_tables(spark, source)["trucks"])
+
+
+def user_profiles(spark: SparkSession, source: str) -> DataFrame:
+    """Profile of every username."""
+    return lookups.user_profiles(_tables(spark, source)["users"])
+
+
+def user_roles(spark: SparkSession, source: str) -> DataFrame:
+    """Role, vehicle type and console access of every account."""
+    t = _tables(spark, source)
+    return lookups.user_roles(t["users"], t["drivers"])
+
+
+def user_notifications(spark: SparkSession, source: str) -> DataFrame:
+    """Stored messages of every known recipient."""
+    t = _tables(spark, source)
+    return lookups.user_notifications(t["users"], t["notifications"])
+
+
+def export_qr_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Pickup QR images as Base64 text."""
+    return lookups.export_qr_codes(_tables(spark, source)["pickup"])
+
+
+# --- operational analytics ---------------------------------------------------
+
+
+def monthly_distance(spark: SparkSession, source: str) -> DataFrame:
+    """Kilometres per driver and month."""
+    t = _tables(spark, source)
+    return activity.monthly_distance(t["drivers"], t["rehla"])
+
+
+def mechanic_task_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Tasks per mechanic and type."""
+    t = _tables(spark, source)
+    return activity.mechanic_task_counts(t["mecano"], t["mecano_tasks"])
+
+
+def task_done_ratio(spark: SparkSession, source: str) -> DataFrame:
+    """Share of mechanic tasks done per date."""
+    return activity.task_done_ratio(_tables(spark, source)["mecano_tasks"])
+
+
+def driver_destination_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Stop frequencies per driver."""
+    t = _tables(spark, source)
+    return activity.driver_destination_counts(t["drivers"], t["rehla"])
+
+
+def driver_activity_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Trips, kilometres, tasks and stops per driver account."""
+    t = _tables(spark, source)
+    return activity.driver_activity_summary(t["drivers"], t["driver_tasks"], t["rehla"])
+
+
+# --- availability ------------------------------------------------------------
+
+
+def free_mechanics(spark: SparkSession, source: str) -> DataFrame:
+    """Mechanics with spare capacity on the availability date."""
+    t = _tables(spark, source)
+    return availability.free_mechanics(t["mecano"], t["mecano_tasks"], MECHANIC_CAPACITY_DAY)
+
+
+def free_drivers(spark: SparkSession, source: str) -> DataFrame:
+    """Free truck drivers for the day after the availability date."""
+    t = _tables(spark, source)
+    return availability.free_drivers(t["drivers"], t["driver_tasks"], AVAILABILITY_DATE, AVAILABILITY_VEHICLE_TYPE)
+
+
+def free_vehicles(spark: SparkSession, source: str) -> DataFrame:
+    """Free trucks for the day after the availability date."""
+    t = _tables(spark, source)
+    return availability.free_vehicles(t["trucks"], t["driver_tasks"], AVAILABILITY_DATE, AVAILABILITY_VEHICLE_TYPE)
+
+
+def availability_by_day(spark: SparkSession, source: str) -> DataFrame:
+    """Planning grid of free drivers, vehicles and mechanics per day and type."""
+    t = _tables(spark, source)
+    return availability.availability_by_day(
+        spark, t["drivers"], t["mecano"], t["trucks"], t["driver_tasks"], t["mecano_tasks"], PLANNING_START, PLANNING_END
+    )
