@@ -94,3 +94,43 @@ def driver_activity_summary(drivers: DataFrame, driver_tasks: DataFrame, rehla:
         F.coalesce(F.col("done_tasks"), F.lit(0)).cast("long").alias("done_tasks"),
         F.coalesce(F.col("distinct_destinations"), F.lit(0)).cast("long").alias("distinct_destinations"),
     )
+
+
+# Reference SQL (DuckDB, over views named after the operational tables);
+# tests compare the operators with it.
+
+MONTHLY_DISTANCE_SQL = """
+WITH ids AS (SELECT username, min(id) AS id FROM drivers GROUP BY username)
+SELECT ids.username, strftime(r.date, '%Y-%m') AS month, sum(r.km) AS total_km
+FROM ids JOIN rehla r ON r.id_d = ids.id GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
+"""
+
+MECHANIC_TASK_COUNTS_SQL = """
+WITH ids AS (SELECT name, min(id) AS id FROM mecano GROUP BY name)
+SELECT ids.name AS username, t.task_type, CAST(count(*) AS BIGINT) AS count
+FROM ids JOIN mecano_tasks t ON t.id_mecano = ids.id GROUP BY 1, 2
+"""
+
+TASK_DONE_RATIO_SQL = """
+SELECT date, CAST(round(CAST(count(*) FILTER (WHERE done = 'yes') AS DECIMAL(38, 10)) / count(*), 4) AS DOUBLE) AS done_ratio
+FROM mecano_tasks GROUP BY date ORDER BY date NULLS FIRST
+"""
+
+DRIVER_DESTINATION_COUNTS_SQL = """
+WITH ids AS (SELECT username, min(id) AS id FROM drivers GROUP BY username)
+SELECT username, destination, CAST(count(*) AS BIGINT) AS count FROM (
+  SELECT ids.username, unnest(string_split(r.destinations, ',')) AS destination
+  FROM ids JOIN rehla r ON r.id_d = ids.id WHERE r.destinations IS NOT NULL
+) GROUP BY 1, 2
+"""
+
+DRIVER_ACTIVITY_SUMMARY_SQL = """
+SELECT d.id, d.username,
+  CAST((SELECT count(*) FROM rehla r WHERE r.id_d = d.id) AS BIGINT) AS trips,
+  CAST(coalesce((SELECT sum(km) FROM rehla r WHERE r.id_d = d.id), 0) AS DOUBLE) AS total_km,
+  CAST((SELECT count(*) FROM driver_tasks t WHERE t.id_driver = d.id) AS BIGINT) AS tasks,
+  CAST((SELECT count(*) FROM driver_tasks t WHERE t.id_driver = d.id AND t.done = 'yes') AS BIGINT) AS done_tasks,
+  CAST((SELECT count(DISTINCT p) FROM (SELECT unnest(string_split(r.destinations, ',')) AS p FROM rehla r
+        WHERE r.id_d = d.id AND r.destinations IS NOT NULL) WHERE p <> '') AS BIGINT) AS distinct_destinations
+FROM drivers d
+"""

@@ -158,3 +158,89 @@ def export_qr_codes(qr_table: DataFrame) -> DataFrame:
     """Stored QR images as standard Base64 text without line breaks (NULL stays NULL)."""
     encoded = F.regexp_replace(F.base64(F.col("qrcode")), "[\\r\\n]", "")
     return qr_table.select("matricule", encoded.alias("qr_code"))
+
+
+# Reference SQL (DuckDB, over views named after the operational tables), in
+# the plain one-request-at-a-time form; tests compare the operators with it.
+
+PENDING_MECHANIC_TASKS_SQL = """
+SELECT idmecano_tasks AS id, id_mecano, tasks, date, model, matricule FROM mecano_tasks WHERE status = 'pending'
+"""
+
+PENDING_DRIVER_TASKS_SQL = """
+SELECT idtask, id_driver, task, date, matricule FROM driver_tasks WHERE status = 'pending'
+"""
+
+TASKS_AWAITING_CONFIRMATION_SQL = """
+SELECT m.name AS mechanic, t.tasks AS task, t.matricule, t.task_type
+FROM mecano_tasks t JOIN mecano m ON m.id = t.id_mecano WHERE t.done = 'pending_confirmation'
+"""
+
+TASKS_FOR_VEHICLE_SQL = """
+SELECT t.matricule, t.idtask, t.date, t.task FROM driver_tasks t WHERE t.matricule IN (SELECT matricule FROM trucks)
+"""
+
+MECHANIC_AGENDA_SQL = """
+WITH ids AS (SELECT name, min(id) AS id FROM mecano GROUP BY name)
+SELECT ids.name AS username, t.tasks AS task, t.model, t.matricule, t.task_type
+FROM ids JOIN mecano_tasks t ON t.id_mecano = ids.id WHERE t.date = DATE '2024-10-15'
+"""
+
+DRIVER_VEHICLE_OF_DAY_SQL = """
+WITH ids AS (SELECT username, min(id) AS id FROM drivers GROUP BY username),
+ranked AS (
+  SELECT ids.username, t.matricule, row_number() OVER (PARTITION BY ids.username ORDER BY t.idtask, t.matricule) AS rn
+  FROM ids JOIN driver_tasks t ON t.id_driver = ids.id WHERE t.date = DATE '2024-10-15'
+)
+SELECT username, matricule FROM ranked WHERE rn = 1
+"""
+
+DRIVER_ROUTE_OF_DAY_SQL = """
+WITH ids AS (SELECT username, min(id) AS id FROM drivers GROUP BY username),
+ranked AS (
+  SELECT ids.username, r.destinations, row_number() OVER (PARTITION BY ids.username ORDER BY r.id_r) AS rn
+  FROM ids JOIN rehla r ON r.id_d = ids.id WHERE r.date = DATE '2024-10-15'
+),
+firsts AS (SELECT username, string_split(destinations, ',') AS stops FROM ranked WHERE rn = 1 AND destinations IS NOT NULL)
+SELECT username, CAST(pos AS INTEGER) AS position, stops[pos] AS destination
+FROM firsts, LATERAL (SELECT unnest(range(1, len(stops) + 1)) AS pos)
+"""
+
+MECHANIC_TASK_BOARD_SQL = """
+SELECT t.tasks, t.date, t.done, m.name AS username FROM mecano_tasks t JOIN mecano m ON m.id = t.id_mecano
+"""
+
+DRIVER_TASK_BOARD_SQL = """
+SELECT t.task AS tasks, t.date, t.matricule, t.done, d.username FROM driver_tasks t JOIN drivers d ON d.id = t.id_driver
+"""
+
+LIST_USERS_SQL = """
+SELECT idusers AS id, username, mail AS email, role FROM users
+"""
+
+LIST_VEHICLES_SQL = """
+SELECT matricule, type FROM trucks
+"""
+
+USER_PROFILES_SQL = """
+SELECT username, mail, role FROM (
+  SELECT username, mail, role, row_number() OVER (PARTITION BY username ORDER BY idusers) AS rn FROM users
+) WHERE rn = 1
+"""
+
+USER_ROLES_SQL = """
+WITH types AS (
+  SELECT username, type FROM (SELECT username, type, row_number() OVER (PARTITION BY username ORDER BY id) AS rn FROM drivers) WHERE rn = 1
+)
+SELECT u.idusers AS id, u.username, u.role, CASE WHEN u.role = 'driver' THEN t.type END AS type,
+       coalesce(u.role IN ('admin', 'chef'), false) AS is_manager
+FROM users u LEFT JOIN types t ON t.username = u.username
+"""
+
+USER_NOTIFICATIONS_SQL = """
+SELECT n.username, n.title, n.content FROM notifications n WHERE n.username IN (SELECT username FROM users)
+"""
+
+EXPORT_QR_CODES_SQL = """
+SELECT matricule, to_base64(qrcode) AS qr_code FROM pickup
+"""
