@@ -11,11 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from convoy.operators import activity, availability, dashboard, dimensions, facts, lookups, quality
+from convoy.operators import activity, availability, dashboard, dimensions, facts, lookups, quality, requests
+from convoy.operators import changes as changes_ops
 from convoy.plans import warehouse
 from convoy.sources.sinks import to_json_records, write_json_records
-from convoy.sources.tables import SourceTables, shared_work_dir
+from convoy.sources.tables import SourceTables, shared_work_dir, table_path
 
 # Day the warehouse snapshot is taken on (the data set covers 2024).
 WAREHOUSE_AS_OF = dt.date(2024, 12, 31)
@@ -398,3 +400,187 @@ def availability_by_day(spark: SparkSession, source: str) -> DataFrame:
     return availability.availability_by_day(
         spark, t["drivers"], t["mecano"], t["trucks"], t["driver_tasks"], t["mecano_tasks"], PLANNING_START, PLANNING_END
     )
+
+
+# --- request log ---------------------------------------------------------------
+
+
+def request_log_validation(spark: SparkSession, source: str) -> DataFrame:
+    """Verdict per logged request; quarantined requests are stored with their reason."""
+    log = _tables(spark, source)["api_requests"]
+    quarantine = shared_work_dir(spark, "request-quarantine")
+    requests.quarantined_requests(log).write.mode("overwrite").parquet(quarantine)
+    return requests.request_log_validation(log)
+
+
+# --- applying logged write requests -----------------------------------------------
+
+
+def _store(spark: SparkSession, purpose: str, frames: dict[str, DataFrame], output: str) -> DataFrame:
+    """Write every next table version to a new shared folder and read ``output`` back."""
+    folder = shared_work_dir(spark, purpose)
+    for name, frame in frames.items():
+        frame.write.mode("overwrite").parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(folder, output))
+
+
+def _batch(spark: SparkSession, source: str, route: str, columns: dict) -> DataFrame:
+    return requests.change_batch(_tables(spark, source)["api_requests"], route, columns)
+
+
+T = requests.text_field
+I = requests.integer_field
+
+
+def add_users(spark: SparkSession, source: str) -> DataFrame:
+    """Onboard logged accounts; returns the next users table."""
+    t = _tables(spark, source)
+    changes = _batch(spark, source, "add_user", {"username": T("username"), "email": T("email"), "role": T("role"), "vehicle_type": T("vehicle_type")})
+    out = changes_ops.add_users(t["users"], t["drivers"], t["mecano"], t["chef"], changes)
+    return _store(spark, "add-users", out, "users")
+
+
+def update_user_status(spark: SparkSession, source: str) -> DataFrame:
+    """Apply logged status changes; returns the next users table."""
+    changes = _batch(spark, source, "set_status", {"username": T("username"), "status": T("status")})
+    out = changes_ops.update_user_status(_tables(spark, source)["users"], changes)
+    return _store(spark, "user-status", out, "users")
+
+
+def delete_users(spark: SparkSession, source: str) -> DataFrame:
+    """Delete logged accounts; returns the next users table."""
+    changes = _batch(spark, source, "delete_user", {"id": I("id")})
+    out = changes_ops.delete_users(_tables(spark, source)["users"], changes)
+    return _store(spark, "delete-users", out, "users")
+
+
+def add_vehicles(spark: SparkSession, source: str) -> DataFrame:
+    """Register logged vehicles; returns the next fleet table."""
+    t = _tables(spark, source)
+    changes = _batch(spark, source, "add_vehicle", {"matricule": T("matricule"), "type": T("type")})
+    out = changes_ops.add_vehicles(t["trucks"], {"pickup": t["pickup"]}, changes)
+    return _store(spark, "add-vehicles", out, "trucks")
+
+
+def schedule_mechanic_tasks(spark: SparkSession, source: str) -> DataFrame:
+    """Schedule logged mechanic tasks; returns the next fleet table."""
+    t = _tables(spark, source)
+    changes = _batch(
+        spark,
+        source,
+        "add_mecano_task",
+        {
+            "id_mecano": I("id_mecano"),
+            "tasks": T("tasks"),
+            "date": F.to_date(T("date"), "yyyy-MM-dd"),
+            "model": T("model"),
+            "matricule": T("matricule"),
+            "task_type": T("task_type"),
+        },
+    )
+    out = changes_ops.schedule_mechanic_tasks(t["trucks"], t["mecano_tasks"], changes)
+    return _store(spark, "mechanic-tasks", out, "trucks")
+
+
+def schedule_driver_tasks(spark: SparkSession, source: str) -> DataFrame:
+    """Schedule logged driver tasks; returns the appended rows."""
+    changes = _batch(
+        spark,
+        source,
+        "add_driver_task",
+        {
+            "idtask": T("idtask"),
+            "id_driver": I("id_driver"),
+            "task": T("task"),
+            "date": F.to_date(T("date"), "yyyy-MM-dd"),
+            "matricule": T("matricule"),
+        },
+    )
+    out = changes_ops.schedule_driver_tasks(_tables(spark, source)["driver_tasks"], changes)
+    return _store(spark, "driver-tasks", out, "appended")
+
+
+def approve_tasks(spark: SparkSession, source: str) -> DataFrame:
+    """Approve logged tasks; returns the approved task rows."""
+    t = _tables(spark, source)
+    driver_ids = _batch(spark, source, "approve_driver_task", {"task_id": T("task_id")})
+    mechanic_ids = _batch(spark, source, "approve_mecano_task", {"task_id": I("task_id")})
+    out = changes_ops.approve_tasks(t["driver_tasks"], t["mecano_tasks"], driver_ids, mechanic_ids)
+    return _store(spark, "approve-tasks", out, "approved")
+
+
+def submit_task_completion(spark: SparkSession, source: str) -> DataFrame:
+    """Mark logged task completions; returns the changed mechanic tasks."""
+    t = _tables(spark, source)
+    changes = _batch(spark, source, "submit_task", {"username": T("username"), "task": T("task")})
+    out = changes_ops.submit_task_completion(t["mecano"], t["mecano_tasks"], changes)
+    return _store(spark, "submit-tasks", out, "changed")
+
+
+def confirm_tasks(spark: SparkSession, source: str) -> DataFrame:
+    """Confirm logged tasks; returns the next fleet table."""
+    t = _tables(spark, source)
+    changes = _batch(spark, source, "confirm_task", {"task": T("task"), "matricule": T("matricule"), "task_type": T("task_type")})
+    out = changes_ops.confirm_tasks(t["trucks"], t["mecano_tasks"], changes)
+    return _store(spark, "confirm-tasks", out, "trucks")
+
+
+def upsert_qr_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Apply logged QR images to the pickup QR table; returns it."""
+    changes = _batch(spark, source, "upsert_qr", {"table": T("table"), "matricule": T("matricule"), "qrcode": T("qrcode")})
+    out = changes_ops.upsert_qr_codes(_tables(spark, source)["pickup"], changes, "pickup")
+    return _store(spark, "qr-codes", out, "pickup")
+
+
+def record_repair_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Store logged repair reports; returns the accepted ones."""
+    t = _tables(spark, source)
+    changes = _batch(
+        spark,
+        source,
+        "repair_report",
+        {name: T(name) for name in ["vehicle_id", "username", "issue_description", "work_description", "signature"]},
+    )
+    out = changes_ops.record_repair_reports(t["mecano"], t["mecano_reports"], changes)
+    return _store(spark, "repair-reports", out, "accepted")
+
+
+def record_trips(spark: SparkSession, source: str) -> DataFrame:
+    """Record logged trips; returns the new trip rows."""
+    t = _tables(spark, source)
+    changes = _batch(
+        spark,
+        source,
+        "save_trip",
+        {"username": T("username"), "addresses": T("addresses"), "km": T("km").cast("double")},
+    )
+    out = changes_ops.record_trips(t["drivers"], t["driver_tasks"], t["rehla"], changes)
+    return _store(spark, "record-trips", out, "trips")
+
+
+def register_device_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """Apply logged device tokens; returns the changed account rows."""
+    t = _tables(spark, source)
+    changes = _batch(spark, source, "register_token", {"kind": T("kind"), "username": T("username"), "token": T("token")})
+    out = changes_ops.register_device_tokens(t["drivers"], t["mecano"], t["chef"], changes)
+    return _store(spark, "device-tokens", out, "changed")
+
+
+def build_notification_outbox(spark: SparkSession, source: str) -> DataFrame:
+    """Resolve logged notifications; returns the outbox."""
+    t = _tables(spark, source)
+    changes = _batch(
+        spark,
+        source,
+        "notify",
+        {
+            "kind": T("kind"),
+            "recipient_id": I("recipient"),
+            "recipient_name": T("recipient"),
+            "title": T("title"),
+            "message": T("message"),
+            "sender": T("sender"),
+        },
+    )
+    out = changes_ops.build_notification_outbox(t["drivers"], t["mecano"], t["chef"], t["notifications"], changes)
+    return _store(spark, "notification-outbox", out, "outbox")
