@@ -27,12 +27,15 @@ def with_dense_ids(
     id_col: str,
     base: DataFrame | int = 0,
     buckets: int | None = None,
+    bucket_key: Column | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = base + 1, base + 2, ... in ``order_cols`` order, with no gaps.
 
-    ``order_cols`` must be unique per row and start with a numeric column.
-    ``base`` is an integer or a one-row, one-column DataFrame (for example
-    the current maximum id).
+    ``order_cols`` must be unique per row.  ``bucket_key`` is a numeric
+    expression that never decreases along that order (by default the first
+    ordering column, which must then be numeric; ``text_order_key`` gives
+    one for text).  ``base`` is an integer or a one-row, one-column
+    DataFrame (for example the current maximum id).
 
     A global ``row_number()`` would pull every row into one task.  Instead
     the rows are cut into ``buckets`` equal-width ranges of the first
@@ -46,11 +49,11 @@ def with_dense_ids(
     """
     spark = frame.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    first = order_cols[0]
-    span = frame.agg(F.min(first).alias("_lo"), F.max(first).alias("_hi"))
+    keyed = frame.withColumn("_key", bucket_key if bucket_key is not None else F.col(order_cols[0]))
+    span = keyed.agg(F.min("_key").alias("_lo"), F.max("_key").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
-    bucket = F.floor((F.col(first) - F.col("_lo")).cast("double") * F.lit(float(n)) / width).cast("int")
-    bucketed = frame.crossJoin(single_row(span)).withColumn("_bucket", bucket).drop("_lo", "_hi")
+    bucket = F.floor((F.col("_key") - F.col("_lo")).cast("double") * F.lit(float(n)) / width).cast("int")
+    bucketed = keyed.crossJoin(single_row(span)).withColumn("_bucket", bucket).drop("_lo", "_hi", "_key")
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",
@@ -68,6 +71,16 @@ def with_dense_ids(
     return out.drop("_bucket", "_rank", "_offset", "_base")
 
 
+def text_order_key(col: Column) -> Column:
+    """A BIGINT that never decreases in the string order of ``col``.
+
+    It reads the first seven UTF-8 bytes as a number (shorter texts padded
+    with zero bytes), which follows Spark's binary string order.
+    """
+    prefix = F.substring(F.encode(col, "UTF-8"), 1, 7)
+    return F.conv(F.rpad(F.hex(prefix), 14, "0"), 16, 10).cast("long")
+
+
 def latest_per_key(changes: DataFrame, keys: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
     """The values of the change with the highest ``order_col`` for each key.
 

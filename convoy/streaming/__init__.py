@@ -1 +1,17 @@
 """Structured Streaming jobs over the request log."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from convoy.sources.schemas import API_REQUESTS
+
+
+def request_log_stream(spark: SparkSession, log_dir: str, file_pattern: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the request log files of ``log_dir`` (optionally only names matching ``file_pattern``)."""
+    reader = spark.readStream.schema(API_REQUESTS)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(log_dir)
