@@ -126,7 +126,7 @@ def availability_by_day(
     """
     n_days = (end - start).days + 1
     days = spark.range(n_days).select(F.date_add(date_lit(start), F.col("id").cast("int")).alias("date"))
-    types = spark.createDataFrame([(t,) for t in vehicle_types], "type string")
+    types = spark.range(1).select(F.explode(F.array(*[F.lit(t) for t in vehicle_types])).alias("type"))
     grid = days.crossJoin(F.broadcast(types))
     checked_col = F.date_add(F.col("date"), offset)
 
