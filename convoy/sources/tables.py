@@ -60,10 +60,10 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
 
     The folder is taken from ``spark.checkpoint.dir``, which on a cluster
     must name storage every executor can reach.  Only a local-mode session
-    without that setting gets a fresh temporary folder (and the setting is
-    filled in with it), which is what tests rely on.
+    without that setting gets a fresh temporary folder as its checkpoint
+    folder, which is what tests rely on.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -71,10 +71,24 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "before running jobs that store tables"
             )
-        base = tempfile.mkdtemp(prefix="convoy-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="convoy-"))
+        base = spark.sparkContext.getCheckpointDir()
     path = f"{base.rstrip('/')}/convoy/{purpose}-{uuid.uuid4().hex}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def register_views(spark: SparkSession, source: str, names: list[str] | None = None) -> list[str]:
+    """Register the operational tables of ``source`` as temporary views for ``spark.sql``.
+
+    Parameterised queries then bind their values instead of pasting them in,
+    e.g. ``spark.sql("SELECT * FROM rehla WHERE id_d = :id", args={"id": 7})``.
+    """
+    registered = []
+    for name in names or list(TABLE_SCHEMAS):
+        if name in ("truck", "semi"):
+            continue
+        read_table(spark, source, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
