@@ -95,6 +95,10 @@ def add_users(users: DataFrame, drivers: DataFrame, mecano: DataFrame, chef: Dat
         "drivers": drivers.unionByName(new_drivers),
         "mecano": mecano.unionByName(new_mecano),
         "chef": chef.unionByName(new_chef),
+        "users_appended": new_users,
+        "drivers_appended": new_drivers,
+        "mecano_appended": new_mecano,
+        "chef_appended": new_chef,
     }
 
 
@@ -210,11 +214,12 @@ def add_vehicles(trucks: DataFrame, qr_tables: dict[str, DataFrame], changes: Da
         F.lit(None).cast("date").alias("next_maintenance_date"),
         F.lit(None).cast("date").alias("last_repared_at"),
     )
-    out = {"trucks": trucks.unionByName(new_trucks)}
+    out = {"trucks": trucks.unionByName(new_trucks), "trucks_appended": new_trucks}
     for vehicle_type in QR_TABLE_TYPES:
         rows = fresh.where(F.col("type") == F.lit(vehicle_type)).select("matricule", F.lit(None).cast("binary").alias("qrcode"))
         current = qr_tables.get(vehicle_type)
         out[vehicle_type] = rows if current is None else current.unionByName(rows)
+        out[f"{vehicle_type}_appended"] = rows
     return out
 
 
@@ -287,6 +292,7 @@ def schedule_mechanic_tasks(trucks: DataFrame, mecano_tasks: DataFrame, changes:
     )
     return {
         "mecano_tasks": mecano_tasks.unionByName(new_tasks),
+        "mecano_tasks_appended": new_tasks,
         "trucks": _apply_updates(trucks, "matricule", updates, ["status", "next_maintenance_date"]),
     }
 

@@ -416,12 +416,16 @@ def request_log_validation(spark: SparkSession, source: str) -> DataFrame:
 # --- applying logged write requests -----------------------------------------------
 
 
-def _store(spark: SparkSession, purpose: str, frames: dict[str, DataFrame], output: str) -> DataFrame:
-    """Write every next table version to a new shared folder and read ``output`` back."""
+def _store(spark: SparkSession, purpose: str, frames: dict[str, DataFrame], names: list[str]) -> dict[str, DataFrame]:
+    """Write the named frames to a new shared folder and return them read back.
+
+    Tables that only gain rows are stored as their appended rows
+    (``<table>_appended``); only tables whose rows change are stored whole.
+    """
     folder = shared_work_dir(spark, purpose)
-    for name, frame in frames.items():
-        frame.write.mode("overwrite").parquet(table_path(folder, name))
-    return spark.read.parquet(table_path(folder, output))
+    for name in names:
+        frames[name].write.mode("overwrite").parquet(table_path(folder, name))
+    return {name: spark.read.parquet(table_path(folder, name)) for name in names}
 
 
 def _batch(spark: SparkSession, source: str, route: str, columns: dict) -> DataFrame:
@@ -437,21 +441,22 @@ def add_users(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
     changes = _batch(spark, source, "add_user", {"username": T("username"), "email": T("email"), "role": T("role"), "vehicle_type": T("vehicle_type")})
     out = changes_ops.add_users(t["users"], t["drivers"], t["mecano"], t["chef"], changes)
-    return _store(spark, "add-users", out, "users")
+    stored = _store(spark, "add-users", out, ["users_appended", "drivers_appended", "mecano_appended", "chef_appended"])
+    return t["users"].unionByName(stored["users_appended"])
 
 
 def update_user_status(spark: SparkSession, source: str) -> DataFrame:
     """Apply logged status changes; returns the next users table."""
     changes = _batch(spark, source, "set_status", {"username": T("username"), "status": T("status")})
     out = changes_ops.update_user_status(_tables(spark, source)["users"], changes)
-    return _store(spark, "user-status", out, "users")
+    return _store(spark, "user-status", out, ["users"])["users"]
 
 
 def delete_users(spark: SparkSession, source: str) -> DataFrame:
     """Delete logged accounts; returns the next users table."""
     changes = _batch(spark, source, "delete_user", {"id": I("id")})
     out = changes_ops.delete_users(_tables(spark, source)["users"], changes)
-    return _store(spark, "delete-users", out, "users")
+    return _store(spark, "delete-users", out, ["users"])["users"]
 
 
 def add_vehicles(spark: SparkSession, source: str) -> DataFrame:
@@ -459,7 +464,8 @@ def add_vehicles(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
     changes = _batch(spark, source, "add_vehicle", {"matricule": T("matricule"), "type": T("type")})
     out = changes_ops.add_vehicles(t["trucks"], {"pickup": t["pickup"]}, changes)
-    return _store(spark, "add-vehicles", out, "trucks")
+    stored = _store(spark, "add-vehicles", out, ["trucks_appended", "pickup_appended", "truck_appended", "semi_appended"])
+    return t["trucks"].unionByName(stored["trucks_appended"])
 
 
 def schedule_mechanic_tasks(spark: SparkSession, source: str) -> DataFrame:
@@ -479,7 +485,7 @@ def schedule_mechanic_tasks(spark: SparkSession, source: str) -> DataFrame:
         },
     )
     out = changes_ops.schedule_mechanic_tasks(t["trucks"], t["mecano_tasks"], changes)
-    return _store(spark, "mechanic-tasks", out, "trucks")
+    return _store(spark, "mechanic-tasks", out, ["mecano_tasks_appended", "trucks"])["trucks"]
 
 
 def schedule_driver_tasks(spark: SparkSession, source: str) -> DataFrame:
@@ -497,7 +503,7 @@ def schedule_driver_tasks(spark: SparkSession, source: str) -> DataFrame:
         },
     )
     out = changes_ops.schedule_driver_tasks(_tables(spark, source)["driver_tasks"], changes)
-    return _store(spark, "driver-tasks", out, "appended")
+    return _store(spark, "driver-tasks", out, ["appended"])["appended"]
 
 
 def approve_tasks(spark: SparkSession, source: str) -> DataFrame:
@@ -506,7 +512,7 @@ def approve_tasks(spark: SparkSession, source: str) -> DataFrame:
     driver_ids = _batch(spark, source, "approve_driver_task", {"task_id": T("task_id")})
     mechanic_ids = _batch(spark, source, "approve_mecano_task", {"task_id": I("task_id")})
     out = changes_ops.approve_tasks(t["driver_tasks"], t["mecano_tasks"], driver_ids, mechanic_ids)
-    return _store(spark, "approve-tasks", out, "approved")
+    return _store(spark, "approve-tasks", out, ["driver_tasks", "mecano_tasks", "approved"])["approved"]
 
 
 def submit_task_completion(spark: SparkSession, source: str) -> DataFrame:
@@ -514,7 +520,7 @@ def submit_task_completion(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
     changes = _batch(spark, source, "submit_task", {"username": T("username"), "task": T("task")})
     out = changes_ops.submit_task_completion(t["mecano"], t["mecano_tasks"], changes)
-    return _store(spark, "submit-tasks", out, "changed")
+    return _store(spark, "submit-tasks", out, ["mecano_tasks", "changed"])["changed"]
 
 
 def confirm_tasks(spark: SparkSession, source: str) -> DataFrame:
@@ -522,14 +528,14 @@ def confirm_tasks(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
     changes = _batch(spark, source, "confirm_task", {"task": T("task"), "matricule": T("matricule"), "task_type": T("task_type")})
     out = changes_ops.confirm_tasks(t["trucks"], t["mecano_tasks"], changes)
-    return _store(spark, "confirm-tasks", out, "trucks")
+    return _store(spark, "confirm-tasks", out, ["mecano_tasks", "trucks"])["trucks"]
 
 
 def upsert_qr_codes(spark: SparkSession, source: str) -> DataFrame:
     """Apply logged QR images to the pickup QR table; returns it."""
     changes = _batch(spark, source, "upsert_qr", {"table": T("table"), "matricule": T("matricule"), "qrcode": T("qrcode")})
     out = changes_ops.upsert_qr_codes(_tables(spark, source)["pickup"], changes, "pickup")
-    return _store(spark, "qr-codes", out, "pickup")
+    return _store(spark, "qr-codes", out, ["pickup"])["pickup"]
 
 
 def record_repair_reports(spark: SparkSession, source: str) -> DataFrame:
@@ -542,7 +548,7 @@ def record_repair_reports(spark: SparkSession, source: str) -> DataFrame:
         {name: T(name) for name in ["vehicle_id", "username", "issue_description", "work_description", "signature"]},
     )
     out = changes_ops.record_repair_reports(t["mecano"], t["mecano_reports"], changes)
-    return _store(spark, "repair-reports", out, "accepted")
+    return _store(spark, "repair-reports", out, ["accepted", "rejected"])["accepted"]
 
 
 def record_trips(spark: SparkSession, source: str) -> DataFrame:
@@ -555,7 +561,7 @@ def record_trips(spark: SparkSession, source: str) -> DataFrame:
         {"username": T("username"), "addresses": T("addresses"), "km": T("km").cast("double")},
     )
     out = changes_ops.record_trips(t["drivers"], t["driver_tasks"], t["rehla"], changes)
-    return _store(spark, "record-trips", out, "trips")
+    return _store(spark, "record-trips", out, ["trips", "rejected"])["trips"]
 
 
 def register_device_tokens(spark: SparkSession, source: str) -> DataFrame:
@@ -563,7 +569,7 @@ def register_device_tokens(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
     changes = _batch(spark, source, "register_token", {"kind": T("kind"), "username": T("username"), "token": T("token")})
     out = changes_ops.register_device_tokens(t["drivers"], t["mecano"], t["chef"], changes)
-    return _store(spark, "device-tokens", out, "changed")
+    return _store(spark, "device-tokens", out, ["drivers", "mecano", "chef", "changed"])["changed"]
 
 
 def build_notification_outbox(spark: SparkSession, source: str) -> DataFrame:
@@ -583,4 +589,4 @@ def build_notification_outbox(spark: SparkSession, source: str) -> DataFrame:
         },
     )
     out = changes_ops.build_notification_outbox(t["drivers"], t["mecano"], t["chef"], t["notifications"], changes)
-    return _store(spark, "notification-outbox", out, "outbox")
+    return _store(spark, "notification-outbox", out, ["outbox", "push"])["outbox"]

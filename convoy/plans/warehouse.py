@@ -180,7 +180,7 @@ def build_fleet_warehouse(spark: SparkSession, source: str, target: str, as_of:
     built = fleet_warehouse(SourceTables(spark, source), as_of)
     profiles = []
     for name in FLEET_TABLES:
-        frame = built[name]
+        frame = sinks.stage(spark, built[name], target, name)
         profiles.append(null_profile_of(frame, name))
         if name in DIMENSION_KEYS:
             sinks.upsert_by_key(spark, frame, target, name, DIMENSION_KEYS[name])
@@ -201,8 +201,9 @@ def build_destination_mart(spark: SparkSession, source: str, target: str) -> Dat
     built = destination_mart(SourceTables(spark, source))
     profiles = []
     for name in MART_TABLES:
-        profiles.append(null_profile_of(built[name], name))
-        sinks.replace_table(built[name], target, name)
+        frame = sinks.stage(spark, built[name], target, name)
+        profiles.append(null_profile_of(frame, name))
+        sinks.replace_table(frame, target, name)
     _write_reports(spark, target, built, profiles)
     return stored_row_counts(spark, target, MART_TABLES)
 

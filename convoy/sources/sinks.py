@@ -56,44 +56,51 @@ def replace_table(frame: DataFrame, folder: str, name: str) -> None:
     frame.write.mode("overwrite").parquet(table_path(folder, name))
 
 
+def stage(spark: SparkSession, frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``frame`` once to a staging folder next to the tables and read it back.
+
+    Everything downstream (profiles, key checks, the load itself) then reads
+    the staged files instead of recomputing the frame, and the written copy
+    cuts the lineage.
+    """
+    path = table_path(folder, f"_staging_{name}")
+    frame.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def append_unseen(spark: SparkSession, frame: DataFrame, folder: str, name: str, keys: list[str]) -> int:
     """Incremental load: append rows whose key the stored table lacks.
 
-    The new rows are first materialised next to the table, so the anti join
-    reads the stored version exactly once and the append never reads what
-    it writes.  A rerun of the same batch appends nothing.  Returns the
-    number of rows appended.
+    Into an empty target every row is written.  Otherwise the new rows are
+    first staged, so the anti join reads the stored version exactly once and
+    the append never reads what it writes.  A rerun of the same batch
+    appends nothing.  Returns the number of rows appended.
     """
     stored = read_stored(spark, folder, name)
     if stored is None:
-        fresh = frame
-    else:
-        fresh = rows_with_unseen_keys(frame, stored, keys)
-    staging = table_path(folder, f"_staging_{name}")
-    fresh.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    appended = staged.count()
-    if appended or stored is None:
-        staged.write.mode("append").parquet(table_path(folder, name))
+        frame.write.mode("append").parquet(table_path(folder, name))
+        return spark.read.parquet(table_path(folder, name)).count()
+    fresh = stage(spark, rows_with_unseen_keys(frame, stored, keys), folder, f"{name}_unseen")
+    appended = fresh.count()
+    if appended:
+        fresh.write.mode("append").parquet(table_path(folder, name))
     return appended
 
 
 def upsert_by_key(spark: SparkSession, frame: DataFrame, folder: str, name: str, keys: list[str]) -> None:
     """Insert or replace rows by key: stored rows whose key reappears are dropped.
 
-    The merged version is written to a staging folder first and then moved
-    into place by a second write, so the stored table is never read and
-    overwritten by one plan.
+    Into an empty target the frame is written as it is.  Otherwise the merged
+    version is staged first and then written in place, so the stored table
+    is never read and overwritten by one plan.
     """
     stored = read_stored(spark, folder, name)
     if stored is None:
-        merged = frame
-    else:
-        kept = stored.join(frame.select(*keys).distinct(), null_safe_key_match(stored, frame, keys), "left_anti")
-        merged = kept.unionByName(frame)
-    staging = table_path(folder, f"_staging_{name}")
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(table_path(folder, name))
+        frame.write.mode("overwrite").parquet(table_path(folder, name))
+        return
+    kept = stored.join(frame.select(*keys).distinct(), null_safe_key_match(stored, frame, keys), "left_anti")
+    merged = stage(spark, kept.unionByName(frame), folder, f"{name}_merged")
+    merged.write.mode("overwrite").parquet(table_path(folder, name))
 
 
 def to_json_records(frame: DataFrame, key: str | None = None) -> DataFrame:

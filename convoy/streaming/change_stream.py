@@ -70,7 +70,7 @@ def stream_change_requests(
     collect_accepted_requests(spark, log_dir, file_pattern, target, checkpoint, files_per_trigger)
     log = spark.read.parquet(table_path(target, "accepted_requests")).drop("batch_id")
     tables = SourceTables(spark, source)
-    return store_tables(spark, apply_change_requests(spark, tables, log), f"{target.rstrip('/')}/tables")
+    return store_tables(spark, apply_change_requests(spark, tables, log), f"{target.rstrip('/')}/tables", source)
 
 
 def stream_change_requests_job(spark: SparkSession, source: str) -> DataFrame:

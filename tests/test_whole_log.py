@@ -15,7 +15,7 @@ import pytest
 
 from convoy.operators import changes
 from convoy.operators import requests as req
-from convoy.plans.change_log import CHANGED_TABLES, apply_change_requests, apply_log, validated_log
+from convoy.plans.change_log import CHANGED_TABLES, apply_change_requests, apply_log, read_next_table, validated_log
 from convoy.sources import schemas
 from convoy.sources.tables import SourceTables, table_path
 from convoy.streaming.change_stream import stream_change_requests
@@ -127,8 +127,8 @@ def test_change_stream_with_restart_ends_like_the_batch_run(spark, tmp_path):
     counts = {r["table_name"]: r["rows"] for r in stream_change_requests(spark, source, log_dir, None, out, checkpoint, files_per_trigger=1).collect()}
     assert counts == batch_counts
     for name in CHANGED_TABLES:
-        streamed = spark.read.parquet(table_path(f"{out}/tables", name))
-        batched = spark.read.parquet(table_path(str(tmp_path / "batch"), name))
+        streamed = read_next_table(spark, source, f"{out}/tables", name)
+        batched = read_next_table(spark, source, str(tmp_path / "batch"), name)
         assert streamed.exceptAll(batched).count() == 0 and batched.exceptAll(streamed).count() == 0
 
 
