@@ -139,19 +139,17 @@ def fact_mechanic_tasks(
         F.when(F.col("_shadowed"), F.col("_driver_done")).otherwise(F.col("done")).alias("done"),
     )
     is_done = F.col("done") == F.lit(DONE)
-    per_user = rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_tasks"),
-        F.count_if(is_done).alias("total_done_tasks"),
+    # One aggregate per (mechanic, model), NULL model included; the
+    # per-mechanic counts are summed from it, so the task rows are grouped once.
+    pairs = rows.groupBy("user_id", "vehicle_model").agg(
+        F.count(F.lit(1)).alias("_pair_tasks"),
+        F.count_if(is_done).alias("_pair_done"),
     )
-    per_model = (
-        rows.where(F.col("vehicle_model").isNotNull())
-        .groupBy("user_id", "vehicle_model")
-        .agg(
-            F.count(F.lit(1)).alias("_pair_tasks"),
-            F.count_if(is_done).alias("_pair_done"),
-        )
-        .where(F.col("_pair_done") > 0)
+    per_user = pairs.groupBy("user_id").agg(
+        F.sum("_pair_tasks").cast("long").alias("total_tasks"),
+        F.sum("_pair_done").cast("long").alias("total_done_tasks"),
     )
+    per_model = pairs.where(F.col("vehicle_model").isNotNull() & (F.col("_pair_done") > 0))
     joined = rows.join(per_user, "user_id").join(per_model, ["user_id", "vehicle_model"], "left")
     return joined.select(
         "user_id",
@@ -218,17 +216,21 @@ def fact_driver_tasks(
         "destinations",
         "_trips",
     )
-    totals = kept.agg(
-        F.coalesce(F.sum(F.col("_trips") * F.col("km_covered")), F.lit(0.0)).alias("total_km_covered"),
-        F.coalesce(F.sum("_trips"), F.lit(0)).cast("long").alias("total_tasks"),
-    ).withColumn(
-        "average_km_per_task",
-        F.coalesce(F.try_divide(F.col("total_km_covered"), F.col("total_tasks").cast("double")), F.lit(0.0)),
-    )
     grouped = kept.groupBy("user_id", "task_id", "task_date_key").agg(
         F.max("km_covered").alias("km_covered"),
         F.max("destinations").alias("destinations"),
         F.min("matricule").alias("vehicle_id"),
+        F.sum("_trips").alias("_pairs"),
+        F.sum(F.col("_trips") * F.col("km_covered")).alias("_pair_km"),
+    )
+    # The totals are summed from the grouped rows, so both uses share the
+    # trip aggregation and its exchanges instead of recomputing them.
+    totals = grouped.agg(
+        F.coalesce(F.sum("_pair_km"), F.lit(0.0)).alias("total_km_covered"),
+        F.coalesce(F.sum("_pairs"), F.lit(0)).cast("long").alias("total_tasks"),
+    ).withColumn(
+        "average_km_per_task",
+        F.coalesce(F.try_divide(F.col("total_km_covered"), F.col("total_tasks").cast("double")), F.lit(0.0)),
     )
     return grouped.crossJoin(F.broadcast(totals)).select(
         "user_id",
