@@ -65,11 +65,21 @@ def _apply_updates(table: DataFrame, key: str, updates: DataFrame, columns: list
 # --- accounts -------------------------------------------------------------------
 
 
-def add_users(users: DataFrame, drivers: DataFrame, mecano: DataFrame, chef: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
+def add_users(
+    users: DataFrame,
+    drivers: DataFrame,
+    mecano: DataFrame,
+    chef: DataFrame,
+    changes: DataFrame,
+    role_tables: dict[str, str] | None = None,
+) -> dict[str, DataFrame]:
     """Onboard accounts: new ids after the current maximum, appended users and role rows.
 
     ``changes``: request_id, received_at, username, email, role, vehicle_type.
+    ``role_tables`` maps the role values that also get a row in the
+    drivers, mecano and chef tables (by default ``ROLE_TABLES``).
     """
+    roles = {table: role for role, table in (role_tables or ROLE_TABLES).items()}
     numbered = with_dense_ids(changes, ["request_id"], "idusers", base=_max_of(users, "idusers"))
     new_users = numbered.select(
         "idusers",
@@ -81,13 +91,13 @@ def add_users(users: DataFrame, drivers: DataFrame, mecano: DataFrame, chef: Dat
         F.lit(None).cast("timestamp_ntz").alias("last_activity_at"),
     )
     role = F.col("role")
-    new_drivers = numbered.where(role == F.lit("driver")).select(
+    new_drivers = numbered.where(role == F.lit(roles["drivers"])).select(
         F.col("idusers").alias("id"), "username", F.col("vehicle_type").alias("type"), F.lit(None).cast("string").alias("token")
     )
-    new_mecano = numbered.where(role == F.lit("mechanic")).select(
+    new_mecano = numbered.where(role == F.lit(roles["mecano"])).select(
         F.col("idusers").alias("id"), F.col("username").alias("name"), F.lit(None).cast("string").alias("token")
     )
-    new_chef = numbered.where(role == F.lit("chef")).select(
+    new_chef = numbered.where(role == F.lit(roles["chef"])).select(
         F.col("idusers").alias("idchef"), "username", F.lit(None).cast("string").alias("token")
     )
     return {
@@ -347,16 +357,24 @@ def submit_task_completion(mecano: DataFrame, mecano_tasks: DataFrame, changes:
     return {"mecano_tasks": nxt, "changed": changed}
 
 
-def confirm_tasks(trucks: DataFrame, mecano_tasks: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
+def confirm_tasks(trucks: DataFrame, mecano_tasks: DataFrame, changes: DataFrame, match_vehicle: bool = False) -> dict[str, DataFrame]:
     """Confirm tasks by text (every mechanic, every vehicle) and return the vehicles to service.
 
     ``changes``: request_id, day, task, matricule, task_type.  The vehicle
     becomes available; a maintenance confirmation stamps
     last_maintenance_date and a repair confirmation last_repared_at with the
-    request's day.  Per column the last writing request wins.
+    request's day.  Per column the last writing request wins.  With
+    ``match_vehicle`` only tasks on the confirmed plate are closed.
     """
-    texts = changes.where(F.col("task").isNotNull()).select(F.col("task").alias("tasks")).distinct().withColumn("_hit", F.lit(True))
-    joined = mecano_tasks.join(texts, "tasks", "left")
+    keys = ["tasks", "matricule"] if match_vehicle else ["tasks"]
+    texts = (
+        changes.where(F.col("task").isNotNull())
+        .select(F.col("task").alias("tasks"), "matricule")
+        .select(*keys)
+        .distinct()
+        .withColumn("_hit", F.lit(True))
+    )
+    joined = mecano_tasks.join(texts, keys, "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     next_tasks = joined.select(*[F.when(hit, F.lit(DONE)).otherwise(F.col(c)).alias(c) if c == "done" else F.col(c) for c in mecano_tasks.columns])
     order = F.col("request_id")

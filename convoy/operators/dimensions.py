@@ -68,11 +68,12 @@ def dim_tasks(driver_tasks: DataFrame, mecano_tasks: DataFrame) -> DataFrame:
     return drivers.unionByName(mechanics)
 
 
-def date_bounds(users: DataFrame, trucks: DataFrame) -> DataFrame:
+def date_bounds(users: DataFrame, trucks: DataFrame, extra_dates: list[DataFrame] | None = None) -> DataFrame:
     """One row: the earliest (lo) and latest (hi) user or vehicle date.
 
     User timestamps are cut to dates; NULLs are skipped.  Task and trip
-    dates play no part.  Both scans read only the date columns and
+    dates play no part unless passed in ``extra_dates`` (one-column frames
+    of dates or timestamps).  The scans read only the date columns and
     aggregate partially before the single-row result.
     """
     user_days = users.select(
@@ -84,7 +85,11 @@ def date_bounds(users: DataFrame, trucks: DataFrame) -> DataFrame:
         F.least(*[F.col(c) for c in vehicle_dates]).alias("lo"),
         F.greatest(*[F.col(c) for c in vehicle_dates]).alias("hi"),
     )
-    return user_days.unionByName(vehicle_days).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    days = user_days.unionByName(vehicle_days)
+    for frame in extra_dates or []:
+        day = F.to_date(F.col(frame.columns[0]))
+        days = days.unionByName(frame.select(day.alias("lo"), day.alias("hi")))
+    return days.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
 
 def dim_date_from_data(users: DataFrame, trucks: DataFrame, bounds: DataFrame | None = None) -> DataFrame:

@@ -99,10 +99,12 @@ def fact_mechanic_tasks(
     driver_tasks: DataFrame,
     mecano_tasks: DataFrame,
     bounds: DataFrame | None = None,
+    mechanic_role: str = MECHANIC_ROLE,
 ) -> DataFrame:
     """One row per mechanic task with completion measures per mechanic and per mechanic and model.
 
-    * Only tasks of accounts whose role is exactly ``mecano`` are kept.
+    * Only tasks of accounts whose role is exactly ``mechanic_role`` (by
+      default ``mecano``) are kept.
     * The vehicle, and the model the per-model measures use, come from the
       fleet table (not the model typed on the task); an unknown plate gives
       a NULL vehicle_id.
@@ -113,7 +115,7 @@ def fact_mechanic_tasks(
       or a pair with nothing done.
     """
     bounds = bounds if bounds is not None else date_bounds(users, trucks)
-    mechanics = _ids_with_role(users, MECHANIC_ROLE, "id_mecano")
+    mechanics = _ids_with_role(users, mechanic_role, "id_mecano")
     tasks = mecano_tasks.join(mechanics, "id_mecano", "left_semi").select(
         "id_mecano", "idmecano_tasks", "date", "matricule", "done"
     )
@@ -171,6 +173,7 @@ def fact_driver_tasks(
     driver_tasks: DataFrame,
     rehla: DataFrame,
     bounds: DataFrame | None = None,
+    totals_grain: str = "trip",
 ) -> DataFrame:
     """One row per driven task with its distance, first trip's stops and fleet totals.
 
@@ -180,8 +183,11 @@ def fact_driver_tasks(
     task row carrying that id.  Fleet totals are counted at trip grain:
     each kept task row weighs as many times as its task has trips.  A row
     is kept when its driver is an account with role ``driver`` and its
-    plate is a known vehicle.
+    plate is a known vehicle.  With ``totals_grain="task"`` each kept task
+    row counts once in the totals instead.
     """
+    if totals_grain not in ("trip", "task"):
+        raise ValueError(f"totals_grain must be 'trip' or 'task', not {totals_grain!r}")
     bounds = bounds if bounds is not None else date_bounds(users, trucks)
     trips = (
         rehla.where(F.col("id_task").isNotNull())
@@ -214,7 +220,7 @@ def fact_driver_tasks(
         "matricule",
         "km_covered",
         "destinations",
-        "_trips",
+        (F.col("_trips") if totals_grain == "trip" else F.lit(1).cast("long")).alias("_trips"),
     )
     grouped = kept.groupBy("user_id", "task_id", "task_date_key").agg(
         F.max("km_covered").alias("km_covered"),

@@ -42,6 +42,15 @@ def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame | None
         return None
 
 
+def ensure_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """The stored table ``name``, created empty with ``schema`` when it does not exist yet."""
+    stored = read_stored(spark, folder, name)
+    if stored is not None:
+        return stored
+    spark.createDataFrame([], schema).write.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(folder, name))
+
+
 def append_table(frame: DataFrame, folder: str, name: str) -> None:
     """Append every row of ``frame`` to the stored table."""
     frame.write.mode("append").parquet(table_path(folder, name))
@@ -50,10 +59,10 @@ def append_table(frame: DataFrame, folder: str, name: str) -> None:
 def replace_table(frame: DataFrame, folder: str, name: str) -> None:
     """Replace the stored table's rows and schema with ``frame``.
 
-    ``frame`` must not read the folder it replaces; callers build new
-    versions from other locations.
+    Table names are stored in lower case.  ``frame`` must not read the
+    folder it replaces; callers build new versions from other locations.
     """
-    frame.write.mode("overwrite").parquet(table_path(folder, name))
+    frame.write.mode("overwrite").parquet(table_path(folder, name.lower()))
 
 
 def stage(spark: SparkSession, frame: DataFrame, folder: str, name: str) -> DataFrame:

@@ -92,3 +92,9 @@ def register_views(spark: SparkSession, source: str, names: list[str] | None = N
         read_table(spark, source, name).createOrReplaceTempView(name)
         registered.append(name)
     return registered
+
+
+def read_query(spark: SparkSession, source: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Run SQL over the operational tables of ``source`` with bound parameters (``:name`` markers)."""
+    register_views(spark, source)
+    return spark.sql(sql, args=args or {})
