@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from convoy.operators import activity, availability, dashboard, dimensions, facts, lookups, quality, requests
 from convoy.operators import changes as changes_ops
+from convoy.operators import fleet_health
 from convoy.plans import warehouse
 from convoy.sources.sinks import to_json_records, write_json_records
 from convoy.sources.tables import SourceTables, shared_work_dir, table_path
@@ -590,3 +591,18 @@ def build_notification_outbox(spark: SparkSession, source: str) -> DataFrame:
     )
     out = changes_ops.build_notification_outbox(t["drivers"], t["mecano"], t["chef"], t["notifications"], changes)
     return _store(spark, "notification-outbox", out, ["outbox", "push"])["outbox"]
+
+
+# --- fleet health ------------------------------------------------------------------
+
+
+def trip_anomalies(spark: SparkSession, source: str) -> DataFrame:
+    """Suspicious trips per driver account."""
+    t = _tables(spark, source)
+    return fleet_health.trip_anomalies(t["drivers"], t["driver_tasks"], t["rehla"])
+
+
+def maintenance_due(spark: SparkSession, source: str) -> DataFrame:
+    """Vehicles overdue or due for maintenance within two weeks of the lookup day."""
+    t = _tables(spark, source)
+    return fleet_health.maintenance_due(t["trucks"], t["mecano_tasks"], LOOKUP_DAY)
