@@ -12,6 +12,8 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from convoy.operators import changes
 from convoy.operators import requests as req
@@ -153,3 +155,56 @@ def test_trip_stream_with_restart_equals_recorded_trips(spark, tmp_path):
     assert len(ids) == len(set(ids)) and min(ids) > 4
     rejected = spark.read.parquet(table_path(out, "rejected")).select("request_id").collect()
     assert [r["request_id"] for r in rejected] == [13]
+
+
+NAMES_POOL = ["ana", "bo", "zed", "yan"]
+
+
+def _simulate_accounts(users, log):
+    """Apply add_user, set_status and delete_user one request at a time (the brute-force answer)."""
+    rows = {u[0]: list(u) for u in users}
+    next_id = max(rows)
+    for n, route, _, received, body in sorted(log):
+        body = json.loads(body)
+        if route == "add_user":
+            next_id += 1
+            rows[next_id] = [next_id, body["username"], body["email"], body["role"], None, received, None]
+        elif route == "set_status":
+            ids = [i for i, r in rows.items() if r[1] == body["username"]]
+            if ids:
+                rows[min(ids)][4] = body["status"]
+                rows[min(ids)][6] = received
+        elif route == "delete_user":
+            rows.pop(body["id"], None)
+    return sorted(tuple(r) for r in rows.values())
+
+
+@settings(max_examples=int(os.environ.get('ACCOUNT_EXAMPLES', '4')), deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.tuples(st.just("add_user"), st.sampled_from(NAMES_POOL)),
+            st.tuples(st.just("set_status"), st.sampled_from(NAMES_POOL)),
+            st.tuples(st.just("delete_user"), st.integers(min_value=1, max_value=9)),
+        ),
+        min_size=1,
+        max_size=14,
+    )
+)
+def test_account_changes_match_one_by_one_application(spark, tmp_path_factory, ops):
+    from fleet_fixture import USERS
+
+    users = USERS + [(5, "ana", "ana2@example.test", "driver", "active", dt.datetime(2024, 3, 1, 9), dt.datetime(2024, 3, 2, 9))]
+    log = []
+    for n, (route, value) in enumerate(ops, start=1):
+        if route == "add_user":
+            body = {"username": value, "email": None, "role": "admin", "vehicle_type": None}
+        elif route == "set_status":
+            body = {"username": value, "status": f"s{n}"}
+        else:
+            body = {"id": value}
+        log.append(request(n, route, body))
+    t = fleet(spark, users=users)
+    folder = str(tmp_path_factory.mktemp("accounts"))
+    got = apply_change_requests(spark, t, validated_log(spark, _log_frame(spark, log), folder))["users"]
+    assert sorted(tuple(r) for r in got.collect()) == _simulate_accounts(users, log)
