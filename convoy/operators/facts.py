@@ -44,11 +44,10 @@ def _ids_with_role(users: DataFrame, role: str, alias: str) -> DataFrame:
 def fact_user_management(users: DataFrame) -> DataFrame:
     """Hire and last-active dates per account, with activity and status measures.
 
-    Accounts lacking either timestamp are dropped.  Every remaining account
-    row is matched to every account with exactly the same username (the
-    user id is found by name), so shared names fan out.  activity_count is
-    the number of fact rows of the user id, i.e. the number of dated
-    accounts sharing its username.
+    Equal to ``user_measures(fact_users(users))``, computed in one pass:
+    since a user id belongs to one username, its activity count is the
+    number of dated accounts sharing that username, so it is aggregated per
+    name next to the name join instead of once more per user id.
     """
     dated = users.where(F.col("created_at").isNotNull() & F.col("last_activity_at").isNotNull()).select(
         "username",
@@ -79,6 +78,50 @@ def fact_user_management(users: DataFrame) -> DataFrame:
     )
 
 
+def fact_users(users: DataFrame) -> DataFrame:
+    """Hire and last-active dates per account, user id found by username (shared names fan out).
+
+    Accounts lacking either timestamp are dropped; every remaining account
+    row is matched to every account with exactly the same username.
+    """
+    dated = users.where(F.col("created_at").isNotNull() & F.col("last_activity_at").isNotNull()).select(
+        "username",
+        F.to_date("created_at").alias("hire_date"),
+        F.to_date("last_activity_at").alias("last_time_active"),
+        "status",
+    )
+    ids = users.select("username", F.col("idusers").alias("user_id"))
+    return dated.join(ids, "username").select("user_id", "hire_date", "last_time_active", "status")
+
+
+def user_measures(user_facts: DataFrame) -> DataFrame:
+    """Activity count, status flags, retention rate and engagement score of user-fact rows.
+
+    activity_count is the number of rows with the row's user id, aggregated
+    and joined back rather than counted in a window over the user.
+    """
+    counts = user_facts.groupBy("user_id").agg(F.count(F.lit(1)).alias("activity_count"))
+    rows = user_facts.join(counts, "user_id")
+    active = F.coalesce((F.col("status") == F.lit(ACTIVE)).cast("int"), F.lit(0))
+    inactive = F.coalesce((F.col("status") == F.lit(INACTIVE)).cast("int"), F.lit(0))
+    measured = rows.select(
+        "user_id",
+        "hire_date",
+        "last_time_active",
+        "status",
+        "activity_count",
+        active.alias("active_users_count"),
+        inactive.alias("inactive_users_count"),
+    )
+    retention = F.try_divide(
+        F.col("active_users_count").cast("double"),
+        (F.col("active_users_count") + F.col("inactive_users_count")).cast("double"),
+    )
+    return measured.withColumn("retention_rate", retention).withColumn(
+        "engagement_score", F.lit(0.5) * F.col("activity_count") + F.lit(0.3) * F.col("retention_rate")
+    )
+
+
 def fact_vehicle_maintenance(users: DataFrame, trucks: DataFrame, as_of: dt.date, bounds: DataFrame | None = None) -> DataFrame:
     """Maintenance snapshot per vehicle: calendar keys, planned interval, days since repair."""
     bounds = bounds if bounds is not None else date_bounds(users, trucks)

@@ -46,3 +46,13 @@ def test_parameterised_query_and_empty_table(spark, tmp_path):
     empty = sinks.ensure_table(spark, str(tmp_path / "store"), "rehla", schemas.REHLA)
     assert empty.count() == 0 and empty.columns == schemas.REHLA.fieldNames()
     assert sinks.ensure_table(spark, str(tmp_path / "store"), "rehla", schemas.REHLA).where(F.lit(True)).count() == 0
+
+
+def test_user_fact_in_two_steps_equals_the_fused_one(spark, data_root):
+    from convoy.sources.tables import SourceTables
+
+    for folder in ("sf0.001", "odd"):
+        users = SourceTables(spark, str(data_root / folder))["users"]
+        fused = facts.fact_user_management(users)
+        stepwise = facts.user_measures(facts.fact_users(users)).select(*fused.columns)
+        assert fused.exceptAll(stepwise).count() == 0 and stepwise.exceptAll(fused).count() == 0
