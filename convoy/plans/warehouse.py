@@ -9,9 +9,10 @@ each write is an action.  Loads follow the warehouse's rules:
   as history and a rerun of unchanged input adds nothing;
 * the driver-task fact and every mart table are replaced.
 
-Before each load the frame's NULLs are profiled, and after it the stored
-table's primary-key and foreign-key violations are reported; both reports
-are stored next to the tables.
+Each loaded frame's NULLs are profiled (from its staged or written copy, so
+the frame is computed once), and the stored tables' primary-key and
+foreign-key violations are reported; both reports are stored next to the
+tables.
 """
 
 from __future__ import annotations
@@ -180,6 +181,12 @@ def build_fleet_warehouse(spark: SparkSession, source: str, target: str, as_of:
     built = fleet_warehouse(SourceTables(spark, source), as_of)
     profiles = []
     for name in FLEET_TABLES:
+        if sinks.read_stored(spark, target, name) is None:
+            # First load: every built row is stored as it is, so the table is
+            # written in place and profiled from what was written.
+            sinks.replace_table(built[name], target, name)
+            profiles.append(null_profile_of(spark.read.parquet(table_path(target, name)), name))
+            continue
         frame = sinks.stage(spark, built[name], target, name)
         profiles.append(null_profile_of(frame, name))
         if name in DIMENSION_KEYS:
@@ -201,9 +208,10 @@ def build_destination_mart(spark: SparkSession, source: str, target: str) -> Dat
     built = destination_mart(SourceTables(spark, source))
     profiles = []
     for name in MART_TABLES:
-        frame = sinks.stage(spark, built[name], target, name)
-        profiles.append(null_profile_of(frame, name))
-        sinks.replace_table(frame, target, name)
+        # Mart tables are rebuilt from the sources, never from themselves, so
+        # they are replaced in place and profiled from what was written.
+        sinks.replace_table(built[name], target, name)
+        profiles.append(null_profile_of(spark.read.parquet(table_path(target, name)), name))
     _write_reports(spark, target, built, profiles)
     return stored_row_counts(spark, target, MART_TABLES)
 
