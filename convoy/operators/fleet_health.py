@@ -1,7 +1,7 @@
-"""Fleet-health reports: suspicious trips per driver and vehicles due for maintenance.
+"""Fleet-health reports: suspicious trips, vehicles due for maintenance, vehicle utilisation.
 
-Both read the operational tables directly, aggregate per driver or per
-plate before joining, and answer for the whole fleet in one job.
+Each reads the operational tables directly, aggregates per driver, plate or
+task before joining, and answers for the whole fleet in one job.
 """
 
 from __future__ import annotations
@@ -78,6 +78,44 @@ def maintenance_due(trucks: DataFrame, mecano_tasks: DataFrame, day: dt.date, ho
     )
 
 
+def vehicle_utilization(trucks: DataFrame, driver_tasks: DataFrame, rehla: DataFrame, year: int) -> DataFrame:
+    """Per fleet vehicle and month of ``year``: busy days, their share of the month, linked trips and km.
+
+    A vehicle-month appears when the vehicle has a driver task dated that
+    month or a trip that month linked to one of its tasks.  busy_days counts
+    distinct task dates; trips are linked through their task id to every
+    plate that task id was given (plates compare exactly).  Trips are
+    summed per task and month before they meet the vehicles.
+    """
+    plates = trucks.select("matricule")
+    in_year = F.year("date") == F.lit(year)
+    month = F.date_format("date", "yyyy-MM")
+    tasks = driver_tasks.where(in_year).join(plates, "matricule", "left_semi")
+    busy = tasks.groupBy("matricule", month.alias("month")).agg(F.count_distinct("date").alias("busy_days"))
+    task_plates = driver_tasks.join(plates, "matricule", "left_semi").select(F.col("idtask").alias("id_task"), "matricule").distinct()
+    per_task = (
+        rehla.where(in_year & F.col("id_task").isNotNull())
+        .groupBy("id_task", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("_trips"), F.sum("km").alias("_km"))
+    )
+    linked = (
+        per_task.join(task_plates, "id_task")
+        .groupBy("matricule", "month")
+        .agg(F.sum("_trips").alias("trips"), F.sum("_km").alias("km"))
+    )
+    joined = busy.join(linked, ["matricule", "month"], "full")
+    days_in_month = F.dayofmonth(F.last_day(F.to_date(F.concat(F.col("month"), F.lit("-01")))))
+    busy_days = F.coalesce(F.col("busy_days"), F.lit(0)).cast("long")
+    return joined.select(
+        "matricule",
+        "month",
+        busy_days.alias("busy_days"),
+        (busy_days.cast("double") / days_in_month.cast("double")).alias("utilization"),
+        F.coalesce(F.col("trips"), F.lit(0)).cast("long").alias("trips"),
+        F.coalesce(F.col("km"), F.lit(0.0)).alias("km"),
+    )
+
+
 # Reference SQL (DuckDB, over views named after the operational tables);
 # tests compare the reports with it.
 
@@ -102,3 +140,21 @@ SELECT t.matricule, t.type, t.model, t.status, t.next_maintenance_date,
 FROM trucks t
 WHERE t.next_maintenance_date <= DATE '2024-10-15' + INTERVAL {MAINTENANCE_HORIZON_DAYS} DAY
 """
+
+VEHICLE_UTILIZATION_SQL = """
+WITH tasks AS (SELECT * FROM driver_tasks WHERE matricule IN (SELECT matricule FROM trucks)),
+busy AS (
+  SELECT matricule, strftime(date, '%Y-%m') AS month, count(DISTINCT date) AS busy_days
+  FROM tasks WHERE year(date) = 2024 GROUP BY 1, 2
+),
+pairs AS (SELECT DISTINCT idtask, matricule FROM tasks),
+linked AS (
+  SELECT p.matricule, strftime(r.date, '%Y-%m') AS month, count(*) AS trips, sum(r.km) AS km
+  FROM rehla r JOIN pairs p ON p.idtask = r.id_task WHERE year(r.date) = 2024 GROUP BY 1, 2
+)
+SELECT coalesce(b.matricule, l.matricule) AS matricule, coalesce(b.month, l.month) AS month,
+       CAST(coalesce(b.busy_days, 0) AS BIGINT) AS busy_days,
+       coalesce(b.busy_days, 0) / CAST(day(last_day(CAST(coalesce(b.month, l.month) || '-01' AS DATE))) AS DOUBLE) AS utilization,
+       CAST(coalesce(l.trips, 0) AS BIGINT) AS trips, CAST(coalesce(l.km, 0) AS DOUBLE) AS km
+FROM busy b FULL JOIN linked l ON b.matricule = l.matricule AND b.month = l.month
+"""

@@ -29,6 +29,8 @@ LOOKUP_DAY = dt.date(2024, 10, 15)
 AVAILABILITY_DATE = dt.date(2024, 10, 14)
 MECHANIC_CAPACITY_DAY = dt.date(2024, 10, 15)
 AVAILABILITY_VEHICLE_TYPE = "truck"
+# Year the utilisation report covers.
+REPORT_YEAR = 2024
 # Period the planning grid covers.
 PLANNING_START = dt.date(2024, 1, 1)
 PLANNING_END = dt.date(2024, 12, 31)
@@ -606,3 +608,9 @@ def maintenance_due(spark: SparkSession, source: str) -> DataFrame:
     """Vehicles overdue or due for maintenance within two weeks of the lookup day."""
     t = _tables(spark, source)
     return fleet_health.maintenance_due(t["trucks"], t["mecano_tasks"], LOOKUP_DAY)
+
+
+def vehicle_utilization(spark: SparkSession, source: str) -> DataFrame:
+    """Busy days, utilisation and linked trips per vehicle and month of the report year."""
+    t = _tables(spark, source)
+    return fleet_health.vehicle_utilization(t["trucks"], t["driver_tasks"], t["rehla"], REPORT_YEAR)
