@@ -10,8 +10,13 @@ into its own ``batch_id`` partition.
 
 Restarts are exact: the checkpoint records which input was consumed and
 the de-duplication state, and a replayed micro-batch overwrites its own
-partition (dynamic partition overwrite), so nothing is lost or repeated.
+partitions (dynamic partition overwrite), so nothing is lost or repeated.
 Nothing is ever dropped for being late: there is no watermark.
+
+The static lookups (driver per name, first task per driver and day, the
+largest stored trip id) are written once per run, and each micro-batch
+leaves a one-row high-water mark of the ids it gave, so a batch never
+rescans the operational tables or the trips stored before it.
 """
 
 from __future__ import annotations
@@ -53,35 +58,49 @@ def _write_partition(frame: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _earlier_trips(spark: SparkSession, target: str, batch_id: int) -> DataFrame | None:
-    stored = read_stored(spark, target, "trips")
-    return None if stored is None else stored.where(F.col("batch_id") < F.lit(batch_id))
-
+def prepare_lookups(spark: SparkSession, drivers: DataFrame, driver_tasks: DataFrame, rehla: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Write the static lookups every micro-batch needs once, and read them back.
 
-def record_trip_batch(batch: DataFrame, batch_id: int, drivers: DataFrame, driver_tasks: DataFrame, rehla: DataFrame, target: str) -> None:
+    name -> lowest driver id, (driver, day) -> first task id, and the
+    largest stored trip id.  Micro-batches then join these small tables
+    instead of scanning the operational tables again.
+    """
+    lookups = {
+        "driver_ids": lowest_id_per_name(drivers, "username", "id").select("username", F.col("id").alias("id_d")),
+        "first_tasks": driver_tasks.groupBy(F.col("id_driver").alias("id_d"), F.col("date").alias("day")).agg(F.min("idtask").alias("id_task")),
+        "stored_max_id": rehla.agg(F.max("id_r").alias("max_id_r")),
+    }
+    for name, frame in lookups.items():
+        frame.write.mode("overwrite").parquet(table_path(target, f"_lookup_{name}"))
+    return {name: spark.read.parquet(table_path(target, f"_lookup_{name}")) for name in lookups}
+
+
+def _highest_id_before(spark: SparkSession, lookups: dict[str, DataFrame], target: str, batch_id: int) -> DataFrame:
+    """One row: the largest trip id stored before this batch (high-water marks of earlier batches)."""
+    base = lookups["stored_max_id"].select("max_id_r")
+    marks = read_stored(spark, target, "_id_marks")
+    if marks is not None:
+        base = base.unionByName(marks.where(F.col("batch_id") < F.lit(batch_id)).select("max_id_r"))
+    return base.agg(F.max("max_id_r").alias("max_id_r"))
+
+
+def record_trip_batch(batch: DataFrame, batch_id: int, lookups: dict[str, DataFrame], target: str) -> None:
     """Resolve and store one micro-batch of trip requests (idempotent per batch_id)."""
     spark = batch.sparkSession
     trips_path, rejects_path = table_path(target, "trips"), table_path(target, "rejected")
     batch = batch.persist()
-    ids = lowest_id_per_name(drivers, "username", "id").select("username", F.col("id").alias("id_d"))
-    accepted = batch.join(ids, "username")
-    rejected = batch.join(ids, "username", "left_anti")
-    wanted = accepted.select(F.col("id_d").alias("id_driver"), F.col("day").alias("date")).distinct()
-    first_tasks = (
-        driver_tasks.select("id_driver", "date", "idtask")
-        .join(wanted, ["id_driver", "date"], "left_semi")
-        .groupBy(F.col("id_driver").alias("id_d"), F.col("date").alias("day"))
-        .agg(F.min("idtask").alias("id_task"))
-    )
-    linked = accepted.join(first_tasks, ["id_d", "day"], "left")
-    earlier = _earlier_trips(spark, target, batch_id)
-    stored_ids = rehla.select("id_r") if earlier is None else rehla.select("id_r").unionByName(earlier.select("id_r"))
-    numbered = with_dense_ids(linked, ["request_id"], "id_r", base=stored_ids.agg(F.max("id_r")))
+    accepted = batch.join(lookups["driver_ids"], "username")
+    rejected = batch.join(lookups["driver_ids"], "username", "left_anti")
+    linked = accepted.join(lookups["first_tasks"], ["id_d", "day"], "left")
+    numbered = with_dense_ids(linked, ["request_id"], "id_r", base=_highest_id_before(spark, lookups, target, batch_id))
     trips = numbered.select(
         "request_id", "id_r", "id_d", F.col("day").alias("date"), F.col("addresses").alias("destinations"), "km", "id_task"
     )
     _write_partition(trips, trips_path, batch_id)
     _write_partition(rejected, rejects_path, batch_id)
+    written = spark.read.parquet(trips_path).where(F.col("batch_id") == F.lit(batch_id))
+    mark = written.agg(F.max("id_r").alias("max_id_r")).where(F.col("max_id_r").isNotNull())
+    _write_partition(mark, table_path(target, "_id_marks"), batch_id)
     batch.unpersist()
 
 
@@ -100,10 +119,10 @@ def stream_trip_recording(
     where the last run stopped.
     """
     tables = SourceTables(spark, source)
-    drivers, driver_tasks, rehla = tables["drivers"], tables["driver_tasks"], tables["rehla"]
+    lookups = prepare_lookups(spark, tables["drivers"], tables["driver_tasks"], tables["rehla"], target)
     query = (
         trip_requests(spark, log_dir, file_pattern, files_per_trigger)
-        .writeStream.foreachBatch(lambda batch, batch_id: record_trip_batch(batch, batch_id, drivers, driver_tasks, rehla, target))
+        .writeStream.foreachBatch(lambda batch, batch_id: record_trip_batch(batch, batch_id, lookups, target))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
