@@ -17,7 +17,7 @@ from convoy.operators import activity, availability, dashboard, dimensions, fact
 from convoy.operators import changes as changes_ops
 from convoy.operators import fleet_health
 from convoy.plans import warehouse
-from convoy.sources.sinks import to_json_records, write_json_records
+from convoy.sources.sinks import to_json_records
 from convoy.sources.tables import SourceTables, shared_work_dir, table_path
 
 # Day the warehouse snapshot is taken on (the data set covers 2024).
@@ -251,10 +251,11 @@ def foreign_key_orphans(spark: SparkSession, source: str) -> DataFrame:
 
 
 def export_json_records(spark: SparkSession, source: str) -> DataFrame:
-    """The fleet table as JSON records, also written as JSON lines to the shared work area."""
-    trucks = _tables(spark, source)["trucks"]
-    write_json_records(trucks, shared_work_dir(spark, "trucks-json"))
-    return to_json_records(trucks, key="matricule")
+    """The fleet table as JSON records, written once as JSON lines and returned as read back."""
+    folder = shared_work_dir(spark, "trucks-json")
+    to_json_records(_tables(spark, source)["trucks"]).write.mode("overwrite").text(folder)
+    lines = spark.read.text(folder)
+    return lines.select(F.get_json_object("value", "$.matricule").alias("matricule"), F.col("value").alias("json"))
 
 
 # --- work queues, boards and lookups -----------------------------------------

@@ -139,3 +139,22 @@ def test_planning_grid_matches_single_day_queries(t, spark):
             assert r["free_drivers"] == availability.free_drivers(t["drivers"], t["driver_tasks"], day, vehicle_type).count()
             assert r["free_vehicles"] == availability.free_vehicles(t["trucks"], t["driver_tasks"], day, vehicle_type).count()
             assert r["free_mechanics"] == availability.free_mechanics(t["mecano"], t["mecano_tasks"], day).count()
+
+
+def test_exact_repeat_of_a_driver_task_counts_twice(spark):
+    repeated = DRIVER_TASKS + [DRIVER_TASKS[0]]
+    t = fleet(spark, driver_tasks=repeated)
+    got = {r["task_id"]: r for r in facts.fact_driver_tasks(t["users"], t["trucks"], t["driver_tasks"], t["rehla"]).collect()}
+    assert got["T1"]["km_covered"] == 80.0
+    assert (got["T1"]["total_tasks"], got["T1"]["total_km_covered"]) == (5, 2 * 2 * 80.0 + 5.0)
+
+
+def test_json_records_keep_nulls_and_types(spark):
+    import json
+
+    from convoy.sources.sinks import to_json_records
+
+    t = fleet(spark)
+    records = {r["matricule"]: json.loads(r["json"]) for r in to_json_records(t["trucks"], key="matricule").collect()}
+    assert records["X2"]["last_maintenance_date"] is None and "model" in records["X3"] and records["X3"]["model"] is None
+    assert records["X1"]["year"] == 2020 and records["X1"]["next_maintenance_date"] == "2024-03-10"
