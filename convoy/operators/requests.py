@@ -98,11 +98,16 @@ def _is_decimal(name: str) -> Column:
 
 
 def _per_route(checks: dict[str, Column]) -> Column:
-    """A boolean column choosing the check of the row's route (false for other routes)."""
-    out = F.lit(False)
+    """A boolean column choosing the check of the row's route (false for other routes).
+
+    One flat CASE with a branch per route, which stays small to analyse and
+    to compile however many routes there are.
+    """
+    out = None
     for route, check in checks.items():
-        out = F.when(F.col("route") == F.lit(route), check).otherwise(out)
-    return out
+        branch = F.col("route") == F.lit(route)
+        out = F.when(branch, check) if out is None else out.when(branch, check)
+    return F.lit(False) if out is None else out.otherwise(F.lit(False))
 
 
 def _any(columns: list[Column]) -> Column:
@@ -112,9 +117,14 @@ def _any(columns: list[Column]) -> Column:
     return out
 
 
-def verdict_column() -> Column:
-    """The first failing check of a request, or ``ok``.  Needs the parsed ``_body`` column."""
-    missing = _per_route({route: _any([field(f).isNull() for f in fields]) for route, fields in ROUTE_FIELDS.items()})
+def verdict_column(routes: list[str] | None = None) -> Column:
+    """The first failing check of a request, or ``ok``.  Needs the parsed ``_body`` column.
+
+    With ``routes`` only those routes' field checks are built (for rows
+    already filtered to them), which keeps the expression small.
+    """
+    wanted = set(routes) if routes is not None else set(ROUTE_FIELDS)
+    missing = _per_route({route: _any([field(f).isNull() for f in fields]) for route, fields in ROUTE_FIELDS.items() if route in wanted})
     bad: dict[str, list[Column]] = {}
     for route, fields in INTEGER_FIELDS.items():
         bad.setdefault(route, []).extend(~_is_integer(f) for f in fields)
@@ -124,7 +134,7 @@ def verdict_column() -> Column:
         bad.setdefault(route, []).extend(~_is_decimal(f) for f in fields)
     recipient_needs_id = text_field("kind").isin(RECIPIENT_ID_KINDS)
     bad.setdefault("notify", []).append(F.coalesce(recipient_needs_id, F.lit(False)) & ~_is_integer("recipient"))
-    bad_value = _per_route({route: _any(cols) for route, cols in bad.items()})
+    bad_value = _per_route({route: _any(cols) for route, cols in bad.items() if route in wanted})
     is_object = F.coalesce(F.schema_of_variant(F.col(BODY)).startswith("OBJECT"), F.lit(False))
     return (
         F.when(~F.col("route").isin(list(ROUTE_FIELDS)), F.lit(UNKNOWN_ROUTE))
@@ -136,14 +146,24 @@ def verdict_column() -> Column:
 
 
 def distinct_requests(api_requests: DataFrame) -> DataFrame:
-    """One row per request_id: redelivered copies are equal in every column, so any copy stands."""
-    return api_requests.dropDuplicates(["request_id"])
+    """One row per request_id, with the body parsed once into ``_body``.
+
+    Redelivered copies are equal in every column, so any copy stands.  The
+    body is parsed below the de-duplication on purpose: filters on the
+    parsed fields cannot be pushed below that aggregate, so the optimizer
+    never substitutes the parse into each field check (which would parse
+    every body once per check).
+    """
+    parsed = api_requests.withColumn(BODY, F.try_parse_json(F.col("body")))
+    return parsed.dropDuplicates(["request_id"])
 
 
-def with_verdict(requests: DataFrame) -> DataFrame:
-    """Parse the body and add the ``verdict`` column."""
-    parsed = requests.withColumn(BODY, F.try_parse_json(F.col("body")))
-    return parsed.withColumn("verdict", verdict_column())
+def with_verdict(requests: DataFrame, routes: list[str] | None = None) -> DataFrame:
+    """Add the ``verdict`` column to requests that carry the parsed ``_body``.
+
+    ``routes``: the routes the rows are known to be limited to, if any.
+    """
+    return requests.withColumn("verdict", verdict_column(routes))
 
 
 def request_log_validation(api_requests: DataFrame) -> DataFrame:
@@ -165,7 +185,7 @@ def accepted_changes(api_requests: DataFrame, routes: list[str]) -> DataFrame:
     reaches the Parquet scan and only the routes' rows are parsed.
     """
     wanted = api_requests.where(F.col("route").isin(routes))
-    checked = with_verdict(distinct_requests(wanted))
+    checked = with_verdict(distinct_requests(wanted), routes)
     return checked.where(F.col("verdict") == F.lit(OK)).select(
         "request_id", "route", "received_at", F.to_date("received_at").alias("day"), BODY
     )

@@ -24,9 +24,11 @@ from convoy.streaming import request_log_stream
 def accepted_request_stream(spark: SparkSession, log_dir: str, file_pattern: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming frame of accepted requests of every route, one per request_id."""
     stream = request_log_stream(spark, log_dir, file_pattern, files_per_trigger)
-    checked = req.with_verdict(stream)
-    accepted = checked.where(F.col("verdict") == F.lit(req.OK)).dropDuplicates(["request_id"])
-    return accepted.select("request_id", "route", "received_at", F.to_date("received_at").alias("day"), "body")
+    # Parse once, then de-duplicate: checks on the parsed body stay above the
+    # de-duplication and read the parsed value instead of re-parsing it.
+    distinct = stream.withColumn(req.BODY, F.try_parse_json(F.col("body"))).dropDuplicates(["request_id"])
+    accepted = req.with_verdict(distinct).where(F.col("verdict") == F.lit(req.OK))
+    return accepted.select("request_id", "route", "received_at", F.to_date("received_at").alias("day"), req.BODY)
 
 
 def _append_batch(batch: DataFrame, batch_id: int, path: str) -> None:

@@ -36,9 +36,11 @@ ROUTE = "save_trip"
 
 def trip_requests(spark: SparkSession, log_dir: str, file_pattern: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming frame of accepted, de-duplicated save_trip requests with typed body values."""
-    stream = request_log_stream(spark, log_dir, file_pattern, files_per_trigger)
-    checked = req.with_verdict(stream.where(F.col("route") == F.lit(ROUTE)))
-    accepted = checked.where(F.col("verdict") == F.lit(req.OK)).dropDuplicates(["request_id"])
+    stream = request_log_stream(spark, log_dir, file_pattern, files_per_trigger).where(F.col("route") == F.lit(ROUTE))
+    # Parse once, then de-duplicate: checks on the parsed body stay above the
+    # de-duplication and read the parsed value instead of re-parsing it.
+    distinct = stream.withColumn(req.BODY, F.try_parse_json(F.col("body"))).dropDuplicates(["request_id"])
+    accepted = req.with_verdict(distinct, [ROUTE]).where(F.col("verdict") == F.lit(req.OK))
     return accepted.select(
         "request_id",
         F.to_date("received_at").alias("day"),
