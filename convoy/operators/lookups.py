@@ -53,9 +53,16 @@ def tasks_for_vehicle(driver_tasks: DataFrame, plates: DataFrame) -> DataFrame:
     return driver_tasks.join(wanted, "matricule", "left_semi").select("matricule", "idtask", "date", "task")
 
 
-def mechanic_agenda(mecano: DataFrame, mecano_tasks: DataFrame, day: dt.date) -> DataFrame:
-    """Each mechanic name's tasks on ``day``, approved or not."""
-    ids = lowest_id_per_name(mecano, "name", "id").select(F.col("name").alias("username"), F.col("id").alias("id_mecano"))
+def _requested(ids: DataFrame, names: DataFrame | None) -> DataFrame:
+    """Keep only the requested usernames (column ``username``) when requests are given."""
+    if names is None:
+        return ids
+    return ids.join(names.select("username").distinct(), "username", "left_semi")
+
+
+def mechanic_agenda(mecano: DataFrame, mecano_tasks: DataFrame, day: dt.date, names: DataFrame | None = None) -> DataFrame:
+    """Each mechanic name's tasks on ``day``, approved or not (optionally only the requested names)."""
+    ids = _requested(lowest_id_per_name(mecano, "name", "id").select(F.col("name").alias("username"), F.col("id").alias("id_mecano")), names)
     todays = mecano_tasks.where(F.col("date") == date_lit(day)).select("id_mecano", "tasks", "model", "matricule", "task_type")
     return todays.join(ids, "id_mecano").select("username", F.col("tasks").alias("task"), "model", "matricule", "task_type")
 
@@ -77,9 +84,9 @@ def resolve_scanned_tasks(drivers: DataFrame, driver_tasks: DataFrame, scans: Da
     return pieces.join(todays, ["piece", "id_driver"]).select("username", "piece", "task", "matricule")
 
 
-def driver_vehicle_of_day(drivers: DataFrame, driver_tasks: DataFrame, day: dt.date) -> DataFrame:
+def driver_vehicle_of_day(drivers: DataFrame, driver_tasks: DataFrame, day: dt.date, names: DataFrame | None = None) -> DataFrame:
     """Plate of each driver name's first task on ``day`` (smallest task id, then smallest plate)."""
-    ids = lowest_id_per_name(drivers, "username", "id").select("username", F.col("id").alias("id_driver"))
+    ids = _requested(lowest_id_per_name(drivers, "username", "id").select("username", F.col("id").alias("id_driver")), names)
     first = (
         driver_tasks.where(F.col("date") == date_lit(day))
         .groupBy("id_driver")
@@ -88,9 +95,9 @@ def driver_vehicle_of_day(drivers: DataFrame, driver_tasks: DataFrame, day: dt.d
     return first.join(ids, "id_driver").select("username", F.col("_first.matricule").alias("matricule"))
 
 
-def driver_route_of_day(drivers: DataFrame, rehla: DataFrame, day: dt.date) -> DataFrame:
+def driver_route_of_day(drivers: DataFrame, rehla: DataFrame, day: dt.date, names: DataFrame | None = None) -> DataFrame:
     """Ordered stops of each driver name's first trip (lowest trip id) on ``day``."""
-    ids = lowest_id_per_name(drivers, "username", "id").select("username", F.col("id").alias("id_d"))
+    ids = _requested(lowest_id_per_name(drivers, "username", "id").select("username", F.col("id").alias("id_d")), names)
     first = rehla.where(F.col("date") == date_lit(day)).groupBy("id_d").agg(F.min_by("destinations", "id_r").alias("_stops"))
     routes = first.where(F.col("_stops").isNotNull()).join(ids, "id_d")
     return routes.select("username", F.posexplode(split_pieces("_stops")).alias("_pos", "destination")).select(
@@ -148,9 +155,9 @@ def user_roles(users: DataFrame, drivers: DataFrame) -> DataFrame:
     )
 
 
-def user_notifications(users: DataFrame, notifications: DataFrame) -> DataFrame:
-    """Stored messages of every known recipient (repeats kept)."""
-    known = users.select("username").distinct()
+def user_notifications(users: DataFrame, notifications: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Stored messages of every known recipient, or of the requested ones (repeats kept)."""
+    known = _requested(users.select("username").distinct(), names)
     return notifications.join(known, "username", "left_semi").select("username", "title", "content")
 
 
