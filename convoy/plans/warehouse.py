@@ -9,10 +9,11 @@ each write is an action.  Loads follow the warehouse's rules:
   as history and a rerun of unchanged input adds nothing;
 * the driver-task fact and every mart table are replaced.
 
-Each loaded frame's NULLs are profiled (from its staged or written copy, so
-the frame is computed once), and the stored tables' primary-key and
-foreign-key violations are reported; both reports are stored next to the
-tables.
+Each warehouse frame is staged once, its NULLs are profiled from the staged
+copy before it is loaded, and the stored tables' primary-key and
+foreign-key violations are reported after the loads; both reports are
+stored next to the tables.  Mart tables are written in place and profiled
+from what was written.
 """
 
 from __future__ import annotations
@@ -181,12 +182,8 @@ def build_fleet_warehouse(spark: SparkSession, source: str, target: str, as_of:
     built = fleet_warehouse(SourceTables(spark, source), as_of)
     profiles = []
     for name in FLEET_TABLES:
-        if sinks.read_stored(spark, target, name) is None:
-            # First load: every built row is stored as it is, so the table is
-            # written in place and profiled from what was written.
-            sinks.replace_table(built[name], target, name)
-            profiles.append(null_profile_of(spark.read.parquet(table_path(target, name)), name))
-            continue
+        # Stage once, profile the staged frame, then load from it: the frame
+        # is computed a single time and profiled before it is loaded.
         frame = sinks.stage(spark, built[name], target, name)
         profiles.append(null_profile_of(frame, name))
         if name in DIMENSION_KEYS:
