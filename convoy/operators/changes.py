@@ -194,10 +194,12 @@ def build_notification_outbox(drivers: DataFrame, mecano: DataFrame, chef: DataF
         F.col("_token").alias("token"),
     )
     push = outbox.select("request_id", "token", F.to_json(F.struct("title", "content")).alias("payload"))
+    appended = outbox.select("username", "title", "content")
     return {
         "outbox": outbox,
         "push": push,
-        "notifications": notifications.unionByName(outbox.select("username", "title", "content")),
+        "notifications": notifications.unionByName(appended),
+        "notifications_appended": appended,
     }
 
 

@@ -423,8 +423,9 @@ def request_log_validation(spark: SparkSession, source: str) -> DataFrame:
 def _store(spark: SparkSession, purpose: str, frames: dict[str, DataFrame], names: list[str]) -> dict[str, DataFrame]:
     """Write the named frames to a new shared folder and return them read back.
 
-    Tables that only gain rows are stored as their appended rows
-    (``<table>_appended``); only tables whose rows change are stored whole.
+    Tables named without a suffix are next versions, stored whole; tables
+    that only gain rows are stored as their appended rows
+    (``<table>_appended``).
     """
     folder = shared_work_dir(spark, purpose)
     for name in names:
@@ -445,8 +446,8 @@ def add_users(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
     changes = _batch(spark, source, "add_user", {"username": T("username"), "email": T("email"), "role": T("role"), "vehicle_type": T("vehicle_type")})
     out = changes_ops.add_users(t["users"], t["drivers"], t["mecano"], t["chef"], changes)
-    stored = _store(spark, "add-users", out, ["users_appended", "drivers_appended", "mecano_appended", "chef_appended"])
-    return t["users"].unionByName(stored["users_appended"])
+    stored = _store(spark, "add-users", out, ["users", "drivers_appended", "mecano_appended", "chef_appended"])
+    return stored["users"]
 
 
 def update_user_status(spark: SparkSession, source: str) -> DataFrame:
@@ -468,8 +469,8 @@ def add_vehicles(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
     changes = _batch(spark, source, "add_vehicle", {"matricule": T("matricule"), "type": T("type")})
     out = changes_ops.add_vehicles(t["trucks"], {"pickup": t["pickup"]}, changes)
-    stored = _store(spark, "add-vehicles", out, ["trucks_appended", "pickup_appended", "truck_appended", "semi_appended"])
-    return t["trucks"].unionByName(stored["trucks_appended"])
+    stored = _store(spark, "add-vehicles", out, ["trucks", "pickup_appended", "truck_appended", "semi_appended"])
+    return stored["trucks"]
 
 
 def schedule_mechanic_tasks(spark: SparkSession, source: str) -> DataFrame:
@@ -593,7 +594,7 @@ def build_notification_outbox(spark: SparkSession, source: str) -> DataFrame:
         },
     )
     out = changes_ops.build_notification_outbox(t["drivers"], t["mecano"], t["chef"], t["notifications"], changes)
-    return _store(spark, "notification-outbox", out, ["outbox", "push"])["outbox"]
+    return _store(spark, "notification-outbox", out, ["outbox", "push", "notifications_appended"])["outbox"]
 
 
 # --- fleet health ------------------------------------------------------------------
