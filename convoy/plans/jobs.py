@@ -442,7 +442,7 @@ I = requests.integer_field
 
 
 def add_users(spark: SparkSession, source: str) -> DataFrame:
-    """Onboard logged accounts; returns the next users table."""
+    """Onboard logged accounts; stores the next users table and the appended driver, mechanic and supervisor rows; returns the users table."""
     t = _tables(spark, source)
     changes = _batch(spark, source, "add_user", {"username": T("username"), "email": T("email"), "role": T("role"), "vehicle_type": T("vehicle_type")})
     out = changes_ops.add_users(t["users"], t["drivers"], t["mecano"], t["chef"], changes)
@@ -451,21 +451,21 @@ def add_users(spark: SparkSession, source: str) -> DataFrame:
 
 
 def update_user_status(spark: SparkSession, source: str) -> DataFrame:
-    """Apply logged status changes; returns the next users table."""
+    """Apply logged status changes; stores and returns the next users table."""
     changes = _batch(spark, source, "set_status", {"username": T("username"), "status": T("status")})
     out = changes_ops.update_user_status(_tables(spark, source)["users"], changes)
     return _store(spark, "user-status", out, ["users"])["users"]
 
 
 def delete_users(spark: SparkSession, source: str) -> DataFrame:
-    """Delete logged accounts; returns the next users table."""
+    """Delete logged accounts (no cascade); stores and returns the next users table."""
     changes = _batch(spark, source, "delete_user", {"id": I("id")})
     out = changes_ops.delete_users(_tables(spark, source)["users"], changes)
     return _store(spark, "delete-users", out, ["users"])["users"]
 
 
 def add_vehicles(spark: SparkSession, source: str) -> DataFrame:
-    """Register logged vehicles; returns the next fleet table."""
+    """Register logged vehicles; stores the next fleet table and the appended QR rows; returns the fleet table."""
     t = _tables(spark, source)
     changes = _batch(spark, source, "add_vehicle", {"matricule": T("matricule"), "type": T("type")})
     out = changes_ops.add_vehicles(t["trucks"], {"pickup": t["pickup"]}, changes)
@@ -474,7 +474,7 @@ def add_vehicles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def schedule_mechanic_tasks(spark: SparkSession, source: str) -> DataFrame:
-    """Schedule logged mechanic tasks; returns the next fleet table."""
+    """Schedule logged mechanic tasks; stores the appended tasks and the next fleet table; returns the fleet table."""
     t = _tables(spark, source)
     changes = _batch(
         spark,
@@ -494,7 +494,7 @@ def schedule_mechanic_tasks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def schedule_driver_tasks(spark: SparkSession, source: str) -> DataFrame:
-    """Schedule logged driver tasks; returns the appended rows."""
+    """Schedule logged driver tasks; stores and returns the appended task rows."""
     changes = _batch(
         spark,
         source,
@@ -512,7 +512,7 @@ def schedule_driver_tasks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approve_tasks(spark: SparkSession, source: str) -> DataFrame:
-    """Approve logged tasks; returns the approved task rows."""
+    """Approve logged tasks; stores the next driver and mechanic task tables; returns the approved task rows."""
     t = _tables(spark, source)
     driver_ids = _batch(spark, source, "approve_driver_task", {"task_id": T("task_id")})
     mechanic_ids = _batch(spark, source, "approve_mecano_task", {"task_id": I("task_id")})
@@ -521,7 +521,7 @@ def approve_tasks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def submit_task_completion(spark: SparkSession, source: str) -> DataFrame:
-    """Mark logged task completions; returns the changed mechanic tasks."""
+    """Mark logged task completions; stores the next mechanic task table; returns the changed tasks."""
     t = _tables(spark, source)
     changes = _batch(spark, source, "submit_task", {"username": T("username"), "task": T("task")})
     out = changes_ops.submit_task_completion(t["mecano"], t["mecano_tasks"], changes)
@@ -529,7 +529,7 @@ def submit_task_completion(spark: SparkSession, source: str) -> DataFrame:
 
 
 def confirm_tasks(spark: SparkSession, source: str) -> DataFrame:
-    """Confirm logged tasks; returns the next fleet table."""
+    """Confirm logged tasks; stores the next mechanic task and fleet tables; returns the fleet table."""
     t = _tables(spark, source)
     changes = _batch(spark, source, "confirm_task", {"task": T("task"), "matricule": T("matricule"), "task_type": T("task_type")})
     out = changes_ops.confirm_tasks(t["trucks"], t["mecano_tasks"], changes)
@@ -537,14 +537,14 @@ def confirm_tasks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def upsert_qr_codes(spark: SparkSession, source: str) -> DataFrame:
-    """Apply logged QR images to the pickup QR table; returns it."""
+    """Apply logged QR images; stores and returns the next pickup QR table."""
     changes = _batch(spark, source, "upsert_qr", {"table": T("table"), "matricule": T("matricule"), "qrcode": T("qrcode")})
     out = changes_ops.upsert_qr_codes(_tables(spark, source)["pickup"], changes, "pickup")
     return _store(spark, "qr-codes", out, ["pickup"])["pickup"]
 
 
 def record_repair_reports(spark: SparkSession, source: str) -> DataFrame:
-    """Store logged repair reports; returns the accepted ones."""
+    """Store logged repair reports; stores the accepted reports and the rejected requests; returns the accepted ones."""
     t = _tables(spark, source)
     changes = _batch(
         spark,
@@ -557,7 +557,7 @@ def record_repair_reports(spark: SparkSession, source: str) -> DataFrame:
 
 
 def record_trips(spark: SparkSession, source: str) -> DataFrame:
-    """Record logged trips; returns the new trip rows."""
+    """Record logged trips; stores the new trips and the rejected requests; returns the new trips."""
     t = _tables(spark, source)
     changes = _batch(
         spark,
@@ -570,7 +570,7 @@ def record_trips(spark: SparkSession, source: str) -> DataFrame:
 
 
 def register_device_tokens(spark: SparkSession, source: str) -> DataFrame:
-    """Apply logged device tokens; returns the changed account rows."""
+    """Apply logged device tokens; stores the next driver, mechanic and supervisor tables; returns the changed rows."""
     t = _tables(spark, source)
     changes = _batch(spark, source, "register_token", {"kind": T("kind"), "username": T("username"), "token": T("token")})
     out = changes_ops.register_device_tokens(t["drivers"], t["mecano"], t["chef"], changes)
@@ -578,7 +578,7 @@ def register_device_tokens(spark: SparkSession, source: str) -> DataFrame:
 
 
 def build_notification_outbox(spark: SparkSession, source: str) -> DataFrame:
-    """Resolve logged notifications; returns the outbox."""
+    """Resolve logged notifications; stores the outbox, the push payloads and the appended messages; returns the outbox."""
     t = _tables(spark, source)
     changes = _batch(
         spark,
