@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 from convoy.llm.tables import binary_rows, components, spanning_labels, stored, whole_groups
 from convoy.llm.words import BASE, Texts, distinct_per_text, mix, text_slices
 
-#: Posting lengths are counted in this many cells; their number is fixed, whatever the number of documents.
-CELLS = 1 << 18
+#: How common shingles are is counted in 2**20 cells, whatever the number of documents.
+CELL_BITS = 20
+#: Which documents need their whole sets is marked in as many cells as this; a wrong mark only costs time.
+MARKS = 1 << 22
 #: Groups with more members are cut into blocks of about this size, and every pair of blocks is a task's work.
 BLOCK = 512
 PAIRS = 1 << 17
@@ -50,10 +52,11 @@ class Signature:
     coordinates: int = 64
     matches: int = 36
 
-    def functions(self) -> tuple[np.ndarray, np.ndarray]:
-        """Odd multipliers and offsets of the hash functions."""
+    def functions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Odd multipliers and offsets of the hash functions, and the multipliers' inverses modulo 2**64."""
         seeds = np.arange(1, 2 * self.coordinates + 1, dtype=np.uint64) * np.uint64(BASE)
-        return mix(seeds[: self.coordinates]) | np.uint64(1), mix(seeds[self.coordinates :])
+        factors = mix(seeds[: self.coordinates]) | np.uint64(1)
+        return factors, mix(seeds[self.coordinates :]), np.array([pow(int(x), -1, 1 << 64) for x in factors], dtype=np.uint64)
 
 
 def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +86,7 @@ def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _signatures(kind: Signature):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factor, add = kind.functions()
+        factor, add, inverse = kind.functions()
         for batch in batches:
             for row, texts in text_slices(batch.column("text")):
                 shingles, offsets = shingle_sets(texts, kind.words)
@@ -97,44 +100,49 @@ def _signatures(kind: Signature):
                         lowest[full, k] = np.minimum.reduceat(shingles * factor[k] + add[k], starts)
                     digest[full, 0] = np.add.reduceat(mix(shingles), starts)
                     digest[full, 1] = np.add.reduceat(mix(shingles ^ np.uint64(BASE)), starts)
-                coordinate = mix(lowest + np.arange(kind.coordinates, dtype=np.uint64) * np.uint64(BASE))
+                chosen = (mix((lowest - add) * inverse) >> np.uint64(32)).astype(np.uint32)  # the shingle with the lowest hash
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(row, len(texts)),
                         pa.array(sizes.astype(np.int64)),
                         pa.array([x.tobytes() for x in digest], pa.binary(), mask=sizes == 0),
-                        pa.array([x.tobytes() for x in (coordinate >> np.uint64(32)).astype(np.uint32)], pa.binary()),
+                        pa.array([x.tobytes() for x in chosen], pa.binary()),
+                        pa.array([x.tobytes() for x in chosen.astype(np.uint8)], pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "signature"],
+                    ["doc_id", "n_shingles", "set_id", "signature", "short"],
                 )
 
     return run
 
 
 def _tokens(signature: np.ndarray) -> np.ndarray:
-    """A 64-bit name for each (coordinate, value); coordinates are hashed apart already."""
+    """A 64-bit name for each (coordinate, shingle)."""
     return mix(signature.astype(np.uint64) + (np.arange(signature.shape[1], dtype=np.uint64) << np.uint64(32)))
 
 
+def _cells(signature: np.ndarray) -> np.ndarray:
+    return signature >> np.uint32(32 - CELL_BITS)
+
+
 def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CELLS, dtype=np.int64)
+    counts = np.zeros(1 << CELL_BITS, dtype=np.int64)
     for batch in batches:
         if batch.num_rows:
-            cells = _tokens(binary_rows(batch.column("signature"), "uint32")) % np.uint64(CELLS)
-            counts += np.bincount(cells.ravel().astype(np.int64), minlength=CELLS)
+            counts += np.bincount(_cells(binary_rows(batch.column("signature"), "uint32")).ravel(), minlength=len(counts))
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
 
 
 def _postings(kind: Signature, lengths):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length = np.frombuffer(lengths.value, dtype=np.int64)
+        common = np.frombuffer(lengths.value, dtype=np.int64)
         prefix = kind.coordinates - kind.matches + 1
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
                 part = batch.slice(at, 4096)
-                tokens = _tokens(binary_rows(part.column("signature"), "uint32"))
-                order = np.lexsort((tokens, length[(tokens % np.uint64(CELLS)).astype(np.int64)]), axis=1)[:, :prefix]
+                signature = binary_rows(part.column("signature"), "uint32")
+                tokens = _tokens(signature)
+                order = np.lexsort((tokens, common[_cells(signature)]), axis=1)[:, :prefix]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.take_along_axis(tokens, order, axis=1).ravel().view(np.int64)), pa.array(np.repeat(np.asarray(part.column("rep")), prefix))],
                     ["token", "rep"],
@@ -176,11 +184,14 @@ def _block_pairs(own: np.ndarray, offsets: np.ndarray, low: np.ndarray, high: np
 
 
 def _colliding(kind: Signature):
-    """Members of a group that agree with another member in enough coordinates."""
+    """Members of a group that agree with another member in enough coordinates.
+
+    ``same`` names their set, so groups with the same such members are one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, offsets in whole_groups(batches, ["hub", "low", "high"]):
-            signature = np.ascontiguousarray(binary_rows(table["signature"], "uint32").T)
+            signature = np.ascontiguousarray(binary_rows(table["short"], "uint8").T)
             own, low, high = (table[c].to_numpy() for c in ("own", "low", "high"))
             alike = np.zeros(table.num_rows, dtype=bool)
             for left, right in _block_pairs(own, offsets, low, high):
@@ -191,14 +202,21 @@ def _colliding(kind: Signature):
                         same += signature[k][a] == signature[k][b]
                     hit = same >= kind.matches
                     alike[a[hit]] = alike[b[hit]] = True
-            yield from table.select(["hub", "low", "high", "own", "rep"]).filter(pa.array(alike)).to_batches()
+            rep = table["rep"].to_numpy()
+            name = np.add.reduceat(np.where(alike, mix(rep.view(np.uint64) ^ np.uint64(BASE)), np.uint64(0)), offsets[:-1])
+            name = np.repeat(name, np.diff(offsets))
+            yield pa.RecordBatch.from_arrays([pa.array(name[alike].view(np.int64)), pa.array(rep[alike])], ["same", "rep"])
 
     return run
 
 
-def _sets(kind: Signature):
+def _sets(kind: Signature, marks):
+    """Whole sets of the marked documents."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.frombuffer(marks.value, dtype=bool)
         for batch in batches:
+            batch = batch.filter(pa.array(marked[_mark(batch.column("rep").to_numpy())]))
             for row, texts in text_slices(batch.column("text")):
                 shingles, offsets = shingle_sets(texts, kind.words)
                 sets = [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
@@ -207,6 +225,15 @@ def _sets(kind: Signature):
     return run
 
 
+def _mark(rep: np.ndarray) -> np.ndarray:
+    return mix(rep.view(np.uint64)) % np.uint64(MARKS)
+
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(_mark(batch.column("rep").to_numpy())).astype(np.int32))], ["mark"])
+
+
 def shared_counts(sets: list[np.ndarray], cells: int = 1 << 22) -> np.ndarray:
     """Sizes of all pairwise intersections, by a product of incidence matrices over some shingles at a time."""
     lengths = np.array([len(s) for s in sets])
@@ -232,7 +259,7 @@ def _links(kind: Signature):
     """A spanning forest of each group's links, confirmed on whole sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, offsets in whole_groups(batches, ["hub", "low", "high"], rows=512):
+        for table, offsets in whole_groups(batches, ["same"], rows=512):
             reps, sets = table["rep"].to_numpy(), [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["shingles"]]
             for start, end in zip(offsets[:-1], offsets[1:]):
                 if end - start < 2:
@@ -260,33 +287,34 @@ def duplicate_groups(documents: DataFrame, kind: Signature = Signature()) -> Dat
     the same set; it is never kept.  An empty table gives an empty table.
     """
     signatures = stored(
-        documents.select("doc_id", "text").mapInArrow(_signatures(kind), "doc_id bigint, n_shingles bigint, set_id binary, signature binary"), "signatures"
+        documents.select("doc_id", "text").mapInArrow(_signatures(kind), "doc_id bigint, n_shingles bigint, set_id binary, signature binary, short binary"), "signatures"
     )
-    sets = signatures.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature"))
+    sets = signatures.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature"), F.first("short").alias("short"))
     sets = stored(sets, "sets")
 
     spark = documents.sparkSession
     counts = sets.select("signature").mapInArrow(_cell_counts, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    length = np.zeros(CELLS, dtype=np.int64)
-    length[counts["cell"].to_numpy()] = counts["n"].to_numpy()
-    postings = sets.select("signature", "rep").mapInArrow(_postings(kind, spark.sparkContext.broadcast(length.tobytes())), "token bigint, rep bigint")
+    common = np.zeros(1 << CELL_BITS, dtype=np.int64)
+    common[counts["cell"].to_numpy()] = counts["n"].to_numpy()
+    postings = sets.select("signature", "rep").mapInArrow(_postings(kind, spark.sparkContext.broadcast(common.tobytes())), "token bigint, rep bigint")
     order = F.struct(F.xxhash64("rep"), F.col("rep"))
     hubs = postings.groupBy("token").agg(F.min(order)["rep"].alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     members = stored(postings.join(hubs, "token").select("hub", "rep").distinct(), "members")
 
     key = ["hub", "low", "high"]
-    dealt = in_blocks(members, "hub", "rep").join(sets.select("rep", "signature"), "rep")
-    alike = dealt.repartition(*key).sortWithinPartitions(*key).select(*key, "own", "rep", "signature")
-    alike = stored(alike.mapInArrow(_colliding(kind), "hub bigint, low int, high int, own int, rep bigint"), "alike")
+    dealt = in_blocks(members, "hub", "rep").join(sets.select("rep", "short"), "rep")
+    dealt = dealt.repartition(*key).sortWithinPartitions(*key).select(*key, "own", "rep", "short")
+    alike = stored(dealt.mapInArrow(_colliding(kind), "same bigint, rep bigint").distinct(), "alike")
 
-    involved = alike.select("rep").distinct()
-    texts = documents.select(F.col("doc_id").alias("rep"), "text").join(involved, "rep", "left_semi")
-    whole = alike.join(texts.mapInArrow(_sets(kind), "rep bigint, shingles binary"), "rep")
-    edges = whole.repartition(*key).sortWithinPartitions(*key).select(*key, "rep", "shingles").mapInArrow(_links(kind), "a bigint, b bigint")
+    marks = np.zeros(MARKS, dtype=bool)
+    marks[alike.select("rep").mapInArrow(_marks, "mark int").distinct().toArrow()["mark"].to_numpy()] = True
+    texts = documents.select(F.col("doc_id").alias("rep"), "text").where("rep IS NOT NULL")
+    whole = texts.mapInArrow(_sets(kind, spark.sparkContext.broadcast(marks.tobytes())), "rep bigint, shingles binary").join(alike, "rep")
+    edges = whole.repartition("same").sortWithinPartitions("same").select("same", "rep", "shingles").mapInArrow(_links(kind), "a bigint, b bigint")
 
     groups = sets.select("set_id", "rep").join(components(edges), F.col("rep") == F.col("id"), "left")
     groups = groups.select("set_id", F.coalesce("component", "rep").alias("component"))
-    found = signatures.drop("signature").join(groups, "set_id", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
+    found = signatures.drop("signature", "short").join(groups, "set_id", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", _kept().alias("kept"))
 
 
