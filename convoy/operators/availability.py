@@ -222,43 +222,3 @@ def availability_by_day(
         free_vehicle_count.cast("long").alias("free_vehicles"),
         free_mechanic_count.cast("long").alias("free_mechanics"),
     )
-
-
-# Reference SQL (DuckDB, over views named after the operational tables) in
-# the service's NOT IN / IN form, for the days the jobs ask about; tests
-# compare the operators with it.
-
-FREE_MECHANICS_SQL = """
-SELECT m.id, m.name FROM mecano m
-WHERE m.id IN (SELECT id_mecano FROM mecano_tasks WHERE date = DATE '2024-10-15' GROUP BY id_mecano HAVING count(*) < 3)
-   OR m.id NOT IN (SELECT id_mecano FROM mecano_tasks WHERE date = DATE '2024-10-15')
-"""
-
-FREE_DRIVERS_SQL = """
-SELECT d.id, d.username FROM drivers d
-WHERE d.type = 'truck'
-  AND d.id NOT IN (SELECT id_driver FROM driver_tasks WHERE date = DATE '2024-10-15' OR date IS NULL)
-"""
-
-FREE_VEHICLES_SQL = """
-SELECT t.matricule, t.type FROM trucks t
-WHERE t.type = 'truck' AND t.status = 'dispo'
-  AND (t.matricule NOT IN (SELECT matricule FROM driver_tasks WHERE date = DATE '2024-10-15')
-       OR t.matricule IN (SELECT matricule FROM driver_tasks WHERE date <> DATE '2024-10-15'))
-"""
-
-AVAILABILITY_BY_DAY_SQL = """
-WITH days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS date),
-types AS (SELECT unnest(['pickup', 'truck', 'semi']) AS type),
-grid AS (SELECT date, type FROM days, types)
-SELECT g.date, g.type,
-  CAST((SELECT count(*) FROM drivers d WHERE d.type = g.type
-        AND d.id NOT IN (SELECT id_driver FROM driver_tasks WHERE date = g.date + 1 OR date IS NULL)) AS BIGINT) AS free_drivers,
-  CAST((SELECT count(*) FROM trucks t WHERE t.type = g.type AND t.status = 'dispo'
-        AND (t.matricule NOT IN (SELECT matricule FROM driver_tasks WHERE date = g.date + 1)
-             OR t.matricule IN (SELECT matricule FROM driver_tasks WHERE date <> g.date + 1))) AS BIGINT) AS free_vehicles,
-  CAST((SELECT count(*) FROM mecano m
-        WHERE m.id IN (SELECT id_mecano FROM mecano_tasks WHERE date = g.date GROUP BY id_mecano HAVING count(*) < 3)
-           OR m.id NOT IN (SELECT id_mecano FROM mecano_tasks WHERE date = g.date)) AS BIGINT) AS free_mechanics
-FROM grid g
-"""

@@ -210,7 +210,7 @@ def fact_mechanic_tasks(
     )
 
 
-def fact_driver_tasks(
+def driver_task_rows(
     users: DataFrame,
     trucks: DataFrame,
     driver_tasks: DataFrame,
@@ -218,16 +218,10 @@ def fact_driver_tasks(
     bounds: DataFrame | None = None,
     totals_grain: str = "trip",
 ) -> DataFrame:
-    """One row per driven task with its distance, first trip's stops and fleet totals.
+    """The rows of ``fact_driver_tasks`` before the fleet totals are attached.
 
-    The trips are aggregated per task id before any join (sum of km, number
-    of trips, stops of the lowest trip id), so no trip-grain rows are ever
-    joined to tasks.  A task id's distance counts each of its trips once per
-    task row carrying that id.  Fleet totals are counted at trip grain:
-    each kept task row weighs as many times as its task has trips.  A row
-    is kept when its driver is an account with role ``driver`` and its
-    plate is a known vehicle.  With ``totals_grain="task"`` each kept task
-    row counts once in the totals instead.
+    Queries that read no totals use these, so the trips are aggregated once.
+    ``_pairs`` and ``_pair_km`` are each row's part of the totals.
     """
     if totals_grain not in ("trip", "task"):
         raise ValueError(f"totals_grain must be 'trip' or 'task', not {totals_grain!r}")
@@ -265,23 +259,45 @@ def fact_driver_tasks(
         "destinations",
         (F.col("_trips") if totals_grain == "trip" else F.lit(1).cast("long")).alias("_trips"),
     )
-    grouped = kept.groupBy("user_id", "task_id", "task_date_key").agg(
+    return kept.groupBy("user_id", "task_id", "task_date_key").agg(
         F.max("km_covered").alias("km_covered"),
         F.max("destinations").alias("destinations"),
         F.min("matricule").alias("vehicle_id"),
         F.sum("_trips").alias("_pairs"),
         F.sum(F.col("_trips") * F.col("km_covered")).alias("_pair_km"),
     )
+
+
+def fact_driver_tasks(
+    users: DataFrame,
+    trucks: DataFrame,
+    driver_tasks: DataFrame,
+    rehla: DataFrame,
+    bounds: DataFrame | None = None,
+    totals_grain: str = "trip",
+) -> DataFrame:
+    """One row per driven task with its distance, first trip's stops and fleet totals.
+
+    The trips are aggregated per task id before any join (sum of km, number
+    of trips, stops of the lowest trip id), so no trip-grain rows are ever
+    joined to tasks.  A task id's distance counts each of its trips once per
+    task row carrying that id.  Fleet totals are counted at trip grain:
+    each kept task row weighs as many times as its task has trips.  A row
+    is kept when its driver is an account with role ``driver`` and its
+    plate is a known vehicle.  With ``totals_grain="task"`` each kept task
+    row counts once in the totals instead.
+    """
     # The totals are summed from the grouped rows, so both uses share the
     # trip aggregation and its exchanges instead of recomputing them.
-    totals = grouped.agg(
+    rows = driver_task_rows(users, trucks, driver_tasks, rehla, bounds, totals_grain)
+    totals = rows.agg(
         F.coalesce(F.sum("_pair_km"), F.lit(0.0)).alias("total_km_covered"),
         F.coalesce(F.sum("_pairs"), F.lit(0)).cast("long").alias("total_tasks"),
     ).withColumn(
         "average_km_per_task",
         F.coalesce(F.try_divide(F.col("total_km_covered"), F.col("total_tasks").cast("double")), F.lit(0.0)),
     )
-    return grouped.crossJoin(F.broadcast(totals)).select(
+    return rows.crossJoin(F.broadcast(totals)).select(
         "user_id",
         "task_id",
         "task_date_key",

@@ -51,8 +51,8 @@ DECIMAL_FIELDS: dict[str, list[str]] = {
     "save_trip": ["km"],
 }
 
-DECIMAL_PATTERN = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_PATTERN = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 OK = "ok"
 UNKNOWN_ROUTE = "unknown_route"
@@ -61,6 +61,18 @@ MISSING_FIELD = "missing_field"
 BAD_VALUE = "bad_value"
 
 BODY = "_body"
+END_OF_BODY = "end of request body"
+
+
+def parsed_body(body: Column) -> Column:
+    """A request body as VARIANT, NULL unless the text is one JSON value and nothing else.
+
+    The parser stops after the first value it reads.  So the body is parsed as
+    the first of two array elements; text after it would displace the second.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == END_OF_BODY) & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
 
 
 def field(name: str) -> Column:
@@ -154,7 +166,7 @@ def distinct_requests(api_requests: DataFrame) -> DataFrame:
     never substitutes the parse into each field check (which would parse
     every body once per check).
     """
-    parsed = api_requests.withColumn(BODY, F.try_parse_json(F.col("body")))
+    parsed = api_requests.withColumn(BODY, parsed_body(F.col("body")))
     return parsed.dropDuplicates(["request_id"])
 
 

@@ -40,8 +40,8 @@ def _tables(spark: SparkSession, source: str) -> SourceTables:
     return SourceTables(spark, source)
 
 
-def _warehouse(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    return warehouse.fleet_warehouse(_tables(spark, source), WAREHOUSE_AS_OF)
+def _warehouse(spark: SparkSession, source: str) -> warehouse.LazyWarehouse:
+    return warehouse.LazyWarehouse(_tables(spark, source), WAREHOUSE_AS_OF)
 
 
 # --- dimensions and facts ---------------------------------------------------

@@ -117,6 +117,33 @@ def fleet_warehouse(tables: SourceTables, as_of: dt.date) -> dict[str, DataFrame
     }
 
 
+class LazyWarehouse:
+    """The fleet warehouse tables, each planned when it is first asked for.
+
+    ``fact_driver_tasks`` comes without the fleet totals, which no dashboard
+    query reads.
+    """
+
+    def __init__(self, tables: SourceTables, as_of: dt.date):
+        t = tables
+        self._plans = {
+            "dimusers": lambda: dims.dim_users(t["users"]),
+            "dim_vehicles": lambda: dims.dim_vehicles(t["trucks"]),
+            "task_dimension": lambda: dims.dim_tasks(t["driver_tasks"], t["mecano_tasks"]),
+            "time_dimension": lambda: dims.dim_date_from_data(t["users"], t["trucks"]),
+            "user_management_fact": lambda: facts.fact_user_management(t["users"]),
+            "vehicle_maintenance_fact": lambda: facts.fact_vehicle_maintenance(t["users"], t["trucks"], as_of),
+            "fact_mecanotask": lambda: facts.fact_mechanic_tasks(t["users"], t["trucks"], t["driver_tasks"], t["mecano_tasks"]),
+            "fact_driver_tasks": lambda: facts.driver_task_rows(t["users"], t["trucks"], t["driver_tasks"], t["rehla"]),
+        }
+        self._made: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._made:
+            self._made[name] = self._plans[name]()
+        return self._made[name]
+
+
 def destination_mart(tables: SourceTables) -> dict[str, DataFrame]:
     """Lazy plans of the six destination-mart tables."""
     users, trucks = tables["users"], tables["trucks"]

@@ -35,10 +35,12 @@ def rows_with_unseen_keys(batch: DataFrame, stored: DataFrame, keys: list[str])
 
 
 def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """The stored table ``name`` in ``folder``, or None when it does not exist yet."""
+    """The stored table ``name`` in ``folder``, or None when it does not exist or has no file yet."""
     try:
         return spark.read.parquet(table_path(folder, name))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

@@ -17,15 +17,28 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read one operational table with its declared schema.
-
-    A missing or unreadable table raises; nothing is printed and skipped.
-    Column pruning and filter pushdown reach the Parquet scan because the
-    callers only ever narrow this DataFrame declaratively.
+    """Read one operational table and check it against its declared schema.
+
+    A missing or unreadable table raises, and so does one that lacks a
+    declared column or stores it with another type: Spark would otherwise
+    read it as NULLs.  Columns that aren't declared are left out.  Tables
+    without a declared schema are read as they are.  Column pruning and filter
+    pushdown reach the Parquet scan because the callers only ever narrow this
+    DataFrame declaratively.
     """
-    schema = TABLE_SCHEMAS.get(name)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(source, name))
+    stored = spark.read.parquet(table_path(source, name))
+    declared = TABLE_SCHEMAS.get(name)
+    if declared is None:
+        return stored
+    types = {field.name: field.dataType.simpleString() for field in stored.schema}
+    wrong = [
+        f"{field.name} should be {field.dataType.simpleString()} and is {types.get(field.name, 'missing')}"
+        for field in declared
+        if types.get(field.name) != field.dataType.simpleString()
+    ]
+    if wrong:
+        raise ValueError(f"table {name} in {source}: {'; '.join(wrong)}")
+    return stored.select(*declared.names)
 
 
 class SourceTables:

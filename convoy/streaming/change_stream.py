@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from convoy.operators import requests as req
 from convoy.plans.change_log import apply_change_requests, store_tables
 from convoy.sources.tables import SourceTables, shared_work_dir, table_path
-from convoy.streaming import request_log_stream
+from convoy.streaming import request_log_files, request_log_stream
 
 
 def accepted_request_stream(spark: SparkSession, log_dir: str, file_pattern: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def accepted_request_stream(spark: SparkSession, log_dir: str, file_pattern: str
     stream = request_log_stream(spark, log_dir, file_pattern, files_per_trigger)
     # Parse once, then de-duplicate: checks on the parsed body stay above the
     # de-duplication and read the parsed value instead of re-parsing it.
-    distinct = stream.withColumn(req.BODY, F.try_parse_json(F.col("body"))).dropDuplicates(["request_id"])
+    distinct = stream.withColumn(req.BODY, req.parsed_body(F.col("body"))).dropDuplicates(["request_id"])
     accepted = req.with_verdict(distinct).where(F.col("verdict") == F.lit(req.OK))
     return accepted.select("request_id", "route", "received_at", F.to_date("received_at").alias("day"), req.BODY)
 
@@ -78,4 +78,4 @@ def stream_change_requests(
 def stream_change_requests_job(spark: SparkSession, source: str) -> DataFrame:
     """Stream the log of ``source`` into a new folder of the shared work area."""
     work = shared_work_dir(spark, "change-stream")
-    return stream_change_requests(spark, source, source, "api_requests.parquet", f"{work}/out", f"{work}/checkpoint")
+    return stream_change_requests(spark, source, *request_log_files(spark, source), f"{work}/out", f"{work}/checkpoint")

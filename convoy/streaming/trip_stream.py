@@ -29,7 +29,7 @@ from convoy.operators import requests as req
 from convoy.operators.changes import RECORD_TRIPS_SQL
 from convoy.sources.sinks import read_stored
 from convoy.sources.tables import SourceTables, shared_work_dir, table_path
-from convoy.streaming import request_log_stream
+from convoy.streaming import request_log_files, request_log_stream
 
 ROUTE = "save_trip"
 
@@ -39,7 +39,7 @@ def trip_requests(spark: SparkSession, log_dir: str, file_pattern: str | None =
     stream = request_log_stream(spark, log_dir, file_pattern, files_per_trigger).where(F.col("route") == F.lit(ROUTE))
     # Parse once, then de-duplicate: checks on the parsed body stay above the
     # de-duplication and read the parsed value instead of re-parsing it.
-    distinct = stream.withColumn(req.BODY, F.try_parse_json(F.col("body"))).dropDuplicates(["request_id"])
+    distinct = stream.withColumn(req.BODY, req.parsed_body(F.col("body"))).dropDuplicates(["request_id"])
     accepted = req.with_verdict(distinct, [ROUTE]).where(F.col("verdict") == F.lit(req.OK))
     return accepted.select(
         "request_id",
@@ -142,7 +142,7 @@ def recorded_trips(spark: SparkSession, target: str) -> DataFrame:
 def stream_trip_recording_job(spark: SparkSession, source: str) -> DataFrame:
     """Stream the log of ``source`` into a new folder of the shared work area."""
     work = shared_work_dir(spark, "trip-stream")
-    return stream_trip_recording(spark, source, source, "api_requests.parquet", f"{work}/out", f"{work}/checkpoint")
+    return stream_trip_recording(spark, source, *request_log_files(spark, source), f"{work}/out", f"{work}/checkpoint")
 
 
 # Reference SQL (DuckDB, over views named after the operational tables): the

@@ -158,3 +158,9 @@ def test_json_records_keep_nulls_and_types(spark):
     records = {r["matricule"]: json.loads(r["json"]) for r in to_json_records(t["trucks"], key="matricule").collect()}
     assert records["X2"]["last_maintenance_date"] is None and "model" in records["X3"] and records["X3"]["model"] is None
     assert records["X1"]["year"] == 2020 and records["X1"]["next_maintenance_date"] == "2024-03-10"
+
+
+def test_mechanic_and_model_performance(w):
+    assert rows(dashboard.mechanic_performance(w["fact_mecanotask"], w["dimusers"])) == [(3, "cy", 4, 1, 25.0)]
+    models = rows(dashboard.vehicle_model_performance(w["fact_mecanotask"], w["dimusers"], w["dim_vehicles"]))
+    assert sorted(models, key=str) == [(3, "cy", "Alpha", 1, 2, 50.0), (3, "cy", "Beta", None, None, None)]
