@@ -30,28 +30,30 @@ BLOCK_IDS = 1 << 18
 BLOCKS = "part int, start bigint, count bigint, stream binary, points binary, checksum bigint, doc_ids array<bigint>, lengths array<bigint>"
 
 
-def _tokenized(definition, end_id: int):
+def _tokenized(definition, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_for(definition.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [tokenizer.encode(text.as_py()) + end for text in part.column("text")]
+                ids = [np.frombuffer(tokenizer.encode(text.as_py()) + end, "<u4").astype(kind).tobytes() for text in part.column("text")]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return run
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        for value in batch.column("ids"):
-            found = np.bincount(np.frombuffer(value.as_buffer(), dtype="<u4"), minlength=len(counts))
-            found[: len(counts)] += counts
-            counts = found
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+def _counts(vocabulary: int, kind: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(vocabulary, dtype=np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                ids = b"".join(batch.column("ids").slice(at, 500).to_pylist())
+                counts += np.bincount(np.frombuffer(ids, dtype=kind), minlength=vocabulary)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+
+    return run
 
 
 def _table(rows: pa.Table) -> bytes:
@@ -61,7 +63,7 @@ def _table(rows: pa.Table) -> bytes:
     return shares.tobytes()
 
 
-def _blocks(frequencies):
+def _blocks(frequencies, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = entropy_coding.Table.of(np.frombuffer(frequencies.value, dtype="<i8"))
         part, start = TaskContext.get().partitionId(), 0
@@ -78,7 +80,7 @@ def _blocks(frequencies):
         for batch in batches:
             for doc_id, value in zip(batch.column("doc_id"), batch.column("ids")):
                 doc_ids.append(doc_id.as_py())
-                held.append(np.frombuffer(value.as_py(), dtype="<u4"))
+                held.append(np.frombuffer(value.as_py(), dtype=kind))
                 size += len(held[-1])
                 if size >= BLOCK_IDS:
                     yield block()
@@ -99,12 +101,14 @@ def write_token_files(documents: DataFrame, definition: str, end_id: int, path:
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(definition)
-    ids = stored(documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(_tokenized(shared, end_id), "doc_id bigint, ids binary"), "token-ids")
-    counts = ids.select("ids").mapInArrow(_counts, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow().sort_by("id")
+    vocabulary = max(tokenizer_for(definition).tokenizer.get_vocab_size(), end_id + 1)
+    kind = "<u2" if vocabulary <= 1 << 16 else "<u4"  # of the ids on their way to the files
+    ids = stored(documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(_tokenized(shared, end_id, kind), "doc_id bigint, ids binary"), "token-ids")
+    counts = ids.select("ids").mapInArrow(_counts(vocabulary, kind), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow().sort_by("id")
     rows = pa.table({"id": counts["id"], "frequency": pa.array(entropy_coding.scaled(counts["n"].to_numpy()), pa.int64())})
     spark.createDataFrame(rows).coalesce(1).write.parquet(f"{path}/frequencies")
     ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ordered.mapInArrow(_blocks(spark.sparkContext.broadcast(_table(rows))), BLOCKS).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(_blocks(spark.sparkContext.broadcast(_table(rows)), kind), BLOCKS).write.parquet(f"{path}/blocks")
     sizes = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").groupBy("part").agg(F.sum("count").alias("count"))
     before = F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))  # a row per part
     sizes.select("part", F.coalesce(before, F.lit(0)).alias("before")).write.parquet(f"{path}/parts")
