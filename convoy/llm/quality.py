@@ -111,12 +111,16 @@ def vote(model: QualityModel, vectors: np.ndarray) -> np.ndarray:
     return np.clip((weight * model.labels[near]).sum(axis=1) / weight.sum(axis=1), 0, 1)
 
 
+def _scored(model: QualityModel, column: pa.Array) -> np.ndarray:
+    scores = [vote(model, _unit(term_weights(texts) @ model.projection)) for _, texts in text_slices(column)]
+    return np.concatenate(scores) if scores else np.zeros(0)
+
+
 def _scores(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [vote(model.value, _unit(term_weights(texts) @ model.value.projection)) for _, texts in text_slices(batch.column("text"))]
             kept = [name for name in batch.schema.names if name != "text"]
-            yield pa.RecordBatch.from_arrays([batch.column(n) for n in kept] + [pa.array(np.concatenate(scores) if scores else [], pa.float64())], kept + ["score"])
+            yield pa.RecordBatch.from_arrays([batch.column(n) for n in kept] + [pa.array(_scored(model.value, batch.column("text")))], kept + ["score"])
 
     return run
 
@@ -133,6 +137,13 @@ def score_quality(rows: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(documents: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
     """The documents with a score of at least ``least``, with their columns."""
-    columns = documents.columns
-    whole = documents.select(F.struct(*columns).alias("row"), F.col("text"))
-    return score_quality(whole, model).where(F.col("score") >= least).select("row.*")
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    place = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                yield part.filter(pa.array(_scored(shared.value, part.column(place)) >= least))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -76,7 +76,7 @@ class CachedTokenizer:
     text are ordinary text.
     """
 
-    def __init__(self, definition: str, held: int = 700_000):
+    def __init__(self, definition: str, held: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
