@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from convoy.operators import activity, availability, dashboard, dimensions, facts, lookups, quality, requests
 from convoy.operators import changes as changes_ops
-from convoy.operators import fleet_health
+from convoy.operators import fleet_health, request_history, routes, scheduling
 from convoy.plans import warehouse
 from convoy.sources.sinks import to_json_records
 from convoy.sources.tables import SourceTables, shared_work_dir, table_path
@@ -616,3 +616,34 @@ def vehicle_utilization(spark: SparkSession, source: str) -> DataFrame:
     """Busy days, utilisation and linked trips per vehicle and month of the report year."""
     t = _tables(spark, source)
     return fleet_health.vehicle_utilization(t["trucks"], t["driver_tasks"], t["rehla"], REPORT_YEAR)
+
+
+# --- planning and history ------------------------------------------------------------
+
+
+def booking_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Double bookings of vehicles, drivers and mechanics per day."""
+    t = _tables(spark, source)
+    return scheduling.booking_conflicts(t["driver_tasks"], t["mecano_tasks"])
+
+
+def mechanic_workload_by_week(spark: SparkSession, source: str) -> DataFrame:
+    """Task progress per mechanic and week."""
+    t = _tables(spark, source)
+    return scheduling.mechanic_workload_by_week(t["mecano"], t["mecano_tasks"])
+
+
+def destination_flows(spark: SparkSession, source: str) -> DataFrame:
+    """Moves between neighbouring stops of all trips."""
+    return routes.destination_flows(_tables(spark, source)["rehla"])
+
+
+def request_latency(spark: SparkSession, source: str) -> DataFrame:
+    """Delivery delays of logged requests per route and day."""
+    return request_history.request_latency(_tables(spark, source)["api_requests"])
+
+
+def vehicle_status_history(spark: SparkSession, source: str) -> DataFrame:
+    """Status periods of every vehicle."""
+    t = _tables(spark, source)
+    return request_history.vehicle_status_history(t["api_requests"], t["trucks"])
