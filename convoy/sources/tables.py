@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from convoy.sources.schemas import TABLE_SCHEMAS
 
@@ -61,6 +62,17 @@ class SourceTables:
             self._frames[name] = read_table(self.spark, self.source, name)
         return self._frames[name]
 
+    def find(self, name: str) -> DataFrame | None:
+        """The table, or None when it was not supplied and the source folder has none of that name."""
+        if name not in self._frames and self.source is None:
+            return None
+        try:
+            return self[name]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     def with_table(self, name: str, frame: DataFrame) -> "SourceTables":
         """A copy of this accessor in which ``name`` is replaced by ``frame``."""
         copy = SourceTables(self.spark, self.source, **self._frames)
