@@ -27,7 +27,9 @@ def trip_anomalies(drivers: DataFrame, driver_tasks: DataFrame, rehla: DataFrame
     or above the limit; missing_stops: NULL or empty stop list;
     unknown_task: the linked task id matches no driver task;
     other_drivers_task: the linked task id exists but none of its rows
-    belongs to the trip's driver.  Drivers without trips have zeros.
+    belongs to the trip's driver.  Drivers without trips have zeros.  Trips are
+    counted per driver and task before they meet the tasks, so neither a busy
+    driver nor the many trips without a task load one task of the join.
     """
     known = driver_tasks.select(F.col("idtask").alias("id_task")).distinct().withColumn("_known", F.lit(True))
     own = (
@@ -35,18 +37,22 @@ def trip_anomalies(drivers: DataFrame, driver_tasks: DataFrame, rehla: DataFrame
         .distinct()
         .withColumn("_own", F.lit(True))
     )
-    trips = rehla.select("id_d", "km", "destinations", "id_task").join(known, "id_task", "left").join(own, ["id_task", "id_d"], "left")
-    linked = F.col("id_task").isNotNull()
-    counts = trips.groupBy(F.col("id_d").alias("id")).agg(
+    per_task = rehla.groupBy("id_d", "id_task").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_if(F.col("km").isNull()).alias("missing_km"),
         F.count_if(F.col("km") <= F.lit(0.0)).alias("non_positive_km"),
         F.count_if(F.col("km") >= F.lit(float(implausible_km))).alias("implausible_km"),
         F.count_if(F.col("destinations").isNull() | (F.col("destinations") == F.lit(""))).alias("missing_stops"),
-        F.count_if(linked & F.col("_known").isNull()).alias("unknown_task"),
-        F.count_if(linked & F.col("_known").isNotNull() & F.col("_own").isNull()).alias("other_drivers_task"),
     )
-    measures = ["trips", "missing_km", "non_positive_km", "implausible_km", "missing_stops", "unknown_task", "other_drivers_task"]
+    simple = ["trips", "missing_km", "non_positive_km", "implausible_km", "missing_stops"]
+    linked, is_known = F.col("id_task").isNotNull(), F.col("_known").isNotNull()
+    checked = per_task.join(known, "id_task", "left").join(own, ["id_task", "id_d"], "left")
+    counts = checked.groupBy(F.col("id_d").alias("id")).agg(
+        *[F.sum(m).alias(m) for m in simple],
+        F.sum(F.when(linked & ~is_known, F.col("trips"))).alias("unknown_task"),
+        F.sum(F.when(linked & is_known & F.col("_own").isNull(), F.col("trips"))).alias("other_drivers_task"),
+    )
+    measures = [*simple, "unknown_task", "other_drivers_task"]
     joined = drivers.select("id", "username").join(counts, "id", "left")
     return joined.select("id", "username", *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in measures])
 

@@ -9,6 +9,7 @@ take them as arguments.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from convoy.operators import activity, availability, dashboard, dimensions, fact
 from convoy.operators import changes as changes_ops
 from convoy.operators import fleet_health, request_history, routes, scheduling
 from convoy.plans import warehouse
-from convoy.sources.sinks import to_json_records
+from convoy.sources.sinks import at_once, replace_table, to_json_records
 from convoy.sources.tables import SourceTables, shared_work_dir, table_path
 
 # Day the warehouse snapshot is taken on (the data set covers 2024).
@@ -420,21 +421,29 @@ def request_log_validation(spark: SparkSession, source: str) -> DataFrame:
 # --- applying logged write requests -----------------------------------------------
 
 
-def _store(spark: SparkSession, purpose: str, frames: dict[str, DataFrame], names: list[str]) -> dict[str, DataFrame]:
+def _store(
+    spark: SparkSession, purpose: str, frames: dict[str, DataFrame], names: list[str], appended: dict[str, str] | None = None
+) -> dict[str, DataFrame]:
     """Write the named frames to a new shared folder and return them read back.
 
     Tables named without a suffix are next versions, stored whole; tables
     that only gain rows are stored as their appended rows
-    (``<table>_appended``).
+    (``<table>_appended``), in the table's own columns.  ``appended`` maps such
+    tables to the stored frame that holds their rows with the request's id.
     """
     folder = shared_work_dir(spark, purpose)
-    for name in names:
-        frames[name].write.mode("overwrite").parquet(table_path(folder, name))
-    return {name: spark.read.parquet(table_path(folder, name)) for name in names}
+    at_once(spark, [partial(replace_table, frames[name], folder, name) for name in names])
+    stored = {name: spark.read.parquet(table_path(folder, name)) for name in names}
+    for table, name in (appended or {}).items():
+        replace_table(stored[name].drop("request_id"), folder, f"{table}_appended")
+    return stored
 
 
 def _batch(spark: SparkSession, source: str, route: str, columns: dict) -> DataFrame:
-    return requests.change_batch(_tables(spark, source)["api_requests"], route, columns)
+    """One route's accepted requests, stored so that the tables derived from them don't each read the log again."""
+    folder = shared_work_dir(spark, "batch")
+    replace_table(requests.change_batch(_tables(spark, source)["api_requests"], route, columns), folder, route)
+    return spark.read.parquet(table_path(folder, route))
 
 
 T = requests.text_field
@@ -508,7 +517,7 @@ def schedule_driver_tasks(spark: SparkSession, source: str) -> DataFrame:
         },
     )
     out = changes_ops.schedule_driver_tasks(_tables(spark, source)["driver_tasks"], changes)
-    return _store(spark, "driver-tasks", out, ["appended"])["appended"]
+    return _store(spark, "driver-tasks", out, ["appended"], {"driver_tasks": "appended"})["appended"]
 
 
 def approve_tasks(spark: SparkSession, source: str) -> DataFrame:
@@ -553,7 +562,7 @@ def record_repair_reports(spark: SparkSession, source: str) -> DataFrame:
         {name: T(name) for name in ["vehicle_id", "username", "issue_description", "work_description", "signature"]},
     )
     out = changes_ops.record_repair_reports(t["mecano"], t["mecano_reports"], changes)
-    return _store(spark, "repair-reports", out, ["accepted", "rejected"])["accepted"]
+    return _store(spark, "repair-reports", out, ["accepted", "rejected"], {"mecano_reports": "accepted"})["accepted"]
 
 
 def record_trips(spark: SparkSession, source: str) -> DataFrame:
@@ -566,7 +575,7 @@ def record_trips(spark: SparkSession, source: str) -> DataFrame:
         {"username": T("username"), "addresses": T("addresses"), "km": T("km").cast("double")},
     )
     out = changes_ops.record_trips(t["drivers"], t["driver_tasks"], t["rehla"], changes)
-    return _store(spark, "record-trips", out, ["trips", "rejected"])["trips"]
+    return _store(spark, "record-trips", out, ["trips", "rejected"], {"rehla": "trips"})["trips"]
 
 
 def register_device_tokens(spark: SparkSession, source: str) -> DataFrame:

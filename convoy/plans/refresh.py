@@ -8,13 +8,14 @@ fields kept) to its own folder, which is what the dashboard service serves.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoy.operators import dashboard
 from convoy.plans.warehouse import build_fleet_warehouse, read_warehouse
-from convoy.sources.sinks import write_json_records
+from convoy.sources.sinks import at_once, write_json_records
 from convoy.sources.tables import shared_work_dir
 
 # Day the warehouse snapshot is taken on (the data set covers 2024).
@@ -59,11 +60,11 @@ def refresh_dashboard(spark: SparkSession, source: str, target: str, as_of: dt.d
     published_dir = f"{target.rstrip('/')}/dashboard"
     build_fleet_warehouse(spark, source, warehouse_dir, as_of)
     results = dashboard_results(read_warehouse(spark, warehouse_dir))
-    counts = []
-    for name, frame in results.items():
-        folder = f"{published_dir}/{name}"
-        write_json_records(frame, folder)
-        counts.append(spark.read.text(folder).agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("query"), "records"))
+    at_once(spark, [partial(write_json_records, frame, f"{published_dir}/{name}") for name, frame in results.items()])
+    counts = [
+        spark.read.text(f"{published_dir}/{name}").agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("query"), "records")
+        for name in results
+    ]
     out = counts[0]
     for frame in counts[1:]:
         out = out.unionByName(frame)

@@ -19,6 +19,7 @@ from what was written.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,7 +180,7 @@ def stored_row_counts(spark: SparkSession, target: str, names: list[str]) -> Dat
 
 def _write_reports(spark: SparkSession, target: str, loaded: dict[str, DataFrame], profiles: list[DataFrame]) -> None:
     """Store the NULL profiles and the key checks of the loaded tables."""
-    sinks.replace_table(_union(profiles), target, "_report_null_profile")
+    reports = {"_report_null_profile": profiles}
     stored = {name: spark.read.parquet(table_path(target, name)) for name in loaded}
     pk = [primary_key_violations_of(stored[name], name, WAREHOUSE_PRIMARY_KEYS[name]) for name in stored if name in WAREHOUSE_PRIMARY_KEYS]
     fk = [
@@ -188,10 +189,8 @@ def _write_reports(spark: SparkSession, target: str, loaded: dict[str, DataFrame
         for col, ref, ref_col in WAREHOUSE_FOREIGN_KEYS.get(name, [])
         if ref in stored
     ]
-    if pk:
-        sinks.replace_table(_union(pk), target, "_report_primary_keys")
-    if fk:
-        sinks.replace_table(_union(fk), target, "_report_foreign_keys")
+    reports |= {"_report_primary_keys": pk, "_report_foreign_keys": fk}
+    sinks.at_once(spark, [partial(sinks.replace_table, _union(frames), target, name) for name, frames in reports.items() if frames])
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -207,18 +206,20 @@ def build_fleet_warehouse(spark: SparkSession, source: str, target: str, as_of:
     Returns the stored row count of each table after the load.
     """
     built = fleet_warehouse(SourceTables(spark, source), as_of)
-    profiles = []
-    for name in FLEET_TABLES:
+
+    def load(name: str) -> DataFrame:
         # Stage once, profile the staged frame, then load from it: the frame
         # is computed a single time and profiled before it is loaded.
         frame = sinks.stage(spark, built[name], target, name)
-        profiles.append(null_profile_of(frame, name))
         if name in DIMENSION_KEYS:
             sinks.upsert_by_key(spark, frame, target, name, DIMENSION_KEYS[name])
         elif name in FACT_LOAD_KEYS:
             sinks.append_unseen(spark, frame, target, name, FACT_LOAD_KEYS[name])
         else:
             sinks.replace_table(frame, target, name)
+        return null_profile_of(frame, name)
+
+    profiles = sinks.at_once(spark, [partial(load, name) for name in FLEET_TABLES])
     _write_reports(spark, target, built, profiles)
     return stored_row_counts(spark, target, FLEET_TABLES)
 
@@ -230,12 +231,10 @@ def build_destination_mart(spark: SparkSession, source: str, target: str) -> Dat
     anyway and its violations land in the primary-key report.
     """
     built = destination_mart(SourceTables(spark, source))
-    profiles = []
-    for name in MART_TABLES:
-        # Mart tables are rebuilt from the sources, never from themselves, so
-        # they are replaced in place and profiled from what was written.
-        sinks.replace_table(built[name], target, name)
-        profiles.append(null_profile_of(spark.read.parquet(table_path(target, name)), name))
+    # Mart tables are rebuilt from the sources, never from themselves, so
+    # they are replaced in place and profiled from what was written.
+    sinks.at_once(spark, [partial(sinks.replace_table, built[name], target, name) for name in MART_TABLES])
+    profiles = [null_profile_of(spark.read.parquet(table_path(target, name)), name) for name in MART_TABLES]
     _write_reports(spark, target, built, profiles)
     return stored_row_counts(spark, target, MART_TABLES)
 

@@ -7,12 +7,31 @@ overwritten while a plan may still be reading it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from convoy.sources.tables import table_path
 
+#: Writes that are submitted to the cluster at the same time.
+CONCURRENT_WRITES = 8
+
+
+def at_once(spark: SparkSession, writes: list[Callable[[], Any]]) -> list[Any]:
+    """Run writes that don't depend on each other at the same time; returns their results in order.
+
+    Planning one write and the tail of its last stage leave a cluster idle,
+    which the other writes fill.  The first failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [done.result() for done in running]
+
 
 def null_safe_key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Join condition on ``keys`` in which NULL equals NULL."""
