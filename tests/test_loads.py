@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from convoy.operators.dashboard import maintenance_count_by_vehicle
+from convoy.plans import jobs
 from convoy.plans.warehouse import build_destination_mart, build_fleet_warehouse, load_maintenance_snapshot, read_warehouse
 from convoy.sources import sinks
-from convoy.sources.tables import table_path
+from convoy.sources.tables import read_table, table_path
 from fleet_fixture import AS_OF, TRUCKS, d, fleet
 
 NAMES = ["users", "drivers", "mecano", "chef", "trucks", "pickup", "driver_tasks", "mecano_tasks", "rehla", "mecano_reports", "notifications", "api_requests"]
@@ -77,3 +78,11 @@ def test_destination_mart_reports_its_key_violations(spark, tmp_path):
     assert stored.where(F.col("date") == F.lit(dt.date(2024, 1, 1))).first()["date_id"] == 0
     report = spark.read.parquet(table_path(target, "_report_primary_keys"))
     assert report.where(F.col("table_name") == "driver_fact_table").count() >= 1
+
+
+def test_recorded_trips_are_also_stored_as_rows_of_the_trip_table(spark, small_dir):
+    trips = jobs.record_trips(spark, small_dir)
+    folder = trips.inputFiles()[0].rsplit("/", 2)[0]
+    stored = spark.read.parquet(table_path(folder, "rehla_appended"))
+    assert stored.schema == read_table(spark, small_dir, "rehla").schema
+    assert stored.count() == trips.count() > 0
