@@ -1,9 +1,10 @@
 """Near-duplicate vectors: balanced binary codes in multi-index hash tables, reranked with the vectors.
 
 Iterative quantisation turns the data so that the signs of its coordinates lose
-least.  The sign bits are cut into substrings, each an index table; vectors that
-agree in a whole substring are compared exactly.  Identical vectors are one
-vector with a number of copies.
+least.  The sign bits are cut into substrings, each an index table.  There are so
+many tables that vectors at the threshold agree in a whole substring of at least
+one, but for a pair in a thousand.  Those whose codes are close as well are
+compared exactly.  Identical vectors are one vector with a number of copies.
 """
 
 from __future__ import annotations
@@ -15,23 +16,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convoy.llm.near_duplicates import in_blocks
+from convoy.llm.near_duplicates import PAIRS, block_pairs, in_blocks
 from convoy.llm.tables import binary_rows, components, spanning_labels, stored, whole_groups
 from convoy.llm.words import mix
 
-TABLES = 8
 BITS = 16
+#: The share of links at the threshold that no table may hold.
+MISSED = 0.001
 
 
-def learn_rotations(sample: np.ndarray, bits: int, turns: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """The sample's mean and directions whose signs are the code bits.
+def differing_bits(least: float, spread: float = 1.0) -> float:
+    """The share of code bits that differ between unit vectors with cosine ``least``.
+
+    spread: the mean squared length of the vectors once their mean is taken off,
+    which widens the angle between them.
+    """
+    return float(np.arccos(np.clip(1 - (1 - least) / max(spread, 1e-9), -1, 1)) / np.pi)
+
+
+def tables_needed(differing: float) -> float:
+    """Tables until a pair agrees in a whole substring of one, but for a share of ``MISSED``."""
+    agree = (1 - differing) ** BITS
+    return np.ceil(np.log(MISSED) / np.log1p(-agree)) if 0 < agree < 1 else 1.0 if agree else np.inf
+
+
+def learn_codes(sample: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """Centre and directions of the codes, and the most bits in which linked vectors differ.
+
+    The mean is the centre unless the vectors lie so close around it that this
+    would take more than twice the tables.
+    """
+    centre = sample.mean(axis=0)
+    differing = differing_bits(least, 1 - centre @ centre)
+    if tables_needed(differing) > 2 * tables_needed(differing_bits(least)):
+        centre, differing = np.zeros_like(centre), differing_bits(least)
+    bits = BITS * int(tables_needed(differing))
+    # Vectors nearer to the centre than most differ in more bits, hence the quarter on top of six deviations.
+    most = 1.25 * bits * differing + 6 * np.sqrt(bits * differing * (1 - differing))
+    return centre, learn_rotations(sample - centre, bits), int(most) + 1
+
+
+def learn_rotations(data: np.ndarray, bits: int, turns: int = 30) -> np.ndarray:
+    """Directions whose signs are the code bits.
 
     Each set of directions is a rotation found by alternating between the signs
     and the rotation that fits them best; more bits than dimensions take more
     rotations, from other random starts.
     """
-    centre = sample.mean(axis=0)
-    data, size = sample - centre, sample.shape[1]
+    size = data.shape[1]
     rng, found = np.random.default_rng(11), []
     for _ in range(-(-bits // size)):
         turned = np.linalg.qr(rng.standard_normal((size, size)))[0]
@@ -39,7 +71,7 @@ def learn_rotations(sample: np.ndarray, bits: int, turns: int = 30) -> tuple[np.
             left, _, right = np.linalg.svd(data.T @ np.where(data @ turned >= 0, 1.0, -1.0))
             turned = left @ right
         found.append(turned)
-    return centre, np.concatenate(found, axis=1)[:, :bits]
+    return np.concatenate(found, axis=1)[:, :bits]
 
 
 def binary_codes(vectors: np.ndarray, centre: np.ndarray, directions: np.ndarray) -> np.ndarray:
@@ -58,21 +90,47 @@ def _valid(size: int):
     return run
 
 
-def _keys(model):
+def _codes(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, directions = model.value
+        centre, directions, _ = model.value
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            codes = binary_codes(binary_rows(batch.column("unit"), "float64"), centre, directions)
-            label = mix(np.asarray(batch.column("label")).astype(np.int64).view(np.uint64) + np.uint64(1))
+            if batch.num_rows:
+                codes = binary_codes(binary_rows(batch.column("unit"), "float64"), centre, directions)
+                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array([x.tobytes() for x in codes], pa.binary())], ["id", "label", "code"])
+
+    return run
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 4096):
+            part = batch.slice(at, 4096)
+            codes = binary_rows(part.column("code"), "uint16")
+            label = mix(np.asarray(part.column("label")).astype(np.int64).view(np.uint64) + np.uint64(1))
             table = np.arange(codes.shape[1], dtype=np.uint64) << np.uint64(16)
             keys = mix(label[:, None] ^ (codes.astype(np.uint64) | table))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), pa.array(np.tile(np.arange(codes.shape[1], dtype=np.int32), len(codes))), pa.array(np.repeat(np.asarray(batch.column("id")), codes.shape[1]))],
+                [pa.array(keys.ravel().view(np.int64)), pa.array(np.tile(np.arange(codes.shape[1], dtype=np.int32), len(codes))), pa.array(np.repeat(np.asarray(part.column("id")), codes.shape[1]))],
                 ["key", "index", "id"],
             )
 
+
+def _close(most: int):
+    """Members of a group whose code is close to another member's that no earlier table holds with them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, offsets in whole_groups(batches, ["key", "low", "high"]):
+            codes = binary_rows(table["code"], "uint16")
+            own, index, low, high = (table[c].to_numpy() for c in ("own", "index", "low", "high"))
+            close = np.zeros(table.num_rows, dtype=bool)
+            for left, right in block_pairs(own, offsets, low, high):
+                for at in range(0, len(left), PAIRS):
+                    a, b = left[at : at + PAIRS], right[at : at + PAIRS]
+                    differing = codes[a] ^ codes[b]
+                    hit = (np.bitwise_count(differing).sum(axis=1, dtype=np.int64) <= most) & ((differing == 0).argmax(axis=1) == index[a])
+                    close[a[hit]] = close[b[hit]] = True
+            yield from table.drop_columns(["code"]).filter(pa.array(close)).to_batches()
+
     return run
 
 
@@ -80,7 +138,7 @@ def _compared(model, least: float):
     """Links of each vector within a group, and the lowest vector of the group that they lead to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, directions = model.value
+        centre, directions, _ = model.value
         for table, offsets in whole_groups(batches, ["key", "low", "high"], rows=4000):
             unit = binary_rows(table["unit"], "float64")
             codes = binary_codes(unit, centre, directions)
@@ -125,11 +183,15 @@ def duplicate_vectors(vectors: DataFrame, least: float = 0.93, sample: int = 800
     if not taken.num_rows:
         alone = F.col("vec_id")
         return units.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), alone.alias("component_id"), alone.isNotNull().alias("kept"))
-    model = spark.sparkContext.broadcast(learn_rotations(binary_rows(taken["unit"], "float64"), TABLES * BITS))
+    learned = learn_codes(binary_rows(taken["unit"], "float64"), least)
+    model = spark.sparkContext.broadcast(learned)
 
-    keys = stored(distinct.select("id", "label", "unit").mapInArrow(_keys(model), "key bigint, index int, id bigint"), "codes")
+    codes = stored(distinct.select("id", "label", "unit").mapInArrow(_codes(model), "id bigint, label bigint, code binary"), "codes")
+    keys = codes.mapInArrow(_keys, "key bigint, index int, id bigint")
     order = ["key", "low", "high"]
-    dealt = in_blocks(keys, "key", "id").join(distinct.select("id", "unit", "copies"), "id").repartition(*order).sortWithinPartitions(*order)
+    dealt = in_blocks(keys, "key", "id").join(codes.select("id", "code"), "id").repartition(*order).sortWithinPartitions(*order)
+    close = dealt.select(*order, "own", "index", "id", "code").mapInArrow(_close(learned[2]), "key bigint, low int, high int, own int, index int, id bigint")
+    dealt = close.join(distinct.select("id", "unit", "copies"), "id").repartition(*order).sortWithinPartitions(*order)
     found = stored(dealt.select(*order, "own", "index", "id", "copies", "unit").mapInArrow(_compared(model, least), "id bigint, links bigint, lowest bigint"), "links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("lowest").alias("b")))

@@ -161,7 +161,7 @@ def in_blocks(members: DataFrame, group: str, member: str) -> DataFrame:
     return dealt.withColumns({"low": F.least("own", "_other"), "high": F.greatest("own", "_other")}).drop("_n", "_blocks", "_other")
 
 
-def _block_pairs(own: np.ndarray, offsets: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def block_pairs(own: np.ndarray, offsets: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of all pairs to compare, some at a time: within one block, or across two."""
     left, right, held = [], [], 0
     for start, end in zip(offsets[:-1], offsets[1:]):
@@ -194,7 +194,7 @@ def _colliding(kind: Signature):
             signature = np.ascontiguousarray(binary_rows(table["short"], "uint8").T)
             own, low, high = (table[c].to_numpy() for c in ("own", "low", "high"))
             alike = np.zeros(table.num_rows, dtype=bool)
-            for left, right in _block_pairs(own, offsets, low, high):
+            for left, right in block_pairs(own, offsets, low, high):
                 for at in range(0, len(left), PAIRS):
                     a, b = left[at : at + PAIRS], right[at : at + PAIRS]
                     same = np.zeros(len(a), dtype=np.int16)

@@ -32,5 +32,18 @@ def test_links_equal_all_pairs(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k in (*range(1000, 1006), 2000))
 
 
+def test_links_near_the_threshold_are_found(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for pair in range(1500):
+        one, other = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+        cosine = rng.uniform(0.931, 0.95)
+        for v in (one, cosine * one + np.sqrt(1 - cosine**2) * other):
+            rows.append((len(rows), [float(x) for x in v], pair % 3, "x", 1))
+    found = {r.vec_id: r for r in duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    linked = [found[k].n_links == found[k + 1].n_links == 1 and found[k + 1].component_id == k for k in range(0, len(rows), 2)]
+    assert np.mean(linked) >= 0.995
+
+
 def test_empty_table(spark):
     assert duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
