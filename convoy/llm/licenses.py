@@ -3,7 +3,8 @@
 Words that occur once in both a template and a stretch of text are anchors.
 The longest run of anchors in the same order is kept, and the gaps between them
 are aligned in the same way.  The share of the template's words that find a
-partner is its coverage.
+partner is its coverage.  Notices of different licenses can differ in the name
+only, so the words that name the license must be among those that find one.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ NOTICES = {
         conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
         list of conditions and the following disclaimer in the documentation and/or other materials provided with the
         distribution.""",
+    "BSD-short": "Released under the BSD License.",
+    "ISC-short": "Released under the ISC License.",
     "Apache-2.0": """you may not use this file except in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
         distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either
@@ -40,9 +43,43 @@ NOTICES = {
         Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
         later version.""",
     "GPL-short": "This work is licensed under the GNU General Public License, version 3.",
+    "LGPL-notice": """This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+        option) any later version.""",
+    "LGPL-short": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-notice": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+        option) any later version.""",
+    "AGPL-short": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "MPL-2.0-short": "Licensed under the Mozilla Public License, Version 2.0.",
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,
+        use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+        commercial or non-commercial, and by any means.""",
+    "Unlicense-short": "Released under the Unlicense.",
+    "CC0": """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this
+        work.""",
+    "CC0-short": "Licensed under CC0 1.0.",
     "CC-BY-NC-short": "Licensed under CC BY-NC 4.0.",
     "CC-BY-short": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-code": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-code": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-ND-code": "Licensed under CC BY-ND 4.0.",
+    "CC-BY-NC-SA-code": "Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-code": "Licensed under CC BY-NC-ND 4.0.",
+    "CC-BY-SA-title": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-ND-title": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "CC-BY-NC-title": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-NC-SA-title": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "CC-BY-NC-ND-title": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
 }
+#: What names a license: a notice with such a phrase is found only where the phrase stands whole.
+NAMING = re.compile(
+    r"\b(?:MIT|BSD|ISC|Apache License|Mozilla Public|GNU (?:Lesser |Affero )?General Public|Unlicense|CC0|CC BY[A-Z-]*|Creative Commons Attribution[A-Za-z-]*|(?<=Version )2\.0)(?![\w-])"
+)
+#: Words after a name that make it another license's.
+EXTENDING = frozenset("nc nd sa noncommercial non-commercial sharealike share-alike noderivatives noderivs no-derivatives no-derivs non no share".split())
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
@@ -86,11 +123,19 @@ def align(template: list[str], text: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def _words(text: str) -> list[str]:
+    return [w.lower() for w in WORD.findall(text)]
+
+
 class Template:
     """A notice's words, and the words of which any good enough match has at least one."""
 
     def __init__(self, name: str, text: str, coverage: float):
-        self.name, self.words = name, [w.lower() for w in WORD.findall(text)]
+        self.name, self.words = name, _words(text)
+        self.named = []
+        for phrase in map(_words, NAMING.findall(" ".join(text.split()))):
+            at = next(k for k in range(len(self.words)) if self.words[k : k + len(phrase)] == phrase)
+            self.named.append(range(at, at + len(phrase)))
         self.counts = Counter(self.words)
         self.least = -int(-coverage * len(self.words) // 1)
         self.cues, missing = [], len(self.words) - self.least
@@ -99,6 +144,19 @@ class Template:
             missing -= self.counts[word]
             if missing < 0:  # without all these words, too few are left
                 break
+        if self.named:
+            self.cues = [max((self.words[k] for k in self.named[0]), key=len)]
+
+    def is_named(self, pairs: list[tuple[int, int]], words: list[str]) -> bool:
+        """Whether the aligned text has the license's name, and not as a part of another's."""
+        place = dict(pairs)
+        for phrase in self.named:
+            first = place.get(phrase[0])
+            if first is None or any(place.get(k) != first + k - phrase[0] for k in phrase):
+                return False
+            if words[first + len(phrase) : first + len(phrase) + 1] and words[first + len(phrase)] in EXTENDING:
+                return False
+        return True
 
     def find(self, words: list[str], positions: list[int]) -> Iterator[tuple[int, int, float]]:
         """(first word, last word, coverage) of the template's occurrences, which don't overlap.
@@ -114,9 +172,10 @@ class Template:
             if high - low >= self.least:
                 begin = positions[low]
                 pairs = align(self.words, words[begin : begin + reach])
-                if len(pairs) >= self.least:
-                    last = begin + pairs[-1][1]
-                    yield begin + pairs[0][1], last, len(pairs) / len(self.words)
+                pairs = [(a, begin + b) for a, b in pairs]
+                if len(pairs) >= self.least and self.is_named(pairs, words):
+                    last = pairs[-1][1]
+                    yield pairs[0][1], last, len(pairs) / len(self.words)
                     low = bisect_left(positions, last + 1)
                     high = low + self.least
                     continue
@@ -144,7 +203,8 @@ def scan_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES, cover
     documents: ``doc_id`` BIGINT and ``text``; other columns are ignored.
     notices: texts by name.  A notice is found where at least ``coverage`` of its
     words stand in order within little more than its length; case, punctuation
-    and line breaks don't matter.  Every occurrence is a row, so a text without
+    and line breaks don't matter.  A license's name in the notice must be among
+    these words.  Every occurrence is a row, so a text without
     one, a null or an empty text has none, and repeated rows are scanned each.
     """
 

@@ -58,6 +58,33 @@ def test_license_notices_at_their_places(spark):
     assert texts[0][first.start_char : first.end_char] == notice.rstrip(".") and first.coverage == 1
 
 
+@pytest.mark.parametrize(
+    "text, license",
+    [
+        ("Released under the BSD License.", "BSD-short"),
+        ("Released under the MIT License.", "MIT-short"),
+        ("Released under the Foo License. Released under the MIT License.", "MIT-short"),
+        ("Released under the Foo License.", None),
+        ("Licensed under the Mozilla Public License, Version 2.0.", "MPL-2.0-short"),
+        ("Licensed under the Apache License, Version 2.0.", "Apache-2.0-short"),
+        ("Licensed under the Apache License, Version 1.1.", None),
+        ("Licensed under CC BY 4.0.", "CC-BY-code"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-short"),
+        ("Licensed under CC BY NC 4.0.", None),
+        ("Licensed under CC BY-SA 3.0.", "CC-BY-SA-code"),
+        ("Licensed under CC0 1.0.", "CC0-short"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-short"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-short"),
+        ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-short"),
+        ("This work is licensed under the GNU Library General Public License, version 2.", None),
+        *((text, name) for name, text in licenses.NOTICES.items()),
+    ],
+)
+def test_notices_that_differ_in_the_name(text, license):
+    templates = [licenses.Template(name, notice, 0.8) for name, notice in licenses.NOTICES.items()]
+    assert [name for name, *_ in licenses.scan_text(f"Some words before. {text} Some words after.", templates)] == ([license] if license else [])
+
+
 def test_longest_increasing_is_longest():
     rng = random.Random(1)
     for _ in range(200):
