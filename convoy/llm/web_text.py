@@ -27,6 +27,8 @@ BESIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|sidebar|breadcrumbs?|footer|comments?|reply|replies|disqus|share|sharing|social|related|newsletter|subscribe|login|signup|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Parts of class values that say what a page has or lacks, not what an element is.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-][^\s_-]+", re.I)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Labelled blocks: words and link density of the block, of the one before and of the one after; where it lies
@@ -108,10 +110,15 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
 
     Unclosed, stray and cut-off tags are tolerated.  White space, also from
     character references, becomes one space.
+
+    A class or id can mark a wrapper of the whole page as something beside the
+    article, so a main element in it counts as such, and an article element too
+    unless one, or a long unmarked paragraph, came before the wrapper: then it
+    is a comment or a teaser.
     """
     blocks, parts, links = [], [], 0
-    opened: list[tuple[str, int]] = []
-    anchor, at, place = 0, 0, 0
+    opened: list[tuple[str, int, frozenset]] = []  # the last: elements that would start an article in there
+    anchor, at, place, starters, seen = 0, 0, 0, frozenset(("article", "main")), False
 
     def add(text: str) -> None:
         nonlocal links
@@ -120,10 +127,11 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
             links += len(html.unescape(text).split()) if anchor else 0
 
     def close() -> None:
-        nonlocal links
+        nonlocal links, seen
         words = html.unescape("".join(parts)).split()
         if words:
             blocks.append((" ".join(words), len(words), min(1.0, links / len(words)), place))
+            seen |= place >= 0 and len(words) >= 25 and 2 * links < len(words)
         parts.clear()
         links = 0
 
@@ -145,14 +153,19 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
             continue
         close()
         if slash:
-            if any(tag == name for tag, _ in opened):
+            if any(tag == name for tag, *_ in opened):
                 while opened.pop()[0] != name:
                     pass
         elif name not in VOID and name not in ("p", "li", "html", "body"):
-            named = any(BESIDE_WORDS.search(a or b or c) for a, b, c in NAMES.findall(rest)) if rest else False
-            outside = named or name in BESIDE and not (name == "header" and place == 1)
-            opened.append((name, -1 if outside or place == -1 else 1 if name in ("article", "main") else place))
-        place = opened[-1][1] if opened else 0
+            named = name != "main" and any(BESIDE_WORDS.search(LAYOUT.sub("", a or b or c)) for a, b, c in NAMES.findall(rest)) if rest else False
+            if name in BESIDE and not (name == "header" and place == 1):
+                place, starters = -1, frozenset()
+            elif named:
+                place, starters = -1, starters - {"article"} if seen else starters
+            elif name in starters:
+                place, seen = 1, True
+            opened.append((name, place, starters))
+        place, starters = opened[-1][1:] if opened else (0, frozenset(("article", "main")))
     add(page[at:])
     close()
     return blocks

@@ -48,6 +48,25 @@ def test_main_text_of_a_page(spark):
     assert found == {1: "Fish & chips\nOne two three four.\nShort.\na < b", 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content-sidebar-wrap"><main><article>{}</article></main></div>',
+        '<div class="content-sidebar-wrap"><article>{}</article></div>',
+        '<div id="page" class="has-sidebar"><div>{}</div></div>',
+        '<main class="site-main with-sidebar">{}</main>',
+        '<div class="menu-open sidebar"><div><article class="post no-comments">{}</article></div></div>',
+    ],
+)
+def test_layout_classes_keep_the_article(wrapper):
+    # Made up: a page with comments and teasers that are article elements themselves.
+    body = "<p>" + "The harbour was rebuilt after the storm and opened again in spring. " * 3 + "</p>"
+    remark = "<article><p>" + "A reader says that this is a long and wordy remark indeed. " * 3 + "</p></article>"
+    page = f'<nav class="menu"><a href="/">Home</a></nav>{wrapper.format(body)}<div id="comments">{remark}</div><aside>{remark}</aside><div class="related">{remark}</div>'
+    text = web_text.main_text(page, web_text.fit_tree(*web_text.labelled_blocks()))
+    assert "harbour" in text and "remark" not in text
+
+
 def test_license_notices_at_their_places(spark):
     notice = licenses.NOTICES["MIT"]
     changed = " ".join(w for i, w in enumerate(notice.upper().split()) if i % 12)
