@@ -1,7 +1,8 @@
 """Document fingerprints from spot signatures.
 
 Common words are anchors.  Each anchor and the chain of content words after it
-form a signature, so a text keeps most signatures when a part of it, or what
+form a signature, and so does each word with the next one, whatever the text's
+length and language.  A text keeps most signatures when a part of it, or what
 stands around it, changes.  A fingerprint is the text's set of signatures.
 """
 
@@ -24,7 +25,8 @@ ANCHORS = (
     "el los las y una por con no del se"
 ).split()
 
-SHORT = 60
+#: Rows whose fingerprints are held at once; they take more memory than the texts.
+ROWS = 500
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -35,9 +37,9 @@ def spot_signatures(texts: Texts, anchors: np.ndarray, chain: int, distance: int
     """Sorted distinct signatures of each text as 32-bit numbers, and the texts' offsets in them.
 
     A signature is an anchor and every ``distance``-th of the content words
-    after it, ``chain`` of them; ASCII punctuation parts words.  Texts of less
-    than ``SHORT`` words or without anchors also have a signature for every word
-    and the word after it.
+    after it, ``chain`` of them; ASCII punctuation parts words.  Every word and
+    the word after it are a signature as well, so that texts with few anchors
+    compare with others.
     """
     signs = (texts.data < 48) | ((texts.data > 57) & (texts.data < 65)) | ((texts.data > 90) & (texts.data < 97)) | ((texts.data > 122) & (texts.data < 128))
     texts = Texts(np.where(signs, np.uint8(32), texts.data), texts.offsets)
@@ -54,17 +56,16 @@ def spot_signatures(texts: Texts, anchors: np.ndarray, chain: int, distance: int
         whole &= inside & (owner[word] == owner[at])
         value = mix(value * np.uint64(3) + hashes[word])
     found, of = value[whole], owner[at[whole]]
-    few = (np.diff(texts.first_word) < SHORT) | (np.bincount(of, minlength=len(texts)) == 0)
-    brief = np.flatnonzero(few[owner])
-    after = np.minimum(brief + 1, max(len(hashes) - 1, 0))
-    value = np.where((after > brief) & (owner[after] == owner[brief]), mix(hashes[brief] + hashes[after] * np.uint64(5)), hashes[brief])
-    found, of = np.concatenate([found, value]), np.concatenate([of, owner[brief]])
+    after = np.minimum(np.arange(len(hashes)) + 1, max(len(hashes) - 1, 0))
+    paired = (after > np.arange(len(hashes))) & (owner[after] == owner)
+    value = np.where(paired, mix(hashes + hashes[after] * np.uint64(5)), hashes)
+    found, of = np.concatenate([found, value]), np.concatenate([of, owner])
     return distinct_per_text(of, (found >> np.uint64(32)).astype(np.uint32), len(texts))
 
 
 def _fingerprints(columns: list[str], anchors: np.ndarray, chain: int, distance: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             made = []
             for name in columns:
                 values = []
@@ -110,8 +111,9 @@ def likeness(one: Column | str, other: Column | str, least: float = 0.0) -> Colu
     without a comparison.  Two empty fingerprints are alike, a null is like none.
     """
 
-    @F.udf("double", useArrow=True)
-    def compare(a: str | None, b: str | None) -> float:
-        return 0.0 if a is None or b is None else _likeness(a, b, least)
+    @F.arrow_udf("double")
+    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = ((a.as_py(), b.as_py()) for a, b in zip(ones, others))
+        return pa.array([0.0 if a is None or b is None else _likeness(a, b, least) for a, b in pairs], pa.float64())
 
     return compare(one, other)

@@ -123,6 +123,14 @@ def test_fingerprints_follow_texts(spark, words):
     assert marked.where("doc_id IN (3, 4, 5)").select("text_fingerprint").distinct().collect()[0][0] == ""
 
 
+def test_fingerprints_of_texts_around_any_length(spark, words):
+    plain = [f"w{i}" for i in range(200)]  # no anchors
+    pairs = [(words(n, n), words(n, n)[:-1]) for n in (20, 59, 60, 61, 120)] + [(plain, [*plain[:100], "the", *plain[100:]])]
+    rows = spark.createDataFrame([(" ".join(a), " ".join(b)) for a, b in pairs], "one string, other string")
+    marked = fingerprints.with_fingerprints(rows, ["one", "other"])
+    assert min(r.near for r in marked.select(fingerprints.likeness("one_fingerprint", "other_fingerprint").alias("near")).collect()) > 0.8
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_chat_format_reads_back(spark, seed):
     # Made up: turns put together from the format's own control strings.
