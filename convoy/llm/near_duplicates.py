@@ -325,10 +325,18 @@ def _kept() -> Column:
 def drop_duplicates(documents: DataFrame, kind: Signature = Signature()) -> DataFrame:
     """One document of each group of near-duplicates: the one with the lowest doc_id, with all its columns.
 
-    Of rows that repeat that id, one stays.  Rows without an id stay, as nothing
-    tells them apart.
+    Rows that repeat an id with different texts are documents of their own: each
+    stays unless its own text is in a group that another row stands for.  Of
+    rows that repeat both, one stays.  Rows without an id stay, as nothing tells
+    them apart.
     """
-    dropped = duplicate_groups(documents, kind).where("doc_id IS NOT NULL AND NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    rest = documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    content = F.xxhash64("doc_id", "text")
+    named = documents.where("doc_id IS NOT NULL").select("doc_id", content.alias("_content"), "text")
+    groups = duplicate_groups(named.select(F.col("_content").alias("doc_id"), "text"), kind)
+    groups = groups.select(F.col("doc_id").alias("_content"), F.col("component_id").alias("_group")).distinct()
+    members = stored(named.select("doc_id", "_content").distinct().join(groups, "_content"), "members")
+    first = members.groupBy("_group").agg(F.min(F.struct("doc_id", "_content"))["_content"].alias("_first"))
+    dropped = members.join(first, "_group").where("_content <> _first").select(F.col("_content").alias("_dropped"))
+    rest = documents.withColumn("_content", content).join(dropped, F.col("doc_id").isNotNull() & (F.col("_content") == F.col("_dropped")), "left_anti")
     row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return rest.withColumn("_row", row).dropDuplicates(["doc_id", "_row"]).drop("_row")
+    return rest.withColumn("_row", row).dropDuplicates(["_content", "_row"]).drop("_content", "_row")

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from convoy.llm.near_duplicates import Signature, duplicate_groups
+from convoy.llm.near_duplicates import Signature, drop_duplicates, duplicate_groups
 
 SCHEMA = "text string, doc_id bigint, rep string, hub int"  # extra columns with names that the operator uses itself
 
@@ -71,3 +71,11 @@ def test_empty_table_missing_ids_and_repeated_rows(spark):
     rows = [("same text here", 4, None, None), ("same text here", 4, None, None), ("same text here", None, None, None), ("alone", None, None, None)]
     found = duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [(0, 0, False), (0, 4, False), (4, 4, True), (4, 4, True)]
+
+
+def test_texts_that_share_an_id_are_dropped_one_by_one(spark, words):
+    copied, clean, other = (" ".join(words(seed, 80)) for seed in (1, 2, 3))
+    rows = [(copied, 1), (copied, 5), (clean, 5), (other, 5), (other, 5), (other, 7), (copied, None), (None, 8)]
+    kept = drop_duplicates(spark.createDataFrame([(t, i, "x", 1) for t, i in rows], SCHEMA))
+    assert kept.columns == ["text", "doc_id", "rep", "hub"]
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(1, copied), (5, clean), (5, other), (0, copied), (8, "")])
