@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoy.llm import embeddings, licenses, mixing, near_duplicates, packing, quality, token_files, web_text
+from convoy.llm import centroids, decontamination, embeddings, filter_audit, licenses, mixing, near_duplicates, packing, quality, token_files, web_text
 from convoy.llm.tokens import tokenizer_definition
 from convoy.sources.tables import read_table, shared_work_dir
 
@@ -67,3 +67,21 @@ def stored_tokens(spark: SparkSession, source: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, source, "documents"), tokenizer_definition("word_bpe_49k.json"), 1, path)
     documents = token_files.read_token_files(spark, path)
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Find the benchmark's passages of ten words in all documents, to keep test questions out of training data."""
+    found = decontamination.contaminated_words(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    found = found.withColumn("n_hit", decontamination.words_hit("spans"))
+    listed = F.array_join(F.array_sort(F.transform("item_ids", lambda item: item.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"), F.sha2(listed, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def vector_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """Cluster all vectors around eight centroids."""
+    return centroids.cluster_vectors(read_table(spark, source, "embeddings"))
+
+
+def filter_effects(spark: SparkSession, source: str) -> DataFrame:
+    """What five document filters remove in every order, and what each removes that no other does."""
+    return filter_audit.audit_filters(read_table(spark, source, "documents"), read_table(spark, source, "labels"))
