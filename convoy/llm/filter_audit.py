@@ -45,21 +45,22 @@ def text_failures(text: Column, found: Column) -> list[Column]:
 def later_copies(documents: DataFrame) -> DataFrame:
     """The doc_id of every document whose whole text another one with a smaller doc_id has.
 
-    documents: ``doc_id`` and ``text``, neither of them null.  The right side of the
-    join holds each text once, with its smallest doc_id.  A text that very many
-    documents share would send them all to one task, so both sides deal it over
-    several.
+    documents: ``doc_id`` and ``text``, neither of them null.  Texts whose hash no
+    other has drop out first.  The right side of the join holds each remaining text
+    once, with its smallest doc_id.  A text that very many documents share
+    would send them all to one task, so both sides deal it over several.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("hash"))
     usual = max(texts.count() // COMMON_TEXTS, 1000)
-    sizes = texts.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > usual)
-    common = F.broadcast(sizes.select("hash", F.ceil(F.col("n") / usual).cast("int").alias("shares")))
-    shares = F.coalesce("shares", F.lit(1))
-    later = texts.join(common, "hash", "left").withColumn("share", F.pmod(F.xxhash64("doc_id"), shares).cast("int"))
-    first = texts.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id")).join(common, "hash", "left")
-    first = first.select(F.col("hash").alias("first_hash"), F.col("text").alias("first_text"), "first_id", F.explode(F.sequence(F.lit(0), shares - 1)).alias("first_share"))
+    sizes = texts.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sizes = stored(sizes.select("hash", F.ceil(F.col("n") / usual).cast("int").alias("shares")), "repeated-hashes")
+    common, all_shares = F.broadcast(sizes.where("shares > 1")), F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1))
+    dealt = texts.join(common, "hash", "left").withColumn("share", F.pmod(F.xxhash64("doc_id"), F.coalesce("shares", F.lit(1))).cast("int")).drop("shares")
+    copied = stored(dealt.join(sizes.select("hash", all_shares.alias("share")), ["hash", "share"], "left_semi"), "repeated-texts")
+    first = copied.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id")).join(common, "hash", "left")
+    first = first.select(F.col("hash").alias("first_hash"), F.col("text").alias("first_text"), "first_id", all_shares.alias("first_share"))
     same = (F.col("hash") == F.col("first_hash")) & (F.col("text") == F.col("first_text")) & (F.col("share") == F.col("first_share"))
-    return later.join(first, same & (F.col("first_id") < F.col("doc_id")), "left_semi").select("doc_id")
+    return copied.join(first, same & (F.col("first_id") < F.col("doc_id")), "left_semi").select("doc_id")
 
 
 def failure_counts(documents: DataFrame, labels: DataFrame) -> DataFrame:
