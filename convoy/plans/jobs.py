@@ -18,7 +18,7 @@ from convoy.operators import activity, availability, dashboard, dimensions, fact
 from convoy.operators import changes as changes_ops
 from convoy.operators import fleet_health, request_history, routes, scheduling
 from convoy.plans import warehouse
-from convoy.sources.sinks import at_once, replace_table, to_json_records
+from convoy.sources.sinks import at_once, to_json_records, write_table
 from convoy.sources.tables import SourceTables, shared_work_dir, table_path
 
 # Day the warehouse snapshot is taken on (the data set covers 2024).
@@ -432,17 +432,17 @@ def _store(
     tables to the stored frame that holds their rows with the request's id.
     """
     folder = shared_work_dir(spark, purpose)
-    at_once(spark, [partial(replace_table, frames[name], folder, name) for name in names])
+    at_once(spark, [partial(write_table, frames[name], folder, name) for name in names])
     stored = {name: spark.read.parquet(table_path(folder, name)) for name in names}
     for table, name in (appended or {}).items():
-        replace_table(stored[name].drop("request_id"), folder, f"{table}_appended")
+        write_table(stored[name].drop("request_id"), folder, f"{table}_appended")
     return stored
 
 
 def _batch(spark: SparkSession, source: str, route: str, columns: dict) -> DataFrame:
     """One route's accepted requests, stored so that the tables derived from them don't each read the log again."""
     folder = shared_work_dir(spark, "batch")
-    replace_table(requests.change_batch(_tables(spark, source)["api_requests"], route, columns), folder, route)
+    write_table(requests.change_batch(_tables(spark, source)["api_requests"], route, columns), folder, route)
     return spark.read.parquet(table_path(folder, route))
 
 

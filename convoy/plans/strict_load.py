@@ -26,9 +26,9 @@ def strict_warehouse_load(spark: SparkSession, tables: SourceTables, target: str
     """
     built, report = fleet_warehouse(tables, as_of), []
     for name in FLEET_TABLES:
-        frame = sinks.stage(spark, built[name], target, name)
+        frame, counts = sinks.stage(spark, built[name], name)
         keys, references = WAREHOUSE_PRIMARY_KEYS.get(name, []), WAREHOUSE_FOREIGN_KEYS.get(name, [])
-        rows, violations = frame.count(), _key_violations(frame, keys)
+        rows, violations = counts.rows, _key_violations(frame, keys)
         orphans = _orphans(spark, frame, references, target)
         refused = violations or orphans
         if refused and stop:

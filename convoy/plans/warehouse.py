@@ -9,11 +9,11 @@ each write is an action.  Loads follow the warehouse's rules:
   as history and a rerun of unchanged input adds nothing;
 * the driver-task fact and every mart table are replaced.
 
-Each warehouse frame is staged once, its NULLs are profiled from the staged
-copy before it is loaded, and the stored tables' primary-key and
-foreign-key violations are reported after the loads; both reports are
-stored next to the tables.  Mart tables are written in place and profiled
-from what was written.
+A table is written once: straight into an empty target, and else to a staging
+folder from which only new or changed rows are loaded.  Rows and NULLs are
+counted during that write.  The stored tables' primary-key and foreign-key
+violations are reported after the loads; both reports are stored next to the
+tables.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from convoy.operators import dimensions as dims
 from convoy.operators import facts
-from convoy.operators.quality import foreign_key_orphans_of, null_profile_of, primary_key_violations_of
+from convoy.operators.quality import foreign_key_orphans_of, null_profile_of_written, primary_key_violations_of
 from convoy.sources import sinks
 from convoy.sources.tables import SourceTables, table_path
+from convoy.sources.versions import Counts, StoredTable
 
 # Tables the fleet warehouse stores, in load order.
 FLEET_TABLES = [
@@ -161,27 +161,17 @@ def destination_mart(tables: SourceTables) -> dict[str, DataFrame]:
 
 def read_warehouse(spark: SparkSession, target: str, names: list[str] = FLEET_TABLES) -> dict[str, DataFrame]:
     """The stored warehouse tables of ``target``."""
-    return {name: spark.read.parquet(table_path(target, name)) for name in names}
+    return {name: sinks.read_stored(spark, target, name) for name in names}
 
 
-def stored_row_counts(spark: SparkSession, target: str, names: list[str]) -> DataFrame:
-    """One row per stored table: table_name and rows, read back from storage."""
-    counts = [
-        spark.read.parquet(table_path(target, name)).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows"
-        )
-        for name in names
-    ]
-    out = counts[0]
-    for frame in counts[1:]:
-        out = out.unionByName(frame)
-    return out
+def row_counts(spark: SparkSession, rows: dict[str, int]) -> DataFrame:
+    """One row per stored table: table_name and rows."""
+    return spark.createDataFrame(list(rows.items()), "table_name string, rows bigint")
 
 
-def _write_reports(spark: SparkSession, target: str, loaded: dict[str, DataFrame], profiles: list[DataFrame]) -> None:
-    """Store the NULL profiles and the key checks of the loaded tables."""
-    reports = {"_report_null_profile": profiles}
-    stored = {name: spark.read.parquet(table_path(target, name)) for name in loaded}
+def _write_reports(spark: SparkSession, target: str, written: dict[str, Counts]) -> None:
+    """Store the NULL profiles of what was built and the key checks of the tables it was loaded into."""
+    stored = read_warehouse(spark, target, list(written))
     pk = [primary_key_violations_of(stored[name], name, WAREHOUSE_PRIMARY_KEYS[name]) for name in stored if name in WAREHOUSE_PRIMARY_KEYS]
     fk = [
         foreign_key_orphans_of(stored[name], f"{name}.{col}", col, stored[ref], ref_col)
@@ -189,8 +179,8 @@ def _write_reports(spark: SparkSession, target: str, loaded: dict[str, DataFrame
         for col, ref, ref_col in WAREHOUSE_FOREIGN_KEYS.get(name, [])
         if ref in stored
     ]
-    reports |= {"_report_primary_keys": pk, "_report_foreign_keys": fk}
-    sinks.at_once(spark, [partial(sinks.replace_table, _union(frames), target, name) for name, frames in reports.items() if frames])
+    reports = {"_report_null_profile": null_profile_of_written(spark, written), "_report_primary_keys": _union(pk), "_report_foreign_keys": _union(fk)}
+    sinks.at_once(spark, [partial(sinks.replace_table, frame, target, name) for name, frame in reports.items()])
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -207,21 +197,22 @@ def build_fleet_warehouse(spark: SparkSession, source: str, target: str, as_of:
     """
     built = fleet_warehouse(SourceTables(spark, source), as_of)
 
-    def load(name: str) -> DataFrame:
-        # Stage once, profile the staged frame, then load from it: the frame
-        # is computed a single time and profiled before it is loaded.
-        frame = sinks.stage(spark, built[name], target, name)
+    def load(name: str) -> tuple[Counts, int]:
+        """What was counted of the built rows, and the stored rows after the load."""
+        table = StoredTable(spark, table_path(target, name))
+        if (name not in DIMENSION_KEYS and name not in FACT_LOAD_KEYS) or table.read() is None:
+            counts = table.replace(built[name], DIMENSION_KEYS.get(name))
+            return counts, counts.rows
+        frame, counts = sinks.stage(spark, built[name], name)
         if name in DIMENSION_KEYS:
-            sinks.upsert_by_key(spark, frame, target, name, DIMENSION_KEYS[name])
-        elif name in FACT_LOAD_KEYS:
-            sinks.append_unseen(spark, frame, target, name, FACT_LOAD_KEYS[name])
+            table.merge(frame, DIMENSION_KEYS[name])
         else:
-            sinks.replace_table(frame, target, name)
-        return null_profile_of(frame, name)
+            table.append_unseen(frame, FACT_LOAD_KEYS[name])
+        return counts, table.read().count()
 
-    profiles = sinks.at_once(spark, [partial(load, name) for name in FLEET_TABLES])
-    _write_reports(spark, target, built, profiles)
-    return stored_row_counts(spark, target, FLEET_TABLES)
+    loaded = dict(zip(FLEET_TABLES, sinks.at_once(spark, [partial(load, name) for name in FLEET_TABLES])))
+    _write_reports(spark, target, {name: counts for name, (counts, _) in loaded.items()})
+    return row_counts(spark, {name: rows for name, (_, rows) in loaded.items()})
 
 
 def build_destination_mart(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -231,12 +222,9 @@ def build_destination_mart(spark: SparkSession, source: str, target: str) -> Dat
     anyway and its violations land in the primary-key report.
     """
     built = destination_mart(SourceTables(spark, source))
-    # Mart tables are rebuilt from the sources, never from themselves, so
-    # they are replaced in place and profiled from what was written.
-    sinks.at_once(spark, [partial(sinks.replace_table, built[name], target, name) for name in MART_TABLES])
-    profiles = [null_profile_of(spark.read.parquet(table_path(target, name)), name) for name in MART_TABLES]
-    _write_reports(spark, target, built, profiles)
-    return stored_row_counts(spark, target, MART_TABLES)
+    written = dict(zip(MART_TABLES, sinks.at_once(spark, [partial(sinks.replace_table, built[name], target, name) for name in MART_TABLES])))
+    _write_reports(spark, target, written)
+    return row_counts(spark, {name: counts.rows for name, counts in written.items()})
 
 
 def load_maintenance_snapshot(spark: SparkSession, users: DataFrame, trucks: DataFrame, target: str, as_of: dt.date) -> int:

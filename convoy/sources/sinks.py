@@ -1,8 +1,7 @@
 """Writers and incremental-load helpers for stored tables.
 
-Stored tables are Parquet folders.  Parquet has no UPDATE or MERGE, so every
-change produces a new version written to a new folder; a version is never
-overwritten while a plan may still be reading it.
+``convoy.sources.versions`` says how stored tables change; the functions here
+name a table by its folder and name.
 """
 
 from __future__ import annotations
@@ -12,11 +11,11 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from convoy.sources.tables import table_path
+from convoy.sources.tables import shared_work_dir, table_path
+from convoy.sources.versions import Counts, StoredTable, write_counted
 
 #: Writes that are submitted to the cluster at the same time.
 CONCURRENT_WRITES = 8
@@ -33,104 +32,60 @@ def at_once(spark: SparkSession, writes: list[Callable[[], Any]]) -> list[Any]:
     return [done.result() for done in running]
 
 
-def null_safe_key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition on ``keys`` in which NULL equals NULL."""
-    cond = None
-    for key in keys:
-        term = left[key].eqNullSafe(right[key])
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def rows_with_unseen_keys(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose key (NULLs equal) is not held by ``stored``.
-
-    Repeats inside the batch are all kept.  Only the key columns of the
-    stored table are scanned; the anti join shuffles both sides on the key
-    (or broadcasts the stored keys when the planner measures them small).
-    """
-    stored_keys = stored.select(*keys).distinct()
-    return batch.join(stored_keys, null_safe_key_match(batch, stored_keys, keys), "left_anti")
-
-
 def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """The stored table ``name`` in ``folder``, or None when it does not exist or has no file yet."""
-    try:
-        return spark.read.parquet(table_path(folder, name))
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+    return StoredTable(spark, table_path(folder, name)).read()
 
 
 def ensure_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """The stored table ``name``, created empty with ``schema`` when it does not exist yet."""
     stored = read_stored(spark, folder, name)
-    if stored is not None:
-        return stored
-    spark.createDataFrame([], schema).write.parquet(table_path(folder, name))
-    return spark.read.parquet(table_path(folder, name))
+    if stored is None:
+        replace_table(spark.createDataFrame([], schema), folder, name)
+    return read_stored(spark, folder, name)
 
 
-def append_table(frame: DataFrame, folder: str, name: str) -> None:
+def append_table(frame: DataFrame, folder: str, name: str) -> Counts:
     """Append every row of ``frame`` to the stored table."""
-    frame.write.mode("append").parquet(table_path(folder, name))
+    return StoredTable(frame.sparkSession, table_path(folder, name)).append(frame)
 
 
-def replace_table(frame: DataFrame, folder: str, name: str) -> None:
-    """Replace the stored table's rows and schema with ``frame``.
+def replace_table(frame: DataFrame, folder: str, name: str) -> Counts:
+    """Replace the stored table's rows and schema with ``frame``, which may read the table.
 
-    Table names are stored in lower case.  ``frame`` must not read the
-    folder it replaces; callers build new versions from other locations.
+    Table names are stored in lower case.  Readers see the old rows until all new ones are written.
     """
-    frame.write.mode("overwrite").parquet(table_path(folder, name.lower()))
+    return StoredTable(frame.sparkSession, table_path(folder, name.lower())).replace(frame)
+
 
+def write_table(frame: DataFrame, folder: str, name: str) -> Counts:
+    """Write ``frame`` as plain Parquet to a folder that has no table ``name`` yet."""
+    return write_counted(frame, table_path(folder, name))
 
-def stage(spark: SparkSession, frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``frame`` once to a staging folder next to the tables and read it back.
 
-    Everything downstream (profiles, key checks, the load itself) then reads
-    the staged files instead of recomputing the frame, and the written copy
-    cuts the lineage.
+def stage(spark: SparkSession, frame: DataFrame, name: str) -> tuple[DataFrame, Counts]:
+    """Write ``frame`` once to a new shared folder and read it back.
+
+    Everything downstream (key checks, a merge) then reads the stored rows
+    instead of recomputing the frame, and the written copy cuts the lineage.
     """
-    path = table_path(folder, f"_staging_{name}")
-    frame.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = shared_work_dir(spark, f"staged-{name}")
+    counts = write_table(frame, folder, name)
+    return spark.read.parquet(table_path(folder, name)), counts
 
 
 def append_unseen(spark: SparkSession, frame: DataFrame, folder: str, name: str, keys: list[str]) -> int:
-    """Incremental load: append rows whose key the stored table lacks.
+    """Incremental load: append rows whose key (NULLs equal) the stored table lacks.
 
-    Into an empty target every row is written.  Otherwise the new rows are
-    first staged, so the anti join reads the stored version exactly once and
-    the append never reads what it writes.  A rerun of the same batch
+    Into an empty target every row is written.  A rerun of the same batch
     appends nothing.  Returns the number of rows appended.
     """
-    stored = read_stored(spark, folder, name)
-    if stored is None:
-        frame.write.mode("append").parquet(table_path(folder, name))
-        return spark.read.parquet(table_path(folder, name)).count()
-    fresh = stage(spark, rows_with_unseen_keys(frame, stored, keys), folder, f"{name}_unseen")
-    appended = fresh.count()
-    if appended:
-        fresh.write.mode("append").parquet(table_path(folder, name))
-    return appended
+    return StoredTable(spark, table_path(folder, name)).append_unseen(frame, keys).rows
 
 
 def upsert_by_key(spark: SparkSession, frame: DataFrame, folder: str, name: str, keys: list[str]) -> None:
-    """Insert or replace rows by key: stored rows whose key reappears are dropped.
-
-    Into an empty target the frame is written as it is.  Otherwise the merged
-    version is staged first and then written in place, so the stored table
-    is never read and overwritten by one plan.
-    """
-    stored = read_stored(spark, folder, name)
-    if stored is None:
-        frame.write.mode("overwrite").parquet(table_path(folder, name))
-        return
-    kept = stored.join(frame.select(*keys).distinct(), null_safe_key_match(stored, frame, keys), "left_anti")
-    merged = stage(spark, kept.unionByName(frame), folder, f"{name}_merged")
-    merged.write.mode("overwrite").parquet(table_path(folder, name))
+    """Insert or replace rows by key, writing only the parts of the table in which a row changes."""
+    StoredTable(spark, table_path(folder, name)).merge(frame, keys)
 
 
 def to_json_records(frame: DataFrame, key: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from convoy.sources.schemas import TABLE_SCHEMAS
+from convoy.sources.versions import StoredTable
 
 
 def table_path(folder: str, name: str) -> str:
@@ -27,7 +28,10 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     pushdown reach the Parquet scan because the callers only ever narrow this
     DataFrame declaratively.
     """
-    stored = spark.read.parquet(table_path(source, name))
+    path = table_path(source, name)
+    stored = StoredTable(spark, path).read()
+    if stored is None:
+        stored = spark.read.parquet(path)  # raises, and says what is missing
     declared = TABLE_SCHEMAS.get(name)
     if declared is None:
         return stored

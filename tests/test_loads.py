@@ -34,7 +34,7 @@ def test_rerun_of_the_fleet_build_changes_nothing(spark, tmp_path):
     second = _counts(build_fleet_warehouse(spark, source, target, AS_OF))
     assert first == second
     assert first["vehicle_maintenance_fact"] == 3 and first["task_dimension"] == 9 and first["time_dimension"] == 10
-    reports = spark.read.parquet(table_path(target, "_report_null_profile"))
+    reports = sinks.read_stored(spark, target, "_report_null_profile")
     assert reports.where(F.col("table_name") == "fact_driver_tasks").count() == 9
 
 
@@ -54,7 +54,7 @@ def test_snapshot_reload_keeps_null_keys_once(spark, tmp_path):
     target = str(tmp_path / "facts")
     assert load_maintenance_snapshot(spark, t["users"], t["trucks"], target, AS_OF) == 3
     assert load_maintenance_snapshot(spark, t["users"], t["trucks"], target, AS_OF) == 0
-    assert spark.read.parquet(table_path(target, "vehicle_maintenance_fact")).count() == 3
+    assert sinks.read_stored(spark, target, "vehicle_maintenance_fact").count() == 3
 
 
 def test_append_unseen_matches_null_keys_and_keeps_batch_repeats(spark, tmp_path):
@@ -64,7 +64,7 @@ def test_append_unseen_matches_null_keys_and_keeps_batch_repeats(spark, tmp_path
     batch = spark.createDataFrame([(1, None, "c"), (1, "y", "d"), (1, "y", "d"), (2, "x", "e")], "k1 long, k2 string, v string")
     assert sinks.append_unseen(spark, batch, folder, "t", ["k1", "k2"]) == 2
     assert sinks.append_unseen(spark, batch, folder, "t", ["k1", "k2"]) == 0
-    assert sorted(r["v"] for r in spark.read.parquet(table_path(folder, "t")).collect()) == ["a", "b", "d", "d"]
+    assert sorted(r["v"] for r in sinks.read_stored(spark, folder, "t").collect()) == ["a", "b", "d", "d"]
 
 
 def test_destination_mart_reports_its_key_violations(spark, tmp_path):
@@ -73,10 +73,10 @@ def test_destination_mart_reports_its_key_violations(spark, tmp_path):
     counts = _counts(build_destination_mart(spark, source, target))
     assert counts == {"dimusers": 4, "dim_destinations": 6, "dim_vehicles": 3, "task_dimension": 9, "time_dim": 366, "driver_fact_table": 6}
     assert _counts(build_destination_mart(spark, source, target)) == counts
-    stored = spark.read.parquet(table_path(target, "time_dim"))
+    stored = sinks.read_stored(spark, target, "time_dim")
     assert "date_id" in stored.columns
     assert stored.where(F.col("date") == F.lit(dt.date(2024, 1, 1))).first()["date_id"] == 0
-    report = spark.read.parquet(table_path(target, "_report_primary_keys"))
+    report = sinks.read_stored(spark, target, "_report_primary_keys")
     assert report.where(F.col("table_name") == "driver_fact_table").count() >= 1
 
 

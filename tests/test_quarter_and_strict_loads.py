@@ -14,6 +14,7 @@ from compare import assert_same_rows
 from convoy.plans.quarter_ends import quarter_end_loads
 from convoy.plans.strict_load import STRICT_WAREHOUSE_LOAD_SQL, strict_warehouse_load, strict_warehouse_load_job
 from convoy.sources import schemas
+from convoy.sources.sinks import read_stored
 from convoy.sources.tables import table_path
 from fleet_fixture import AS_OF, DRIVER_TASKS, REHLA, d, fleet
 
@@ -51,6 +52,6 @@ def test_refused_table_keeps_its_contents_and_can_stop_the_load(spark, tmp_path)
     repeated = fleet(spark, driver_tasks=DRIVER_TASKS + DRIVER_TASKS[:1], rehla=REHLA)
     report = {r["table_name"]: r for r in strict_warehouse_load(spark, repeated, target, AS_OF).collect()}
     assert (report["task_dimension"]["key_violations"], report["task_dimension"]["stored_rows"]) == (2, 0)
-    assert spark.read.parquet(table_path(target, "task_dimension")).count() == 9
+    assert read_stored(spark, target, "task_dimension").count() == 9
     with pytest.raises(ValueError, match="task_dimension: 2 rows break the key \\(task_id\\)"):
         strict_warehouse_load(spark, repeated, target, AS_OF, stop=True)

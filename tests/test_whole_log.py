@@ -19,7 +19,7 @@ from convoy.operators import changes
 from convoy.operators import requests as req
 from convoy.plans.change_log import CHANGED_TABLES, apply_change_requests, apply_log, validated_log
 from convoy.sources import schemas
-from convoy.sources.tables import SourceTables, table_path
+from convoy.sources.tables import SourceTables, read_table, table_path
 from convoy.streaming.change_stream import stream_change_requests
 from convoy.streaming.trip_stream import stream_trip_recording
 from fleet_fixture import d, fleet
@@ -129,8 +129,8 @@ def test_change_stream_with_restart_ends_like_the_batch_run(spark, tmp_path):
     counts = {r["table_name"]: r["rows"] for r in stream_change_requests(spark, source, log_dir, None, out, checkpoint, files_per_trigger=1).collect()}
     assert counts == batch_counts
     for name in CHANGED_TABLES:
-        streamed = spark.read.parquet(table_path(f"{out}/tables", name))
-        batched = spark.read.parquet(table_path(str(tmp_path / "batch"), name))
+        streamed = read_table(spark, f"{out}/tables", name)
+        batched = read_table(spark, str(tmp_path / "batch"), name)
         assert streamed.exceptAll(batched).count() == 0 and batched.exceptAll(streamed).count() == 0
 
 
@@ -142,9 +142,9 @@ def test_two_half_logs_in_turn_equal_the_whole_log(spark, tmp_path):
     apply_log(spark, source, half, _log_frame(spark, LOG[:9]))
     apply_log(spark, half, rest, _log_frame(spark, LOG[9:]))
     for name in CHANGED_TABLES:
-        once, twice = (spark.read.parquet(table_path(folder, name)) for folder in [whole, rest])
+        once, twice = (read_table(spark, folder, name) for folder in [whole, rest])
         assert once.schema == twice.schema and sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect())), name
-    assert [(r["matricule"], bytes(r["qrcode"])) for r in spark.read.parquet(table_path(rest, "semi")).collect()] == [("X3", b"old")]
+    assert [(r["matricule"], bytes(r["qrcode"])) for r in read_table(spark, rest, "semi").collect()] == [("X3", b"old")]
 
 
 def test_trip_stream_with_restart_equals_recorded_trips(spark, tmp_path):
