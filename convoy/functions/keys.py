@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,23 @@ def single_row(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame)
 
 
+def with_ranges(frame: DataFrame, key: Column, range_col: str, count: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+    """Add the number of the key range that each row lies in, with about as many rows in each range.
+
+    ``key`` is numeric.  The bounds are quantiles of the data, read once when
+    the plan is made and then fixed in it, so every use of the frame and every
+    recomputed task deals the rows alike.  ``keys_of`` is a frame with much the
+    same keys that is cheaper to read than ``frame`` itself.
+    """
+    count = count or int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [k / count for k in range(1, count)] or [0.5]
+    source = frame if keys_of is None else keys_of
+    quantiles = source.select(key.cast("double").alias("_key")).agg(F.percentile_approx("_key", shares, 20 * count)).first()[0] or [0.0]
+    splits = [float("-inf"), *sorted(set(quantiles)), float("inf")]
+    keyed = frame.withColumn("_key", key.cast("double"))
+    return Bucketizer(splits=splits, inputCol="_key", outputCol=range_col).transform(keyed).withColumn(range_col, F.col(range_col).cast("int")).drop("_key")
+
+
 def with_dense_ids(
     frame: DataFrame,
     order_cols: list[str],
@@ -28,6 +46,8 @@ def with_dense_ids(
     base: DataFrame | int = 0,
     buckets: int | None = None,
     bucket_key: Column | None = None,
+    taken: Column | None = None,
+    keys_of: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = base + 1, base + 2, ... in ``order_cols`` order, with no gaps.
 
@@ -35,40 +55,50 @@ def with_dense_ids(
     expression that never decreases along that order (by default the first
     ordering column, which must then be numeric; ``text_order_key`` gives
     one for text).  ``base`` is an integer or a one-row, one-column
-    DataFrame (for example the current maximum id).
-
-    A global ``row_number()`` would pull every row into one task.  Instead
-    the rows are cut into ``buckets`` equal-width ranges of the first
-    ordering column (its bounds come from one min/max aggregate), numbered
-    inside each bucket by a window partitioned by bucket, and shifted by the
-    sizes of all earlier buckets.  Only the per-bucket sizes (one row per
-    bucket, a bound fixed by ``buckets``) meet in one place, and they are
-    broadcast back.  Every step is deterministic, so a recomputed partition
-    numbers its rows the same way again.  Sequence-like ids spread evenly
-    over equal-width ranges.
+    DataFrame (for example the current maximum id).  With ``taken`` a row takes
+    that many ids and gets the first of them.
+
+    A global running sum would pull every row into one task.  Instead the rows are
+    cut into ranges of about equal size (``with_ranges``, which also explains
+    ``keys_of``), summed inside each range by a window, and shifted by the sums
+    of all earlier ranges.  Only these sums (one row per range) meet in one
+    place, and they are broadcast back.
     """
-    spark = frame.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = frame.withColumn("_key", bucket_key if bucket_key is not None else F.col(order_cols[0]))
-    span = keyed.agg(F.min("_key").alias("_lo"), F.max("_key").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
-    bucket = F.floor((F.col("_key") - F.col("_lo")).cast("double") * F.lit(float(n)) / width).cast("int")
-    bucketed = keyed.crossJoin(single_row(span)).withColumn("_bucket", bucket).drop("_lo", "_hi", "_key")
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_size")).alias("_offset"),
-    )
-    ranked = bucketed.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
-    numbered = ranked.join(F.broadcast(offsets), "_bucket")
+    key = bucket_key if bucket_key is not None else F.col(order_cols[0])
+    ranged = with_ranges(frame, key, "_range", buckets, keys_of).withColumn("_taken", F.lit(1) if taken is None else taken)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.sum("_taken").alias("_sum"))
+    offsets = offsets.select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    before = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = ranged.withColumn("_before", F.sum("_taken").over(before) - F.col("_taken")).join(F.broadcast(offsets), "_range")
     if isinstance(base, DataFrame):
         base_col = base.columns[0]
         numbered = numbered.crossJoin(single_row(base.select(F.coalesce(F.col(base_col).cast("long"), F.lit(0)).alias("_base"))))
         start = F.col("_base")
     else:
         start = F.lit(int(base))
-    out = numbered.withColumn(id_col, (start + F.col("_offset") + F.col("_rank")).cast("long"))
-    return out.drop("_bucket", "_rank", "_offset", "_base")
+    out = numbered.withColumn(id_col, (start + F.col("_offset") + F.col("_before") + 1).cast("long"))
+    return out.drop("_range", "_taken", "_before", "_offset", "_base")
+
+
+def with_running_min(frame: DataFrame, keys: list[str], order_col: str, value_col: str, min_col: str) -> DataFrame:
+    """Add the lowest value so far in each group, in ``order_col`` order, the row's own included.
+
+    A window over a whole group would make one task of it however large it is.
+    The rows are cut into ranges of about equal size first; each range starts from
+    the lowest value that the earlier ranges of its group hold.  NULL values
+    don't count.
+    """
+    ranged = with_ranges(frame, F.col(order_col), "_range")
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    lowest = ranged.groupBy(*keys, "_range").agg(F.min(value_col).alias("_min"))
+    carried = lowest.select(*[F.col(key).alias(f"_of_{key}") for key in keys], F.col("_range").alias("_at_range"), F.min("_min").over(earlier).alias("_carried"))
+    same = F.col("_range") == F.col("_at_range")
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"_of_{key}"))
+    within = Window.partitionBy(*keys, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = ranged.withColumn("_own", F.min(value_col).over(within)).join(carried, same, "left")
+    return own.withColumn(min_col, F.least("_own", "_carried")).select(*frame.columns, min_col)
 
 
 def text_order_key(col: Column) -> Column:

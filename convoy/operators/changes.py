@@ -443,7 +443,7 @@ def record_trips(drivers: DataFrame, driver_tasks: DataFrame, rehla: DataFrame,
         .agg(F.min("idtask").alias("id_task"))
     )
     linked = accepted.join(first_tasks, ["id_d", "date"], "left")
-    numbered = with_dense_ids(linked, ["request_id"], "id_r", base=_max_of(rehla, "id_r"))
+    numbered = with_dense_ids(linked, ["request_id"], "id_r", base=_max_of(rehla, "id_r"), keys_of=changes)
     trips = numbered.select("request_id", "id_r", "id_d", "date", "destinations", "km", "id_task")
     return {"trips": trips, "rejected": rejected, "rehla": rehla.unionByName(trips.drop("request_id"))}
 

@@ -105,14 +105,14 @@ def dim_date_fixed(spark: SparkSession, start: dt.date = MART_CALENDAR_START, en
 def dim_destinations(rehla: DataFrame) -> DataFrame:
     """One row per destination occurrence, numbered from 1 by trip id and position.
 
-    NULL lists give no rows; repeats, case and blanks are kept.  Numbering
-    is gap-free and global, done without a single-partition window.
+    NULL lists give no rows; repeats, case and blanks are kept.  Each trip is
+    given as many ids as it has stops, and its list is split into rows after
+    that, so the numbering moves trips and not stops.
     """
-    pieces = rehla.where(F.col("destinations").isNotNull()).select(
-        "id_r", F.posexplode(split_pieces("destinations")).alias("pos", "destination")
-    )
-    numbered = with_dense_ids(pieces, ["id_r", "pos"], "destination_id")
-    return numbered.select("destination_id", "destination")
+    trips = rehla.where(F.col("destinations").isNotNull()).select("id_r", "destinations")
+    numbered = with_dense_ids(trips, ["id_r"], "_first", taken=F.size(split_pieces("destinations")), keys_of=rehla)
+    stops = numbered.select("_first", F.posexplode(split_pieces("destinations")).alias("_place", "destination"))
+    return stops.select((F.col("_first") + F.col("_place")).alias("destination_id"), "destination")
 
 
 # Reference SQL (DuckDB, over views named after the operational tables) stating

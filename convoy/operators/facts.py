@@ -323,15 +323,17 @@ def fact_driver_destinations(
     A NULL stop list gives one NULL stop.  Instead of joining trips to the
     task dimension (whose task ids repeat), the dimension is reduced to one
     row per task id with its multiplicity, joined one-to-one, and each stop
-    is then repeated that many times.  date_id counts days from the start
-    of the fixed calendar, NULL outside it.
+    is then repeated that many times.  Trips without a task id, which would all
+    meet in one task, are left out of that join.  date_id counts days from the
+    start of the fixed calendar, NULL outside it.
     """
     drivers = _ids_with_role(users, DRIVER_ROLE, "id_d")
     trips = rehla.join(drivers, "id_d", "left_semi").select("id_d", "date", "destinations", "id_task")
     multiplicity = dim_tasks(driver_tasks, mecano_tasks).groupBy(F.col("task_id").alias("id_task")).agg(
         F.count(F.lit(1)).alias("_matches")
     )
-    linked = trips.join(multiplicity, "id_task", "left")
+    with_task, without = trips.where("id_task IS NOT NULL"), trips.where("id_task IS NULL")
+    linked = with_task.join(multiplicity, "id_task", "left").unionByName(without.withColumn("_matches", F.lit(None).cast("bigint")))
     in_calendar = (F.col("date") >= date_lit(calendar_start)) & (F.col("date") <= date_lit(calendar_end))
     stops = linked.select(
         F.col("id_d").alias("user_id"),

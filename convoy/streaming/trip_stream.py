@@ -94,7 +94,7 @@ def record_trip_batch(batch: DataFrame, batch_id: int, lookups: dict[str, DataFr
     accepted = batch.join(lookups["driver_ids"], "username")
     rejected = batch.join(lookups["driver_ids"], "username", "left_anti")
     linked = accepted.join(lookups["first_tasks"], ["id_d", "day"], "left")
-    numbered = with_dense_ids(linked, ["request_id"], "id_r", base=_highest_id_before(spark, lookups, target, batch_id))
+    numbered = with_dense_ids(linked, ["request_id"], "id_r", base=_highest_id_before(spark, lookups, target, batch_id), keys_of=batch)
     trips = numbered.select(
         "request_id", "id_r", "id_d", F.col("day").alias("date"), F.col("addresses").alias("destinations"), "km", "id_task"
     )
