@@ -22,21 +22,21 @@ def single_row(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame)
 
 
-def with_ranges(frame: DataFrame, key: Column, range_col: str, count: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-    """Add the number of the key range that each row lies in, with about as many rows in each range.
+def range_bounds(keys: DataFrame, key: Column, count: int | None = None) -> list[float]:
+    """Bounds that cut the rows of ``keys`` into ranges of about equal size; ``key`` is numeric.
 
-    ``key`` is numeric.  The bounds are quantiles of the data, read once when
-    the plan is made and then fixed in it, so every use of the frame and every
-    recomputed task deals the rows alike.  ``keys_of`` is a frame with much the
-    same keys that is cheaper to read than ``frame`` itself.
+    They are quantiles of the data, read once when a plan is made and then fixed
+    in it, so every use of a frame and every recomputed task deals the rows alike.
     """
-    count = count or int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = count or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [k / count for k in range(1, count)] or [0.5]
-    source = frame if keys_of is None else keys_of
-    quantiles = source.select(key.cast("double").alias("_key")).agg(F.percentile_approx("_key", shares, 20 * count)).first()[0] or [0.0]
-    splits = [float("-inf"), *sorted(set(quantiles)), float("inf")]
-    keyed = frame.withColumn("_key", key.cast("double"))
-    return Bucketizer(splits=splits, inputCol="_key", outputCol=range_col).transform(keyed).withColumn(range_col, F.col(range_col).cast("int")).drop("_key")
+    return sorted(set(keys.select(key.cast("double").alias("_key")).agg(F.percentile_approx("_key", shares, 20 * count)).first()[0] or [0.0]))
+
+
+def with_ranges(frame: DataFrame, key: Column, range_col: str, bounds: list[float]) -> DataFrame:
+    """Add the number of the range that each row's ``key`` lies in."""
+    ranges = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="_key", outputCol=range_col)
+    return ranges.transform(frame.withColumn("_key", key.cast("double"))).withColumn(range_col, F.col(range_col).cast("int")).drop("_key")
 
 
 def with_dense_ids(
@@ -47,7 +47,7 @@ def with_dense_ids(
     buckets: int | None = None,
     bucket_key: Column | None = None,
     taken: Column | None = None,
-    keys_of: DataFrame | None = None,
+    bounds: list[float] | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = base + 1, base + 2, ... in ``order_cols`` order, with no gaps.
 
@@ -59,13 +59,13 @@ def with_dense_ids(
     that many ids and gets the first of them.
 
     A global running sum would pull every row into one task.  Instead the rows are
-    cut into ranges of about equal size (``with_ranges``, which also explains
-    ``keys_of``), summed inside each range by a window, and shifted by the sums
-    of all earlier ranges.  Only these sums (one row per range) meet in one
-    place, and they are broadcast back.
+    cut into ranges of about equal size, summed inside each range by a window, and
+    shifted by the sums of all earlier ranges.  Only these sums (one row per
+    range) meet in one place, and they are broadcast back.  ``bounds`` of the
+    ranges can come from a frame with such keys that is cheaper to read.
     """
     key = bucket_key if bucket_key is not None else F.col(order_cols[0])
-    ranged = with_ranges(frame, key, "_range", buckets, keys_of).withColumn("_taken", F.lit(1) if taken is None else taken)
+    ranged = with_ranges(frame, key, "_range", bounds or range_bounds(frame, key, buckets)).withColumn("_taken", F.lit(1) if taken is None else taken)
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy("_range").agg(F.sum("_taken").alias("_sum"))
     offsets = offsets.select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
@@ -81,7 +81,7 @@ def with_dense_ids(
     return out.drop("_range", "_taken", "_before", "_offset", "_base")
 
 
-def with_running_min(frame: DataFrame, keys: list[str], order_col: str, value_col: str, min_col: str) -> DataFrame:
+def with_running_min(frame: DataFrame, keys: list[str], order_col: str, value_col: str, min_col: str, bounds: list[float] | None = None) -> DataFrame:
     """Add the lowest value so far in each group, in ``order_col`` order, the row's own included.
 
     A window over a whole group would make one task of it however large it is.
@@ -89,7 +89,7 @@ def with_running_min(frame: DataFrame, keys: list[str], order_col: str, value_co
     the lowest value that the earlier ranges of its group hold.  NULL values
     don't count.
     """
-    ranged = with_ranges(frame, F.col(order_col), "_range")
+    ranged = with_ranges(frame, F.col(order_col), "_range", bounds or range_bounds(frame, F.col(order_col)))
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     lowest = ranged.groupBy(*keys, "_range").agg(F.min(value_col).alias("_min"))
     carried = lowest.select(*[F.col(key).alias(f"_of_{key}") for key in keys], F.col("_range").alias("_at_range"), F.min("_min").over(earlier).alias("_carried"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convoy.functions.keys import last_write, latest_per_key, lowest_id_per_name, with_dense_ids
+from convoy.functions.keys import last_write, latest_per_key, lowest_id_per_name, range_bounds, with_dense_ids
 from convoy.operators.requests import REQUEST_LOG_VALIDATION_SQL
 
 # Values written by the service (exact strings).
@@ -443,7 +443,7 @@ def record_trips(drivers: DataFrame, driver_tasks: DataFrame, rehla: DataFrame,
         .agg(F.min("idtask").alias("id_task"))
     )
     linked = accepted.join(first_tasks, ["id_d", "date"], "left")
-    numbered = with_dense_ids(linked, ["request_id"], "id_r", base=_max_of(rehla, "id_r"), keys_of=changes)
+    numbered = with_dense_ids(linked, ["request_id"], "id_r", base=_max_of(rehla, "id_r"), bounds=range_bounds(changes, F.col("request_id")))
     trips = numbered.select("request_id", "id_r", "id_d", "date", "destinations", "km", "id_task")
     return {"trips": trips, "rejected": rejected, "rehla": rehla.unionByName(trips.drop("request_id"))}
 

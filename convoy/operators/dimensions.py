@@ -110,7 +110,7 @@ def dim_destinations(rehla: DataFrame) -> DataFrame:
     that, so the numbering moves trips and not stops.
     """
     trips = rehla.where(F.col("destinations").isNotNull()).select("id_r", "destinations")
-    numbered = with_dense_ids(trips, ["id_r"], "_first", taken=F.size(split_pieces("destinations")), keys_of=rehla)
+    numbered = with_dense_ids(trips, ["id_r"], "_first", taken=F.size(split_pieces("destinations")))
     stops = numbered.select("_first", F.posexplode(split_pieces("destinations")).alias("_place", "destination"))
     return stops.select((F.col("_first") + F.col("_place")).alias("destination_id"), "destination")
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoy.functions.keys import lowest_id_per_name, with_dense_ids
+from convoy.functions.keys import lowest_id_per_name, range_bounds, with_dense_ids
 from convoy.operators import requests as req
 from convoy.operators.changes import RECORD_TRIPS_SQL
 from convoy.sources.sinks import read_stored
@@ -94,7 +94,7 @@ def record_trip_batch(batch: DataFrame, batch_id: int, lookups: dict[str, DataFr
     accepted = batch.join(lookups["driver_ids"], "username")
     rejected = batch.join(lookups["driver_ids"], "username", "left_anti")
     linked = accepted.join(lookups["first_tasks"], ["id_d", "day"], "left")
-    numbered = with_dense_ids(linked, ["request_id"], "id_r", base=_highest_id_before(spark, lookups, target, batch_id), keys_of=batch)
+    numbered = with_dense_ids(linked, ["request_id"], "id_r", base=_highest_id_before(spark, lookups, target, batch_id), bounds=range_bounds(batch, F.col("request_id")))
     trips = numbered.select(
         "request_id", "id_r", "id_d", F.col("day").alias("date"), F.col("addresses").alias("destinations"), "km", "id_task"
     )

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from convoy.functions.keys import latest_per_key, lowest_id_per_name, text_order_key, with_dense_ids, with_ranges, with_running_min
+from convoy.functions.keys import latest_per_key, lowest_id_per_name, range_bounds, text_order_key, with_dense_ids, with_ranges, with_running_min
 
 
 def test_dense_ids_follow_order_without_gaps(spark):
@@ -50,7 +50,7 @@ def test_ranges_hold_about_as_many_rows_each(spark):
     plates = spark.range(4000).select(F.format_string("%03d FL %04d", F.col("id") % 900 + 100, F.col("id")).alias("p"))
     ids = spark.range(4000).select(F.when(F.col("id") < 3900, F.col("id")).otherwise(F.col("id") + 10**15).alias("id"))
     for frame, key in [(plates, text_order_key(F.col("p"))), (ids, F.col("id"))]:
-        sizes = [r["count"] for r in with_ranges(frame, key, "r", 8).groupBy("r").count().collect()]
+        sizes = [r["count"] for r in with_ranges(frame, key, "r", range_bounds(frame, key, 8)).groupBy("r").count().collect()]
         assert len(sizes) == 8 and max(sizes) < 600
 
 

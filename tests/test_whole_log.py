@@ -20,7 +20,7 @@ from convoy.operators import requests as req
 from convoy.plans.change_log import CHANGED_TABLES, apply_change_requests, apply_log, validated_log
 from convoy.sources import schemas
 from convoy.sources.tables import SourceTables, read_table, table_path
-from convoy.streaming.change_stream import stream_change_requests
+from convoy.streaming.change_stream import current_tables, last_run, request_outcomes, stream_change_requests
 from convoy.streaming.trip_stream import stream_trip_recording
 from fleet_fixture import d, fleet
 
@@ -128,12 +128,22 @@ def test_change_stream_with_restart_ends_like_the_batch_run(spark, tmp_path):
     _write_log_files(log_dir, 2, [LOG[11:], [COPY]])
     counts = {r["table_name"]: r["rows"] for r in stream_change_requests(spark, source, log_dir, None, out, checkpoint, files_per_trigger=1).collect()}
     assert counts == batch_counts
+    assert stream_change_requests(spark, source, log_dir, None, out, checkpoint).count() == len(counts)  # nothing new: no third run
+    assert last_run(spark, out)["run"] == 2
+    outcomes = {r["request_id"]: r["outcome"] for r in request_outcomes(spark, out).collect()}
+    assert outcomes == {n: {3: "no_effect", 13: "no_effect", 17: "bad_value"}.get(n, "applied") for n in range(1, 18)}
     for name in CHANGED_TABLES:
-        streamed = read_table(spark, f"{out}/tables", name)
+        streamed = read_table(spark, current_tables(out, 2), name)
         batched = read_table(spark, str(tmp_path / "batch"), name)
         assert streamed.exceptAll(batched).count() == 0 and batched.exceptAll(streamed).count() == 0
 
 
+def test_ids_of_deleted_accounts_are_not_given_again(spark, tmp_path):
+    log = validated_log(spark, _log_frame(spark, LOG[:1]), str(tmp_path))
+    users = apply_change_requests(spark, fleet(spark), log, highest_user=40)["users"]
+    assert [r["idusers"] for r in users.where("username = 'eve'").collect()] == [41]
+
+
 def test_two_half_logs_in_turn_equal_the_whole_log(spark, tmp_path):
     source, whole, half, rest = (str(tmp_path / name) for name in ["source", "whole", "half", "rest"])
     _write_source(spark, source)
