@@ -1,9 +1,10 @@
 """Ready-to-run jobs: each reads the operational tables of one folder and returns a result.
 
 Every job takes ``(spark, source)`` where ``source`` is a folder holding one
-Parquet dataset per table.  The parameters the jobs fix (snapshot days,
-lookup days, capacities) are named constants below; the operators they call
-take them as arguments.
+Parquet dataset per table.  Some also take the day and vehicle type they answer
+for, or the lasting folder they load (``target``; a new shared one by default).
+Default days and the parameters the jobs fix are named constants below; the
+operators they call take them as arguments.
 """
 
 from __future__ import annotations
@@ -221,16 +222,14 @@ def tasks_done_over_time(spark: SparkSession, source: str) -> DataFrame:
 # --- warehouse builds --------------------------------------------------------
 
 
-def build_fleet_warehouse(spark: SparkSession, source: str) -> DataFrame:
-    """Build and load the fleet warehouse into a new folder of the shared work area."""
-    target = shared_work_dir(spark, "fleet-warehouse")
-    return warehouse.build_fleet_warehouse(spark, source, target, WAREHOUSE_AS_OF)
+def build_fleet_warehouse(spark: SparkSession, source: str, target: str | None = None, day: dt.date = WAREHOUSE_AS_OF) -> DataFrame:
+    """Build the fleet warehouse as of a day and load it."""
+    return warehouse.build_fleet_warehouse(spark, source, target or shared_work_dir(spark, "fleet-warehouse"), day)
 
 
-def build_destination_mart(spark: SparkSession, source: str) -> DataFrame:
-    """Build and store the destination mart in a new folder of the shared work area."""
-    target = shared_work_dir(spark, "destination-mart")
-    return warehouse.build_destination_mart(spark, source, target)
+def build_destination_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build and store the destination mart."""
+    return warehouse.build_destination_mart(spark, source, target or shared_work_dir(spark, "destination-mart"))
 
 
 # --- data quality ------------------------------------------------------------
@@ -284,22 +283,22 @@ def tasks_for_vehicle(spark: SparkSession, source: str) -> DataFrame:
     return lookups.tasks_for_vehicle(t["driver_tasks"], t["trucks"])
 
 
-def mechanic_agenda(spark: SparkSession, source: str) -> DataFrame:
-    """Each mechanic's tasks on the lookup day."""
+def mechanic_agenda(spark: SparkSession, source: str, day: dt.date = LOOKUP_DAY) -> DataFrame:
+    """Each mechanic's tasks on a day."""
     t = _tables(spark, source)
-    return lookups.mechanic_agenda(t["mecano"], t["mecano_tasks"], LOOKUP_DAY)
+    return lookups.mechanic_agenda(t["mecano"], t["mecano_tasks"], day)
 
 
-def driver_vehicle_of_day(spark: SparkSession, source: str) -> DataFrame:
-    """Each driver's vehicle on the lookup day."""
+def driver_vehicle_of_day(spark: SparkSession, source: str, day: dt.date = LOOKUP_DAY) -> DataFrame:
+    """Each driver's vehicle on a day."""
     t = _tables(spark, source)
-    return lookups.driver_vehicle_of_day(t["drivers"], t["driver_tasks"], LOOKUP_DAY)
+    return lookups.driver_vehicle_of_day(t["drivers"], t["driver_tasks"], day)
 
 
-def driver_route_of_day(spark: SparkSession, source: str) -> DataFrame:
-    """Each driver's first route on the lookup day."""
+def driver_route_of_day(spark: SparkSession, source: str, day: dt.date = LOOKUP_DAY) -> DataFrame:
+    """Each driver's first route on a day."""
     t = _tables(spark, source)
-    return lookups.driver_route_of_day(t["drivers"], t["rehla"], LOOKUP_DAY)
+    return lookups.driver_route_of_day(t["drivers"], t["rehla"], day)
 
 
 def mechanic_task_board(spark: SparkSession, source: str) -> DataFrame:
@@ -381,22 +380,22 @@ def driver_activity_summary(spark: SparkSession, source: str) -> DataFrame:
 # --- availability ------------------------------------------------------------
 
 
-def free_mechanics(spark: SparkSession, source: str) -> DataFrame:
-    """Mechanics with spare capacity on the availability date."""
+def free_mechanics(spark: SparkSession, source: str, day: dt.date = MECHANIC_CAPACITY_DAY) -> DataFrame:
+    """Mechanics with spare capacity on a day."""
     t = _tables(spark, source)
-    return availability.free_mechanics(t["mecano"], t["mecano_tasks"], MECHANIC_CAPACITY_DAY)
+    return availability.free_mechanics(t["mecano"], t["mecano_tasks"], day)
 
 
-def free_drivers(spark: SparkSession, source: str) -> DataFrame:
-    """Free truck drivers for the day after the availability date."""
+def free_drivers(spark: SparkSession, source: str, day: dt.date = AVAILABILITY_DATE, vehicle_type: str = AVAILABILITY_VEHICLE_TYPE) -> DataFrame:
+    """Free drivers of a vehicle type for the day after a date."""
     t = _tables(spark, source)
-    return availability.free_drivers(t["drivers"], t["driver_tasks"], AVAILABILITY_DATE, AVAILABILITY_VEHICLE_TYPE)
+    return availability.free_drivers(t["drivers"], t["driver_tasks"], day, vehicle_type)
 
 
-def free_vehicles(spark: SparkSession, source: str) -> DataFrame:
-    """Free trucks for the day after the availability date."""
+def free_vehicles(spark: SparkSession, source: str, day: dt.date = AVAILABILITY_DATE, vehicle_type: str = AVAILABILITY_VEHICLE_TYPE) -> DataFrame:
+    """Free vehicles of a type for the day after a date."""
     t = _tables(spark, source)
-    return availability.free_vehicles(t["trucks"], t["driver_tasks"], AVAILABILITY_DATE, AVAILABILITY_VEHICLE_TYPE)
+    return availability.free_vehicles(t["trucks"], t["driver_tasks"], day, vehicle_type)
 
 
 def availability_by_day(spark: SparkSession, source: str) -> DataFrame:

@@ -71,6 +71,6 @@ def refresh_dashboard(spark: SparkSession, source: str, target: str, as_of: dt.d
     return out
 
 
-def refresh_dashboard_job(spark: SparkSession, source: str) -> DataFrame:
-    """Refresh into a new folder of the shared work area."""
-    return refresh_dashboard(spark, source, shared_work_dir(spark, "dashboard-refresh"))
+def refresh_dashboard_job(spark: SparkSession, source: str, target: str | None = None, day: dt.date = REFRESH_AS_OF) -> DataFrame:
+    """Load the warehouse as of a day and publish the dashboard."""
+    return refresh_dashboard(spark, source, target or shared_work_dir(spark, "dashboard-refresh"), day)

@@ -64,9 +64,9 @@ def _orphans(spark: SparkSession, frame: DataFrame, references: list[tuple[str,
     return frame.where(missing).count()
 
 
-def strict_warehouse_load_job(spark: SparkSession, source: str) -> DataFrame:
-    """Load the warehouse of ``source`` strictly into a new folder of the shared work area."""
-    return strict_warehouse_load(spark, SourceTables(spark, source), shared_work_dir(spark, "strict-warehouse"), WAREHOUSE_AS_OF)
+def strict_warehouse_load_job(spark: SparkSession, source: str, target: str | None = None, day: dt.date = WAREHOUSE_AS_OF) -> DataFrame:
+    """Load the warehouse as of a day, refusing tables with broken keys."""
+    return strict_warehouse_load(spark, SourceTables(spark, source), target or shared_work_dir(spark, "strict-warehouse"), day)
 
 
 # Reference SQL (DuckDB, over views named after the operational tables) for a

@@ -131,15 +131,15 @@ def request_outcomes(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(table_path(target, "request_outcomes")).where(F.col("batch_id") <= run).drop("batch_id")
 
 
-def stream_change_requests_job(spark: SparkSession, source: str) -> DataFrame:
-    """Stream the log of ``source`` into a new folder of the shared work area."""
-    work = shared_work_dir(spark, "change-stream")
-    return stream_change_requests(spark, source, *request_log_files(spark, source), f"{work}/out", f"{work}/checkpoint")
-
-
-def change_request_outcomes_job(spark: SparkSession, source: str) -> DataFrame:
-    """Apply the log of ``source`` as a stream and report what became of every request."""
-    work = shared_work_dir(spark, "request-outcomes")
-    collect_requests(spark, *request_log_files(spark, source), f"{work}/out", f"{work}/checkpoint")
-    apply_new_requests(spark, source, f"{work}/out")
-    return request_outcomes(spark, f"{work}/out")
+def stream_change_requests_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Bring the tables in a lasting folder up to date from the log of ``source``."""
+    target = target or shared_work_dir(spark, "change-stream")
+    return stream_change_requests(spark, source, *request_log_files(spark, source), target, f"{target}/_checkpoint")
+
+
+def change_request_outcomes_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Bring the tables in a lasting folder up to date and report what became of every request."""
+    target = target or shared_work_dir(spark, "request-outcomes")
+    collect_requests(spark, *request_log_files(spark, source), target, f"{target}/_checkpoint")
+    apply_new_requests(spark, source, target)
+    return request_outcomes(spark, target)
