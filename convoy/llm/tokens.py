@@ -36,10 +36,14 @@ def _as_bytes(ids: list[int]) -> bytes:
 
 
 class _Pieces(dict):
-    """Ids of pieces that follow ``lead`` (a space, or nothing), encoded when first asked for."""
+    """Ids of pieces that follow ``lead`` (a space, or nothing), encoded when first asked for.
+
+    Pieces not asked for since the last but one ``forget`` are encoded again.
+    """
 
     def __init__(self, tokenizer, lead: str):
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         self.tokenizer, self.lead, self.signs = tokenizer, lead, lru_cache(10_000)(self.encode)
         # What the merging model gets for each letter, and for the lead before a word.
         self.letters = str.maketrans({chr(c): self._seen_by_model(chr(c)) for c in range(256) if WORD_AND_SIGNS.match(chr(c) + ".")})
@@ -55,8 +59,14 @@ class _Pieces(dict):
     def encode_word(self, word: str) -> bytes:
         return _as_bytes([token.id for token in self.tokenizer.model.tokenize(self.model_lead + word.translate(self.letters))])
 
+    def forget(self) -> None:
+        self.earlier = dict(self)
+        self.clear()
+
     def __missing__(self, piece: str) -> bytes:
-        if match := WORD_AND_SIGNS.fullmatch(piece):
+        if (ids := self.earlier.get(piece)) is not None:
+            pass
+        elif match := WORD_AND_SIGNS.fullmatch(piece):
             ids = self[match[1]] + self.signs(match[2]) if match[2] else self.encode_word(piece)
         elif EDGE.search(piece):
             raise _Uneven
@@ -71,9 +81,9 @@ class CachedTokenizer:
 
     Tokenizers split a text at white space before they merge characters, so a
     piece between single spaces or line breaks has the same ids wherever it
-    stands.  Texts with other white space around those are encoded whole.  Ids
-    are little-endian unsigned 32-bit integers.  Strings of special tokens in a
-    text are ordinary text.
+    stands.  Texts with other white space around those, and texts that hold the
+    string of a special token, are encoded whole.  Ids are little-endian
+    unsigned 32-bit integers, the same as the tokenizer gives by itself.
     """
 
     def __init__(self, definition: str, held: int = 400_000):
@@ -81,18 +91,22 @@ class CachedTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.held = held
         self.first, self.later = _Pieces(self.tokenizer, ""), _Pieces(self.tokenizer, " ")
         self.line_break = self.first.encode("\n")
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special_starts = {content[:2] for content in special}
+        self.special = re.compile("|".join(map(re.escape, special)), re.IGNORECASE)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; a null has none."""
         if not text:
             return b""
-        if len(self.later) + len(self.first) > self.held:
-            self.first.clear()
-            self.later.clear()
+        if any(start in text for start in self.special_starts) and self.special.search(text):
+            return self.first.encode(text)
+        if 2 * (len(self.later) + len(self.first)) > self.held:
+            self.first.forget()
+            self.later.forget()
         later, lines = self.later.__getitem__, []
         try:
             for line in text.split("\n"):

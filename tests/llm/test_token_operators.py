@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from convoy.llm import entropy_coding, mixing, packing, token_files
 from convoy.llm.tokens import CachedTokenizer, tokenizer_definition
@@ -23,9 +24,9 @@ def odd_texts(count: int) -> list[str | None]:
 
 @pytest.mark.parametrize("name", NAMES)
 def test_cached_ids_equal_the_tokenizer(name):
-    tokenizer = CachedTokenizer(tokenizer_definition(name), held=500)
-    for text in odd_texts(3000):
-        expected = tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids
+    tokenizer, plain = CachedTokenizer(tokenizer_definition(name), held=500), Tokenizer.from_str(tokenizer_definition(name))
+    for text in odd_texts(3000) + ["a <|ENDOFTEXT|> b", "x<|startoftext|>y", "<| the"]:
+        expected = plain.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == expected, text
 
 
