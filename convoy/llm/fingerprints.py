@@ -1,9 +1,9 @@
 """Document fingerprints from spot signatures.
 
-Common words are anchors.  Each anchor and the chain of content words after it
-form a signature, and so does each word with the next one, whatever the text's
-length and language.  A text keeps most signatures when a part of it, or what
-stands around it, changes.  A fingerprint is the text's set of signatures.
+The most common words of a corpus are anchors, and so is the start of each text.
+An anchor and the chain of content words after it form a signature.  A text keeps
+most signatures when a part of it, or what stands around it, changes.  A
+fingerprint is the text's set of signatures.
 """
 
 from __future__ import annotations
@@ -17,71 +17,80 @@ from pyspark.sql import functions as F
 
 from convoy.llm.words import Texts, distinct_per_text, mix, text_slices
 
-#: Frequent function words of English, German, French and Spanish.
-ANCHORS = (
-    "the of and to in is that it for as with was by on are be this from at an a "
-    "der die das und den von zu mit sich auf für ist im dem ein eine als "
-    "le la les de des du et un une que qui dans pour pas est en "
-    "el los las y una por con no del se"
-).split()
-
 #: Rows whose fingerprints are held at once; they take more memory than the texts.
 ROWS = 500
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    return np.concatenate([texts.hashes() for _, texts in text_slices(pa.array([" ".join(words)]))])
+#: Stands for the start of a text among the anchors.
+START = np.uint64(1)
+
+
+def _plain_words(texts: Texts) -> Texts:
+    """Lower-cased texts in which ASCII punctuation parts words."""
+    signs = (texts.data < 48) | ((texts.data > 57) & (texts.data < 65)) | ((texts.data > 90) & (texts.data < 97)) | ((texts.data > 122) & (texts.data < 128))
+    return Texts(np.where(signs, np.uint8(32), texts.data), texts.offsets).lower_ascii()
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [_plain_words(texts).hashes() for _, texts in text_slices(batch.column("text"))]
+        words, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts.astype(np.int64))], ["word", "n"])
+
+
+def common_words(texts: DataFrame, count: int = 100) -> np.ndarray:
+    """Hashes of the most common words in the column ``text``, counted over all rows."""
+    counts = texts.select("text").mapInArrow(_word_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return np.sort(counts.orderBy(F.desc("n"), "word").limit(count).toArrow()["word"].to_numpy().view(np.uint64))
 
 
 def spot_signatures(texts: Texts, anchors: np.ndarray, chain: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct signatures of each text as 32-bit numbers, and the texts' offsets in them.
 
     A signature is an anchor and every ``distance``-th of the content words
-    after it, ``chain`` of them; ASCII punctuation parts words.  Every word and
-    the word after it are a signature as well, so that texts with few anchors
-    compare with others.
+    after it, ``chain`` of them.  Where the text ends before that there is none,
+    except for the chain at the text's start, so that every text with words has one.
     """
-    signs = (texts.data < 48) | ((texts.data > 57) & (texts.data < 65)) | ((texts.data > 90) & (texts.data < 97)) | ((texts.data > 122) & (texts.data < 128))
-    texts = Texts(np.where(signs, np.uint8(32), texts.data), texts.offsets)
-    hashes, owner = texts.lower_ascii().hashes(), texts.text_of
+    texts = _plain_words(texts)
+    hashes, owner = texts.hashes(), texts.text_of
     anchor = np.isin(hashes, anchors)
     content = np.flatnonzero(~anchor)
-    at = np.flatnonzero(anchor)
-    follows = np.searchsorted(content, at)
-    value, whole = hashes[at], np.ones(len(at), dtype=bool)
+    begun = np.flatnonzero(np.diff(texts.first_word))  # texts with words
+    at = np.concatenate([np.flatnonzero(anchor), texts.first_word[begun]])
+    value = np.concatenate([hashes[anchor], np.full(len(begun), START)])
+    of = np.concatenate([owner[anchor], begun])
+    follows, whole = np.searchsorted(content, at), np.ones(len(at), dtype=bool)
     for step in range(chain):
         place = follows + step * distance
         inside = place < len(content)
         word = content[np.where(inside, place, 0)] if len(content) else np.zeros(len(at), dtype=np.int64)
-        whole &= inside & (owner[word] == owner[at])
-        value = mix(value * np.uint64(3) + hashes[word])
-    found, of = value[whole], owner[at[whole]]
-    after = np.minimum(np.arange(len(hashes)) + 1, max(len(hashes) - 1, 0))
-    paired = (after > np.arange(len(hashes))) & (owner[after] == owner)
-    value = np.where(paired, mix(hashes + hashes[after] * np.uint64(5)), hashes)
-    found, of = np.concatenate([found, value]), np.concatenate([of, owner])
-    return distinct_per_text(of, (found >> np.uint64(32)).astype(np.uint32), len(texts))
+        inside &= owner[word] == of
+        whole &= inside | (np.arange(len(at)) >= len(at) - len(begun))  # the starts come last
+        value = np.where(inside, mix(value * np.uint64(3) + hashes[word]), value)
+    return distinct_per_text(of[whole], (mix(value[whole]) >> np.uint64(32)).astype(np.uint32), len(texts))
 
 
 def _fingerprints(columns: list[str], anchors: np.ndarray, chain: int, distance: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
-            made = []
-            for name in columns:
-                values = []
-                for _, texts in text_slices(batch.column(name)):
-                    found, offsets = spot_signatures(texts, anchors, chain, distance)
-                    data = found.astype(">u4").tobytes()
-                    values += [data[4 * a : 4 * b].hex() for a, b in zip(offsets[:-1], offsets[1:])]
-                made.append(pa.array(values, pa.string()))
+        for batch in (full.slice(at, ROWS) for full in batches for at in range(0, full.num_rows, ROWS)):
+            # A text that stands in several columns or rows of the slice is read once.
+            texts_of = [batch.column(name).cast(pa.large_string()).fill_null("") for name in columns]
+            distinct = pa.concat_arrays(texts_of).dictionary_encode()
+            values = []
+            for _, texts in text_slices(distinct.dictionary):
+                found, offsets = spot_signatures(texts, anchors, chain, distance)
+                data = found.astype(">u4").tobytes()
+                values += [data[4 * a : 4 * b].hex() for a, b in zip(offsets[:-1], offsets[1:])]
+            whole = pa.array(values, pa.string()).take(distinct.indices)
+            made = [whole.slice(k * batch.num_rows, batch.num_rows) for k in range(len(columns))]
             kept = [name for name in batch.schema.names if name not in columns]
             yield pa.RecordBatch.from_arrays([batch.column(name) for name in kept] + made, kept + [f"{name}_fingerprint" for name in columns])
 
     return run
 
 
-def with_fingerprints(rows: DataFrame, columns: list[str], anchors: list[str] = ANCHORS, chain: int = 2, distance: int = 1) -> DataFrame:
-    """Replace each text column by ``<column>_fingerprint``.
+def with_fingerprints(rows: DataFrame, columns: list[str], anchors: np.ndarray, chain: int = 2, distance: int = 1) -> DataFrame:
+    """Replace each text column by ``<column>_fingerprint``; ``anchors`` come from ``common_words``.
 
     A fingerprint is its signatures in ascending order, eight hexadecimal digits
     each.  Equal texts have equal fingerprints.  A null text or one without words
@@ -90,7 +99,7 @@ def with_fingerprints(rows: DataFrame, columns: list[str], anchors: list[str] =
     schema = rows.drop(*columns).schema
     for name in columns:
         schema = schema.add(f"{name}_fingerprint", "string")
-    return rows.mapInArrow(_fingerprints(columns, _hashes(anchors), chain, distance), schema)
+    return rows.mapInArrow(_fingerprints(columns, anchors, chain, distance), schema)
 
 
 def _likeness(one: str, other: str, least: float) -> float:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from convoy.llm import chat_format, fingerprints, licenses, quality, web_text
+from convoy.llm.tables import with_following
 
 ODD_TEXTS = [None, "", " \n\t ", "word", "é漢 \x00", "long " * 50_000]
 
@@ -117,7 +119,7 @@ def test_fingerprints_follow_texts(spark, words):
     base, other = words(1, 400), words(2, 400)
     texts = [" ".join(base), " ".join(base[:270] + other[:130]), " ".join(other), *ODD_TEXTS]
     rows = spark.createDataFrame([(i, t, texts[0]) for i, t in enumerate(texts)], "doc_id long, text string, base string")
-    marked = fingerprints.with_fingerprints(rows, ["text", "base"])
+    marked = fingerprints.with_fingerprints(rows, ["text", "base"], fingerprints.common_words(rows, 3))
     near = {r.doc_id: r.near for r in marked.select("doc_id", fingerprints.likeness("text_fingerprint", "base_fingerprint").alias("near")).collect()}
     assert near[0] == 1 and 0.35 < near[1] < 0.7 and near[2] < 0.1 and near[3] == 0
     assert marked.where("doc_id IN (3, 4, 5)").select("text_fingerprint").distinct().collect()[0][0] == ""
@@ -127,10 +129,34 @@ def test_fingerprints_of_texts_around_any_length(spark, words):
     plain = [f"w{i}" for i in range(200)]  # no anchors
     pairs = [(words(n, n), words(n, n)[:-1]) for n in (20, 59, 60, 61, 120)] + [(plain, [*plain[:100], "the", *plain[100:]])]
     rows = spark.createDataFrame([(" ".join(a), " ".join(b)) for a, b in pairs], "one string, other string")
-    marked = fingerprints.with_fingerprints(rows, ["one", "other"])
+    marked = fingerprints.with_fingerprints(rows, ["one", "other"], fingerprints.common_words(rows.withColumnRenamed("one", "text")))
     assert min(r.near for r in marked.select(fingerprints.likeness("one_fingerprint", "other_fingerprint").alias("near")).collect()) > 0.8
 
 
+def test_likeness_equals_jaccard_of_anchor_chains(spark, words):
+    texts = [" ".join(words(seed % 5, n)[: n - seed]) for seed, n in enumerate([3, 9, 40, 80, 80, 30, 200, 80])] + ["The, of!", "of", "", None, "Only content here"]
+    anchors = {"the", "of", "and"}
+
+    def chains(text: str | None) -> set:
+        found = re.findall("[a-z0-9]+", (text or "").lower())
+        content = lambda at: tuple([w for w in found[at:] if w not in anchors][:2])
+        return {(w, *content(k)) for k, w in enumerate(found) if w in anchors and len(content(k)) == 2} | ({("", *content(0))} if found else set())
+
+    rows = spark.createDataFrame([(a, b) for a in texts for b in texts], "one string, other string")
+    made = fingerprints.common_words(spark.createDataFrame([("the The OF of and, and",), (None,)], "text string"))
+    marked = fingerprints.with_fingerprints(rows.withColumns({"a": F.col("one"), "b": F.col("other")}), ["a", "b"], made)
+    for r in marked.select("*", fingerprints.likeness("a_fingerprint", "b_fingerprint").alias("near")).collect():
+        one, other = chains(r.one), chains(r.other)
+        assert r.near == pytest.approx(len(one & other) / len(one | other) if one | other else 1.0)
+
+
+def test_each_text_gets_its_follower(spark):
+    rows = [(k * 7 % 101, f"text {k * 7 % 101}") for k in range(100)]
+    found = {r.doc_id: r.following for r in with_following(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}
+    ids = sorted(found, reverse=True)
+    assert found == {a: f"text {b}" for a, b in zip(ids, ids[1:] + ids[:1])}
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_chat_format_reads_back(spark, seed):
     # Made up: turns put together from the format's own control strings.
