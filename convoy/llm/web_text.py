@@ -24,11 +24,14 @@ BESIDE = frozenset("nav footer aside form menu dialog header".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words of class and id values that mark what stands beside an article.
 BESIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|sidebar|breadcrumbs?|footer|comments?|reply|replies|disqus|share|sharing|social|related|newsletter|subscribe|login|signup|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|sidebar|breadcrumbs?|footer|comments?|reply|replies|disqus|share|sharing|social|related|newsletter|subscribe|login|signup)(?:$|[\s_-])",
+    re.I,
+)
+#: Parts of class values that say what a page has or lacks or is about, not what an element is.
+LAYOUT = re.compile(
+    r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-][^\s_-]+|(?:^|(?<=\s))(?:category|tag|topic|section|format|type|status)[_-]\S+|(?:^|(?<=\s))\S+[_-](?:open|closed|enabled|disabled)(?!\S)",
     re.I,
 )
-#: Parts of class values that say what a page has or lacks, not what an element is.
-LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-][^\s_-]+", re.I)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Labelled blocks: words and link density of the block, of the one before and of the one after; where it lies
@@ -53,9 +56,12 @@ LABELLED = """
  5 0.0  40 0.0   4 1.0   1 1
  2 0.0   5 1.0   3 1.0   1 1
 12 0.0  30 0.0   1 1.0   1 1
- 5 1.0  40 0.0   4 1.0   1 0
- 3 1.0   4 1.0   3 1.0   1 0
- 8 1.0   3 1.0   0 0.0   1 0
+ 5 1.0  40 0.0   4 1.0   1 1
+ 3 1.0   4 1.0   3 1.0   1 1
+ 8 1.0   3 1.0   0 0.0   1 1
+ 3 0.0   2 1.0  40 0.0   1 1
+ 4 0.0   2 1.0   3 1.0   1 1
+30 0.0   1 1.0   2 1.0   1 1
  1 1.0   1 1.0   1 1.0   0 0
  3 1.0   2 1.0  40 0.0   0 0
  5 0.8  40 0.0   2 1.0   0 0
@@ -64,6 +70,9 @@ LABELLED = """
 25 0.9  20 0.9  15 0.9   0 0
 30 0.7   5 1.0   4 1.0   0 0
  6 0.0   1 1.0  45 0.0   0 1
+ 3 0.0   1 1.0  36 0.0   0 1
+ 2 0.0   3 1.0  60 0.0   0 1
+20 0.0   1 1.0   2 1.0   0 1
 40 0.0   6 0.0  35 0.0   0 1
 90 0.1   2 1.0  70 0.0   0 1
 25 0.0  60 0.0  30 0.0   0 1
@@ -114,7 +123,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
     A class or id can mark a wrapper of the whole page as something beside the
     article, so a main element in it counts as such, and an article element too
     unless one, or a long unmarked paragraph, came before the wrapper: then it
-    is a comment or a teaser.
+    is a comment or a teaser.  The first article element counts whatever its class.
     """
     blocks, parts, links = [], [], 0
     opened: list[tuple[str, int, frozenset]] = []  # the last: elements that would start an article in there
@@ -157,7 +166,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
                 while opened.pop()[0] != name:
                     pass
         elif name not in VOID and name not in ("p", "li", "html", "body"):
-            named = name != "main" and any(BESIDE_WORDS.search(LAYOUT.sub("", a or b or c)) for a, b, c in NAMES.findall(rest)) if rest else False
+            named = name != "main" and (name != "article" or seen) and any(BESIDE_WORDS.search(LAYOUT.sub("", a or b or c)) for a, b, c in NAMES.findall(rest)) if rest else False
             if name in BESIDE and not (name == "header" and place == 1):
                 place, starters = -1, frozenset()
             elif named:

@@ -69,6 +69,33 @@ def test_layout_classes_keep_the_article(wrapper):
     assert "harbour" in text and "remark" not in text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post category-social-media">{}</article>',
+        '<article class="post comments-open">{}</article>',
+        '<main><article class="post tag-newsletter">{}</article></main>',
+        '<main><div class="text-widget widget">{}</div></main>',
+        '<div class="site-content"><div class="entry-content">{}</div></div>',
+        '<div class="builder-widget builder-widget-text-editor"><div class="builder-widget-container">{}</div></div>',
+        '<div id="content" class="page-with-menu"><section class="topic-advert">{}</section></div>',
+        '<article id="post-17" class="type-post status-publish format-standard comments-closed">{}</article>',
+        '<div class="region region-content"><article role="article" class="node node--type-page">{}</article></div>',
+        '<main id="main" class="no-sidebar"><section>{}</section></main>',
+    ],
+)
+def test_common_layouts_keep_heading_text_and_links(layout):
+    # Made up: an article with links of its own between a menu and what follows articles.
+    body = "<h1>A new pier</h1><p>" + "The harbour was rebuilt after the storm and opened again in spring. " * 3 + "</p>"
+    linked = '<p>See <a href="/z">the full report</a> of the harbour office, which lists every pier and quay</p>' if "article" in layout or "main" in layout else ""
+    listed = '<ul><li><a href="/x">Plans of the pier</a></li><li><a href="/y">Tide tables</a></li></ul>' if linked else ""
+    rest = '<div class="related"><a href="/q">Remark</a></div><section id="comments"><article class="comment"><p>' + "A remark by a reader. " * 9 + "</p></article></section><footer>Remark</footer>"
+    page = '<header><a href="/">Remark</a></header><nav><ul><li><a href="/">Remark</a></li><li><a href="/b">Remark</a></li></ul></nav>' + layout.format(body + linked + listed) + rest
+    text = web_text.main_text(page, web_text.fit_tree(*web_text.labelled_blocks())).split("\n")
+    assert text[0] == "A new pier" and text[1].startswith("The harbour") and len(text) == (5 if linked else 2)
+    assert not any("emark" in block for block in text)
+
+
 def test_license_notices_at_their_places(spark):
     notice = licenses.NOTICES["MIT"]
     changed = " ".join(w for i, w in enumerate(notice.upper().split()) if i % 12)
