@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from convoy.operators import activity, availability, dashboard, dimensions, facts
+from convoy.operators import activity, availability, dashboard, dimensions, facts, quality
 from convoy.plans.warehouse import fleet_warehouse
 from fleet_fixture import AS_OF, DRIVER_TASKS, d, fleet
 
@@ -164,3 +164,20 @@ def test_mechanic_and_model_performance(w):
     assert rows(dashboard.mechanic_performance(w["fact_mecanotask"], w["dimusers"])) == [(3, "cy", 4, 1, 25.0)]
     models = rows(dashboard.vehicle_model_performance(w["fact_mecanotask"], w["dimusers"], w["dim_vehicles"]))
     assert sorted(models, key=str) == [(3, "cy", "Alpha", 1, 2, 50.0), (3, "cy", "Beta", None, None, None)]
+
+
+def test_active_days_models_and_driver_tasks(w):
+    assert rows(dashboard.daily_active_users(w["user_management_fact"], w["time_dimension"])) == [(d(3, 5), 1)]
+    assert set(rows(dashboard.maintenance_count_by_model(w["vehicle_maintenance_fact"], w["dim_vehicles"]))) == {("Alpha", 1), ("Beta", 1), (None, 1)}
+    details = dashboard.driver_task_details(w["fact_driver_tasks"], w["dimusers"], w["task_dimension"])
+    wanted = ["user_id", "username", "task_id", "task_description", "km_covered", "destinations", "vehicle_id", "task_date_key"]
+    assert set(rows(details.select(wanted))) == {
+        (1, "ana", "T1", "deliver", 40.0, "A,B", "X1", d(3, 4)),
+        (2, "bo", "T3", "deliver", 5.0, "A, B", "X2", d(3, 4)),
+    }
+
+
+def test_null_profile_of_the_fleet_table(t):
+    found = quality.null_profile(t).where("table_name = 'trucks'").collect()
+    assert {r["column_name"]: r["nulls"] for r in found if r["nulls"]} == {"model": 1, "last_maintenance_date": 1, "last_repared_at": 2}
+    assert len(found) == 9 and {r["rows"] for r in found} == {3}
