@@ -94,7 +94,7 @@ def vehicle_utilization(trucks: DataFrame, driver_tasks: DataFrame, rehla: DataF
     summed per task and month before they meet the vehicles.
     """
     plates = trucks.select("matricule")
-    in_year = F.year("date") == F.lit(year)
+    in_year = (F.col("date") >= date_lit(f"{year}-01-01")) & (F.col("date") < date_lit(f"{year + 1}-01-01"))
     month = F.date_format("date", "yyyy-MM")
     tasks = driver_tasks.where(in_year).join(plates, "matricule", "left_semi")
     busy = tasks.groupBy("matricule", month.alias("month")).agg(F.count_distinct("date").alias("busy_days"))
