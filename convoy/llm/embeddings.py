@@ -79,15 +79,13 @@ def binary_codes(vectors: np.ndarray, centre: np.ndarray, directions: np.ndarray
     return np.packbits((vectors - centre) @ directions >= 0, axis=1).view(">u2").astype(np.uint16)
 
 
-def _valid(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [np.array(x, dtype=np.float64) if x is not None and len(x) == size else None for x in batch.column("embedding").to_pylist()]
-            good = [v is not None and bool(np.isfinite(v).all() and v.any()) for v in values]
-            unit = [(v / np.abs(v).max() / np.linalg.norm(v / np.abs(v).max())).tobytes() if ok else None for v, ok in zip(values, good)]
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("label"), pa.array(unit, pa.binary())], ["vec_id", "label", "unit"])
-
-    return run
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors of length one; none for a vector that has no direction."""
+    for batch in batches:
+        values = [np.array(x or [], dtype=np.float64) for x in batch.column("embedding").to_pylist()]
+        good = [bool(np.isfinite(v).all() and v.any()) for v in values]
+        unit = [(v / np.abs(v).max() / np.linalg.norm(v / np.abs(v).max())).tobytes() if ok else None for v, ok in zip(values, good)]
+        yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("label"), pa.array(unit, pa.binary())], ["vec_id", "label", "unit"])
 
 
 def _codes(model):
@@ -160,39 +158,42 @@ def _compared(model, least: float):
     return run
 
 
+def linked_vectors(distinct: DataFrame, least: float, sample: int) -> DataFrame:
+    """Links within a table of distinct unit vectors of one length: id, links, lowest (a vector that they lead to)."""
+    taken = distinct.orderBy(F.xxhash64("id"), "id").limit(sample).select("unit").toArrow()
+    learned = learn_codes(binary_rows(taken["unit"], "float64"), least)
+    model = distinct.sparkSession.sparkContext.broadcast(learned)
+    codes = stored(distinct.select("id", "label", "unit").mapInArrow(_codes(model), "id bigint, label bigint, code binary"), "codes")
+    keys = codes.mapInArrow(_keys, "key bigint, index int, id bigint")
+    order = ["key", "low", "high"]
+    dealt = in_blocks(keys, "key", "id").join(codes.select("id", "code"), "id").repartition(*order).sortWithinPartitions(*order)
+    close = dealt.select(*order, "own", "index", "id", "code").mapInArrow(_close(learned[2]), "key bigint, low int, high int, own int, index int, id bigint")
+    dealt = close.join(distinct.select("id", "unit", "copies"), "id").repartition(*order).sortWithinPartitions(*order)
+    return stored(dealt.select(*order, "own", "index", "id", "copies", "unit").mapInArrow(_compared(model, least), "id bigint, links bigint, lowest bigint"), "links")
+
+
 def duplicate_vectors(vectors: DataFrame, least: float = 0.93, sample: int = 8000) -> DataFrame:
     """Link vectors of the same label whose cosine, in double precision, is at least ``least``.
 
     vectors: ``vec_id`` BIGINT, ``embedding`` array of numbers, ``label``
-    integer; other columns are ignored.  Codes are learned from at most
-    ``sample`` vectors; every vector is indexed.  Returns a row per input row:
+    integer; other columns are ignored.  Vectors of different lengths have no
+    cosine; each length has codes of its own, learned from at most ``sample`` of
+    its vectors, and every vector is indexed.  Returns a row per input row:
     vec_id, n_links (other vectors linked directly), component_id (the lowest
     vec_id reachable) and kept.  A vector without a label, or one that is null,
-    zero, not finite or of another length than most, is linked with nothing.
-    Rows that repeat a vec_id are vectors of their own with one component.
+    empty, zero or not finite, is linked with nothing.  Rows that repeat a vec_id
+    are vectors of their own with one component.
     """
-    spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("label").cast("bigint"), F.col("embedding").cast("array<double>"))
-    length = rows.where("embedding IS NOT NULL").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    units = rows.mapInArrow(_valid(length["n"] if length else 0), "vec_id bigint, label bigint, unit binary")
+    units = rows.mapInArrow(_units, "vec_id bigint, label bigint, unit binary")
     whole = F.struct(F.xxhash64("label", "unit"), F.xxhash64("unit", "label"))
     units = stored(units.withColumn("same", F.when(F.col("label").isNotNull() & F.col("unit").isNotNull(), whole)), "units")
     distinct = units.where("same IS NOT NULL AND vec_id IS NOT NULL").groupBy("same")
     distinct = stored(distinct.agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"), F.first("unit").alias("unit")), "vectors")
-    taken = distinct.orderBy(F.xxhash64("id"), "id").limit(sample).select("unit").toArrow()
-    if not taken.num_rows:
-        alone = F.col("vec_id")
-        return units.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), alone.alias("component_id"), alone.isNotNull().alias("kept"))
-    learned = learn_codes(binary_rows(taken["unit"], "float64"), least)
-    model = spark.sparkContext.broadcast(learned)
-
-    codes = stored(distinct.select("id", "label", "unit").mapInArrow(_codes(model), "id bigint, label bigint, code binary"), "codes")
-    keys = codes.mapInArrow(_keys, "key bigint, index int, id bigint")
-    order = ["key", "low", "high"]
-    dealt = in_blocks(keys, "key", "id").join(codes.select("id", "code"), "id").repartition(*order).sortWithinPartitions(*order)
-    close = dealt.select(*order, "own", "index", "id", "code").mapInArrow(_close(learned[2]), "key bigint, low int, high int, own int, index int, id bigint")
-    dealt = close.join(distinct.select("id", "unit", "copies"), "id").repartition(*order).sortWithinPartitions(*order)
-    found = stored(dealt.select(*order, "own", "index", "id", "copies", "unit").mapInArrow(_compared(model, least), "id bigint, links bigint, lowest bigint"), "links")
+    size = F.octet_length("unit")
+    found = vectors.sparkSession.createDataFrame([], "id bigint, links bigint, lowest bigint")
+    for row in distinct.groupBy(size.alias("size")).count().where("count > 1").orderBy("size").collect():
+        found = found.union(linked_vectors(distinct.where(size == row["size"]), least, sample))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("lowest").alias("b")))
     known = distinct.select("same", "id", "copies").join(links, "id", "left").join(groups, "id", "left")

@@ -45,5 +45,13 @@ def test_links_near_the_threshold_are_found(spark):
     assert np.mean(linked) >= 0.995
 
 
+def test_vectors_of_each_length_are_linked_among_themselves(spark):
+    long, short = [1.0, 2.0, 3.0, 4.0], [3.0, 1.0]
+    data = [long, long, [-1.0, 5.0, 0.0, 1.0], [1.0, 2.0, 3.0, 4.1], short, [3.0, 1.01], [-1.0, 3.0], [5.0], [2.0], [1.0] * 9]
+    rows = [(k, v, 1, "x", 1) for k, v in enumerate(data)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {0: (2, 0), 1: (2, 0), 2: (0, 2), 3: (2, 0), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (1, 7), 8: (1, 7), 9: (0, 9)}
+
+
 def test_empty_table(spark):
     assert duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
