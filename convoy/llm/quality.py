@@ -102,13 +102,17 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def vote(model: QualityModel, vectors: np.ndarray) -> np.ndarray:
-    """Scores of unit vectors: the similarity-weighted share of label 1 among the nearest labelled vectors."""
+    """Scores of unit vectors: the similarity-weighted share of label 1 among the nearest labelled vectors.
+
+    A zero vector is near none, so its score is the share among all labels.
+    """
     if not len(model.vectors):
         return np.full(len(vectors), 0.5)
     alike = vectors @ model.vectors.T
     near = np.argpartition(-alike, min(model.neighbours, alike.shape[1]) - 1, axis=1)[:, : model.neighbours]
     weight = np.maximum(np.take_along_axis(alike, near, axis=1), 1e-3).astype(np.float64) ** model.sharpness * model.weights[near]
-    return np.clip((weight * model.labels[near]).sum(axis=1) / weight.sum(axis=1), 0, 1)
+    scores = np.clip((weight * model.labels[near]).sum(axis=1) / weight.sum(axis=1), 0, 1)
+    return np.where(vectors.any(axis=1), scores, np.average(model.labels, weights=model.weights))
 
 
 def _scored(model: QualityModel, column: pa.Array) -> np.ndarray:
@@ -128,9 +132,11 @@ def _scores(model):
 def score_quality(rows: DataFrame, model: QualityModel) -> DataFrame:
     """Replace ``text`` by ``score``, 0 to 1; higher means label 1 is likelier.
 
-    Only the whole text is read for the score; other columns pass through.  A
-    null or empty text is scored by its nearest neighbours like any other.
+    Only the whole text is read for the score; other columns pass through, but
+    for one named ``score``, which is replaced.  A null or empty text resembles no
+    other and gets the share of label 1 among all labels.
     """
+    rows = rows.drop("score")
     schema = rows.drop("text").schema.add("score", "double")
     return rows.mapInArrow(_scores(rows.sparkSession.sparkContext.broadcast(model)), schema)
 

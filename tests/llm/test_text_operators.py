@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,24 @@ def test_quality_on_held_out_rows(spark, words):
     assert kept.columns == rows.columns and {r.doc_id % 2 for r in kept.collect()} == {1}
 
 
+def test_texts_without_words_score_the_share_of_good_labels(spark, words):
+    rows = spark.createDataFrame([(i, " ".join(words(i, 40)), int(i % 4 > 0), "x") for i in range(80)], "doc_id long, text string, label int, score string")
+    model = quality.fit_quality(rows, rows.select("doc_id", "label"))
+    scored = quality.score_quality(spark.createDataFrame([(None, "x"), ("", "y")], "text string, score string"), model)
+    assert scored.columns == ["score"] and [r.score for r in scored.collect()] == pytest.approx([0.75, 0.75])
+
+
+def test_votes_equal_a_plain_nearest_neighbour_search():
+    rng = np.random.default_rng(4)
+    unit = lambda n: (v := rng.standard_normal((n, 6))) / np.linalg.norm(v, axis=1, keepdims=True)
+    known, asked, labels = unit(90), unit(40), rng.integers(0, 2, 90).astype(float)
+    model = quality.QualityModel(np.eye(6), known, labels, np.where(labels == 1, 0.5, 2.0), 7, 3.0)
+    for vector, score in zip(asked, quality.vote(model, asked)):
+        nearest = sorted(((float(vector @ v), y) for v, y in zip(known, labels)), reverse=True)[:7]
+        votes = [(alike**3 * (0.5 if y else 2.0), y) for alike, y in nearest]
+        assert score == pytest.approx(sum(w for w, y in votes if y) / sum(w for w, _ in votes))
+
+
 def test_quality_without_labels_or_rows(spark):
     rows = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     model = quality.fit_quality(rows, spark.createDataFrame([(1, None)], "doc_id long, label int"))
