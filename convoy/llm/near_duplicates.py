@@ -15,6 +15,10 @@
    the threshold are compared on their whole sets.
 5. A group gives back a spanning forest of its links, never its pairs, and
    connected components of the forests are the groups of near-duplicates.
+
+A large group is first compared in blocks that share a few members.  Copies of
+one text hang together through these, so only members that they leave apart are
+compared with the whole group.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ MARKS = 1 << 22
 #: Groups with more members are cut into blocks of about this size, and every pair of blocks is a task's work.
 BLOCK = 512
 PAIRS = 1 << 17
+#: About as many members of a large group take part in each of its blocks.
+PIVOTS = 8
 
 
 @dataclass(frozen=True)
@@ -161,6 +167,39 @@ def in_blocks(members: DataFrame, group: str, member: str) -> DataFrame:
     return dealt.withColumns({"low": F.least("own", "_other"), "high": F.greatest("own", "_other")}).drop("_n", "_blocks", "_other")
 
 
+def around_pivots(members: DataFrame) -> DataFrame:
+    """Deal each member of a group into one block, and the group's hub and a few others into all blocks."""
+    sizes = members.groupBy("hub").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    blocks = F.ceil(F.col("_n") / F.lit(BLOCK)).cast("int")
+    pivot = (F.col("rep") == F.col("hub")) | (F.pmod(F.xxhash64(F.lit("pivot"), "rep"), F.col("_n")) < PIVOTS)
+    places = F.when(pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("rep"), blocks).cast("int")))
+    dealt = members.join(sizes, "hub").withColumn("own", F.explode(places))
+    return dealt.select("hub", F.col("own").alias("low"), F.col("own").alias("high"), "own", "rep", F.col("rep").alias("piece"))
+
+
+def across_pieces(members: DataFrame, pieces: DataFrame) -> DataFrame | None:
+    """Deal what links have left apart in large groups: all pairs of blocks, but for those within a group's largest piece.
+
+    pieces: ``id`` and ``component`` of the members that have links so far.
+    Gives None if every large group is one piece.
+    """
+    sizes = members.groupBy("hub").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > BLOCK).select("hub")
+    large = members.join(sizes, "hub").join(pieces, F.col("rep") == F.col("id"), "left")
+    large = stored(large.select("hub", "rep", F.coalesce("component", "rep").alias("piece")), "large-groups")
+    counts = large.groupBy("hub", "piece").agg(F.count(F.lit(1)).alias("n"))
+    largest = F.max(F.struct("n", "piece"))
+    split = counts.groupBy("hub").agg(largest["piece"].alias("_main"), largest["n"].alias("_held"), F.sum("n").alias("_n"))
+    split = stored(split.where("_n > _held"), "split-groups")
+    if split.isEmpty():
+        return None
+    inner, outer = (F.ceil(n / F.lit(BLOCK)).cast("int") for n in (F.col("_held"), F.col("_n") - F.col("_held")))
+    main, place = F.col("piece") == F.col("_main"), F.xxhash64("rep")
+    own = F.when(main, F.pmod(place, inner)).otherwise(inner + F.pmod(place, outer)).cast("int")
+    dealt = large.join(split, "hub").withColumn("own", own)
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.when(main, inner).otherwise(F.lit(0)), inner + outer - 1)))
+    return dealt.select("hub", F.least("own", "_other").alias("low"), F.greatest("own", "_other").alias("high"), "own", "rep", "piece")
+
+
 def block_pairs(own: np.ndarray, offsets: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of all pairs to compare, some at a time: within one block, or across two."""
     left, right, held = [], [], 0
@@ -184,7 +223,7 @@ def block_pairs(own: np.ndarray, offsets: np.ndarray, low: np.ndarray, high: np.
 
 
 def _colliding(kind: Signature):
-    """Members of a group that agree with another member in enough coordinates.
+    """Members of a block that agree with a member of another piece in enough coordinates.
 
     ``same`` names their set, so groups with the same such members are one.
     """
@@ -192,7 +231,7 @@ def _colliding(kind: Signature):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, offsets in whole_groups(batches, ["hub", "low", "high"]):
             signature = np.ascontiguousarray(binary_rows(table["short"], "uint8").T)
-            own, low, high = (table[c].to_numpy() for c in ("own", "low", "high"))
+            own, low, high, piece = (table[c].to_numpy() for c in ("own", "low", "high", "piece"))
             alike = np.zeros(table.num_rows, dtype=bool)
             for left, right in block_pairs(own, offsets, low, high):
                 for at in range(0, len(left), PAIRS):
@@ -200,7 +239,7 @@ def _colliding(kind: Signature):
                     same = np.zeros(len(a), dtype=np.int16)
                     for k in range(kind.coordinates):
                         same += signature[k][a] == signature[k][b]
-                    hit = same >= kind.matches
+                    hit = (same >= kind.matches) & (piece[a] != piece[b])
                     alike[a[hit]] = alike[b[hit]] = True
             rep = table["rep"].to_numpy()
             name = np.add.reduceat(np.where(alike, mix(rep.view(np.uint64) ^ np.uint64(BASE)), np.uint64(0)), offsets[:-1])
@@ -275,6 +314,19 @@ def _links(kind: Signature):
     return run
 
 
+def confirmed_links(documents: DataFrame, sets: DataFrame, dealt: DataFrame, kind: Signature) -> DataFrame:
+    """Links ``a``, ``b`` that join all members of a block that are linked: found by signatures, confirmed on whole sets."""
+    spark, key = documents.sparkSession, ["hub", "low", "high"]
+    dealt = dealt.join(sets.select("rep", "short"), "rep").repartition(*key).sortWithinPartitions(*key)
+    alike = dealt.select(*key, "own", "rep", "piece", "short").mapInArrow(_colliding(kind), "same bigint, rep bigint")
+    alike = stored(alike.distinct(), "alike")
+    marks = np.zeros(MARKS, dtype=bool)
+    marks[alike.select("rep").mapInArrow(_marks, "mark int").distinct().toArrow()["mark"].to_numpy()] = True
+    texts = documents.select(F.col("doc_id").alias("rep"), "text").where("rep IS NOT NULL")
+    whole = texts.mapInArrow(_sets(kind, spark.sparkContext.broadcast(marks.tobytes())), "rep bigint, shingles binary").join(alike, "rep")
+    return whole.repartition("same").sortWithinPartitions("same").select("same", "rep", "shingles").mapInArrow(_links(kind), "a bigint, b bigint")
+
+
 def duplicate_groups(documents: DataFrame, kind: Signature = Signature()) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``kind.percent`` percent.
 
@@ -301,18 +353,13 @@ def duplicate_groups(documents: DataFrame, kind: Signature = Signature()) -> Dat
     hubs = postings.groupBy("token").agg(F.min(order)["rep"].alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     members = stored(postings.join(hubs, "token").select("hub", "rep").distinct(), "members")
 
-    key = ["hub", "low", "high"]
-    dealt = in_blocks(members, "hub", "rep").join(sets.select("rep", "short"), "rep")
-    dealt = dealt.repartition(*key).sortWithinPartitions(*key).select(*key, "own", "rep", "short")
-    alike = stored(dealt.mapInArrow(_colliding(kind), "same bigint, rep bigint").distinct(), "alike")
-
-    marks = np.zeros(MARKS, dtype=bool)
-    marks[alike.select("rep").mapInArrow(_marks, "mark int").distinct().toArrow()["mark"].to_numpy()] = True
-    texts = documents.select(F.col("doc_id").alias("rep"), "text").where("rep IS NOT NULL")
-    whole = texts.mapInArrow(_sets(kind, spark.sparkContext.broadcast(marks.tobytes())), "rep bigint, shingles binary").join(alike, "rep")
-    edges = whole.repartition("same").sortWithinPartitions("same").select("same", "rep", "shingles").mapInArrow(_links(kind), "a bigint, b bigint")
+    pieces = components(confirmed_links(documents, sets, around_pivots(members), kind))
+    apart = across_pieces(members, pieces)
+    if apart is not None:
+        more = confirmed_links(documents, sets, apart, kind)
+        pieces = components(pieces.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
-    groups = sets.select("set_id", "rep").join(components(edges), F.col("rep") == F.col("id"), "left")
+    groups = sets.select("set_id", "rep").join(pieces, F.col("rep") == F.col("id"), "left")
     groups = groups.select("set_id", F.coalesce("component", "rep").alias("component"))
     found = signatures.drop("signature", "short").join(groups, "set_id", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", _kept().alias("kept"))
@@ -336,7 +383,7 @@ def drop_duplicates(documents: DataFrame, kind: Signature = Signature()) -> Data
     groups = groups.select(F.col("doc_id").alias("_content"), F.col("component_id").alias("_group")).distinct()
     members = stored(named.select("doc_id", "_content").distinct().join(groups, "_content"), "members")
     first = members.groupBy("_group").agg(F.min(F.struct("doc_id", "_content"))["_content"].alias("_first"))
-    dropped = members.join(first, "_group").where("_content <> _first").select(F.col("_content").alias("_dropped"))
+    dropped = members.join(first, F.col("_content") == F.col("_first"), "left_anti").select(F.col("_content").alias("_dropped"))
     rest = documents.withColumn("_content", content).join(dropped, F.col("doc_id").isNotNull() & (F.col("_content") == F.col("_dropped")), "left_anti")
     row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
     return rest.withColumn("_row", row).dropDuplicates(["_content", "_row"]).drop("_content", "_row")

@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from convoy.llm.near_duplicates import Signature, drop_duplicates, duplicate_groups
+from convoy.llm import near_duplicates
+from convoy.llm.near_duplicates import Signature, around_pivots, drop_duplicates, duplicate_groups
 
 SCHEMA = "text string, doc_id bigint, rep string, hub int"  # extra columns with names that the operator uses itself
 
@@ -66,6 +67,23 @@ def test_groups_equal_all_pairs(spark, words, n):
     assert len(found) == len(rows)
 
 
+@pytest.mark.parametrize("n", [2, 5])
+def test_links_across_blocks_without_pivots_are_found(spark, words, monkeypatch, n):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 40)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 0)
+    rows = corpus(words)
+    found = duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), Signature(words=n)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, n)
+
+
+def test_a_large_group_moves_rows_in_proportion_to_its_size(spark):
+    members = spark.range(100_000).selectExpr("7L AS hub", "id AS rep")
+    dealt = around_pivots(members)
+    assert dealt.select("rep").distinct().count() == 100_000 and dealt.count() < 110_000
+    assert dealt.groupBy("own").count().agg({"count": "max"}).first()[0] < 2 * near_duplicates.BLOCK
+    assert dealt.where("rep = 7").count() == -(-100_000 // near_duplicates.BLOCK)
+
+
 def test_empty_table_missing_ids_and_repeated_rows(spark):
     assert duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [("same text here", 4, None, None), ("same text here", 4, None, None), ("same text here", None, None, None), ("alone", None, None, None)]
