@@ -23,7 +23,7 @@ compared with the whole group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -200,6 +200,19 @@ def across_pieces(members: DataFrame, pieces: DataFrame) -> DataFrame | None:
     return dealt.select("hub", F.least("own", "_other").alias("low"), F.greatest("own", "_other").alias("high"), "own", "rep", "piece")
 
 
+def linked_pieces(members: DataFrame, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The lowest id, ``component``, that links lead to from every ``id`` with a link.
+
+    members: groups that hold every linked pair, as ``hub`` and ``rep``.  links:
+    finds the links ``a``, ``b`` within dealt blocks.
+    """
+    pieces = components(links(around_pivots(members)))
+    apart = across_pieces(members, pieces)
+    if apart is None:
+        return pieces
+    return components(pieces.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links(apart)))
+
+
 def block_pairs(own: np.ndarray, offsets: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of all pairs to compare, some at a time: within one block, or across two."""
     left, right, held = [], [], 0
@@ -353,12 +366,7 @@ def duplicate_groups(documents: DataFrame, kind: Signature = Signature()) -> Dat
     hubs = postings.groupBy("token").agg(F.min(order)["rep"].alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     members = stored(postings.join(hubs, "token").select("hub", "rep").distinct(), "members")
 
-    pieces = components(confirmed_links(documents, sets, around_pivots(members), kind))
-    apart = across_pieces(members, pieces)
-    if apart is not None:
-        more = confirmed_links(documents, sets, apart, kind)
-        pieces = components(pieces.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
-
+    pieces = linked_pieces(members, lambda dealt: confirmed_links(documents, sets, dealt, kind))
     groups = sets.select("set_id", "rep").join(pieces, F.col("rep") == F.col("id"), "left")
     groups = groups.select("set_id", F.coalesce("component", "rep").alias("component"))
     found = signatures.drop("signature", "short").join(groups, "set_id", "left").withColumn("component_id", F.coalesce("component", "doc_id"))

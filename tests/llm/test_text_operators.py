@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from convoy.llm import chat_format, fingerprints, licenses, quality, web_text
+from convoy.llm import chat_format, fingerprints, licenses, near_duplicates, quality, web_text
 from convoy.llm.tables import with_following
 
 ODD_TEXTS = [None, "", " \n\t ", "word", "é漢 \x00", "long " * 50_000]
@@ -196,6 +196,26 @@ def test_likeness_equals_jaccard_of_anchor_chains(spark, words):
         assert r.near == pytest.approx(len(one & other) / len(one | other) if one | other else 1.0)
 
 
+def test_alike_fingerprints_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 25)
+    rng, sets = random.Random(2), []
+    for size in (1, 4, 5, 10, 40, 90):
+        base = rng.sample(range(1 << 32), size)
+        for _ in range(30):  # sets that lost and gained up to a quarter
+            kept = rng.sample(base, size - rng.randrange(size // 4 + 1))
+            sets.append(frozenset(kept + rng.sample(range(1 << 32), rng.randrange(size // 8 + 1))))
+    rows = [(k, "".join(f"{x:08x}" for x in sorted(s)), "x") for k, s in enumerate(sets)]
+    odd = [(1000, None, "x"), (1001, "", "x"), (1002, "", "x"), (None, rows[0][1], "x"), (None, None, "x")]
+    lowest = list(range(len(sets)))
+    for _ in range(6):
+        lowest = [min(lowest[b] for b, t in enumerate(sets) if 100 * len(s & t) >= 80 * len(s | t)) for s in sets]
+    frame = spark.createDataFrame(rows + odd, "doc_id long, fingerprint string, rep string")
+    found = fingerprints.alike_fingerprints(frame).collect()
+    assert {r.doc_id: r.component_id for r in found if r.doc_id is not None} == dict(enumerate(lowest)) | {k: k for k in (1000, 1001, 1002)}
+    assert sorted((r.component_id is None, r.kept) for r in found if r.doc_id is None) == [(False, False), (True, False)]
+    assert fingerprints.alike_fingerprints(frame.limit(0)).collect() == []
+
+
 def test_each_text_gets_its_follower(spark):
     rows = [(k * 7 % 101, f"text {k * 7 % 101}") for k in range(100)]
     found = {r.doc_id: r.following for r in with_following(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}
