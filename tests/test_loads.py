@@ -86,3 +86,16 @@ def test_recorded_trips_are_also_stored_as_rows_of_the_trip_table(spark, small_d
     stored = spark.read.parquet(table_path(folder, "rehla_appended"))
     assert stored.schema == read_table(spark, small_dir, "rehla").schema
     assert stored.count() == trips.count() > 0
+
+
+def test_writes_at_the_same_time_keep_growing_tables_off_the_driver(spark, tmp_path):
+    spark.range(1000).write.parquet(f"{tmp_path}/keys")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def joined():
+        plan = spark.range(1000).join(spark.read.parquet(f"{tmp_path}/keys"), "id")._jdf.queryExecution().sparkPlan()
+        return plan.toString()
+
+    assert "BroadcastHashJoin" in joined()
+    assert ["SortMergeJoin" in plan for plan in sinks.at_once(spark, [joined, joined])] == [True, True]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
