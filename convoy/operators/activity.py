@@ -16,6 +16,9 @@ from convoy.functions.columns import split_pieces
 from convoy.functions.keys import lowest_id_per_name
 
 DONE = "yes"
+#: Trips whose stops one task counts, and tasks that share a driver's trips.
+TRIPS_PER_TASK = 250_000
+SHARES = 16
 
 
 def _named(ids: DataFrame, username: str | None) -> DataFrame:
@@ -56,14 +59,24 @@ def task_done_ratio(mecano_tasks: DataFrame) -> DataFrame:
     return counts.select("date", ratio.alias("done_ratio")).orderBy(F.col("date").asc_nulls_first())
 
 
+def stop_counts(rehla: DataFrame) -> DataFrame:
+    """Occurrences of each stop over each driver account's trips: id_d, destination, count (NULL lists skipped, '' kept).
+
+    A task holds the different stops of its drivers in memory, so there are as many
+    tasks as the trips need, however the table's files are cut.  A driver with very
+    many trips is counted in shares first.
+    """
+    tasks = rehla.count() // TRIPS_PER_TASK + 1
+    lists = rehla.where(F.col("destinations").isNotNull()).select("id_d", "destinations", F.pmod(F.xxhash64("id_r"), F.lit(SHARES)).alias("_share"))
+    pieces = lists.repartition(tasks, "id_d", "_share").select("id_d", "_share", F.explode(split_pieces("destinations")).alias("destination"))
+    shares = pieces.groupBy("id_d", "_share", "destination").agg(F.count(F.lit(1)).alias("_n"))
+    return shares.repartition(tasks, "id_d").groupBy("id_d", "destination").agg(F.sum("_n").alias("count"))
+
+
 def driver_destination_counts(drivers: DataFrame, rehla: DataFrame, username: str | None = None) -> DataFrame:
     """Occurrences of each stop over each driver name's trips (NULL lists skipped, '' kept)."""
     ids = _named(lowest_id_per_name(drivers, "username", "id"), username).select("username", F.col("id").alias("id_d"))
-    pieces = rehla.where(F.col("destinations").isNotNull()).select(
-        "id_d", F.explode(split_pieces("destinations")).alias("destination")
-    )
-    counts = pieces.groupBy("id_d", "destination").agg(F.count(F.lit(1)).alias("count"))
-    return counts.join(ids, "id_d").select("username", "destination", "count")
+    return stop_counts(rehla).join(ids, "id_d").select("username", "destination", "count")
 
 
 def driver_activity_summary(drivers: DataFrame, driver_tasks: DataFrame, rehla: DataFrame) -> DataFrame:
@@ -77,11 +90,9 @@ def driver_activity_summary(drivers: DataFrame, driver_tasks: DataFrame, rehla:
         F.count_if(F.col("done") == F.lit(DONE)).alias("done_tasks"),
     )
     stops = (
-        rehla.where(F.col("destinations").isNotNull())
-        .select(F.col("id_d").alias("id"), F.explode(split_pieces("destinations")).alias("_stop"))
-        .where(F.col("_stop") != F.lit(""))
-        .distinct()
-        .groupBy("id")
+        stop_counts(rehla)
+        .where(F.col("destination") != F.lit(""))
+        .groupBy(F.col("id_d").alias("id"))
         .agg(F.count(F.lit(1)).alias("distinct_destinations"))
     )
     joined = drivers.select("id", "username").join(trips, "id", "left").join(tasks, "id", "left").join(stops, "id", "left")

@@ -106,6 +106,14 @@ def test_operational_analytics(t):
     assert stops == ["", "A", "B", "C"]
 
 
+def test_stops_are_counted_in_as_many_tasks_as_the_trips_need(spark, monkeypatch):
+    monkeypatch.setattr(activity, "TRIPS_PER_TASK", 10)
+    trips = spark.createDataFrame([(n, n % 3, "A,B,A" if n % 2 else "") for n in range(120)], "id_r bigint, id_d bigint, destinations string")
+    counts = activity.stop_counts(trips)
+    assert counts.rdd.getNumPartitions() == 13
+    assert sorted(rows(counts)) == sorted((k, stop, n) for k in range(3) for stop, n in [("", 20), ("A", 40), ("B", 20)])
+
+
 def test_availability(t, spark):
     assert rows(availability.free_mechanics(t["mecano"], t["mecano_tasks"], d(3, 4))) == [(4, "di")]
     assert rows(availability.free_drivers(t["drivers"], t["driver_tasks"], d(3, 5), "truck")) == [(1, "ana")]
