@@ -20,13 +20,15 @@ gives.  A request that arrives after later ones were applied is applied when it
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from convoy.operators import requests as req
 from convoy.plans.change_log import APPLIED, CHANGED_TABLES, apply_change_requests, store_tables
 from convoy.plans.warehouse import row_counts
-from convoy.sources.sinks import append_table, ensure_table, read_stored
+from convoy.sources.sinks import append_table, at_once, ensure_table, read_stored
 from convoy.sources.tables import SourceTables, shared_work_dir, table_path
 from convoy.streaming import request_log_files, request_log_stream
 
@@ -44,22 +46,31 @@ def checked_request_stream(spark: SparkSession, log_dir: str, file_pattern: str
     return req.with_verdict(distinct).select("request_id", "route", "received_at", F.to_date("received_at").alias("day"), req.BODY, "verdict")
 
 
+#: Rows of a page in the stored log.  Readers skip pages without the route they want.
+LOG_PAGE_ROWS = 2000
+
+
 def _write_partition(rows: DataFrame, batch_id: int, path: str) -> None:
     (
         rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("parquet.page.row.count.limit", LOG_PAGE_ROWS)
         .partitionBy("batch_id")
         .parquet(path)
     )
 
 
 def collect_requests(spark: SparkSession, log_dir: str, file_pattern: str | None, target: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
-    """Run the stream over everything that arrived since the last run, appending to ``logged_requests``."""
+    """Run the stream over everything that arrived since the last run, appending to ``logged_requests``.
+
+    Requests are stored sorted by route: each route is applied by itself, and so
+    reads little more than its own requests.
+    """
     path = table_path(target, "logged_requests")
     query = (
         checked_request_stream(spark, log_dir, file_pattern, files_per_trigger)
-        .writeStream.foreachBatch(lambda batch, batch_id: _write_partition(batch, batch_id, path))
+        .writeStream.foreachBatch(lambda batch, batch_id: _write_partition(batch.sortWithinPartitions("route"), batch_id, path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -89,12 +100,17 @@ def apply_new_requests(spark: SparkSession, source: str, target: str) -> int:
     accepted = logged.where(F.col("verdict") == F.lit(req.OK))
     highest = max(highest, tables["users"].agg(F.max("idusers")).first()[0] or 0)
     changed = apply_change_requests(spark, tables, accepted.drop("batch_id", "verdict"), highest)
-    store_tables(spark, changed, current_tables(target, run))
     effect = F.when(F.col("applied"), F.lit(APPLIED_OUTCOME)).otherwise(F.lit(NO_EFFECT))
     outcomes = logged.join(changed[APPLIED].withColumn("applied", F.lit(True)), "request_id", "left").select(
         "request_id", "route", "received_at", F.when(F.col("verdict") == F.lit(req.OK), effect).otherwise(F.col("verdict")).alias("outcome")
     )
-    _write_partition(outcomes, run, table_path(target, "request_outcomes"))
+    at_once(
+        spark,
+        [
+            partial(store_tables, spark, changed, current_tables(target, run)),
+            partial(_write_partition, outcomes, run, table_path(target, "request_outcomes")),
+        ],
+    )
     added = accepted.where(F.col("route") == F.lit("add_user")).count()
     finished = spark.createDataFrame([(run, after if newest is None else newest, highest + added)], RUN_SCHEMA)
     append_table(finished, target, "runs")

@@ -20,7 +20,7 @@ from convoy.operators import requests as req
 from convoy.plans.change_log import CHANGED_TABLES, apply_change_requests, apply_log, validated_log
 from convoy.sources import schemas
 from convoy.sources.tables import SourceTables, read_table, table_path
-from convoy.streaming.change_stream import current_tables, last_run, request_outcomes, stream_change_requests
+from convoy.streaming.change_stream import collect_requests, current_tables, last_run, request_outcomes, stream_change_requests
 from convoy.streaming.trip_stream import stream_trip_recording
 from fleet_fixture import d, fleet
 
@@ -138,6 +138,17 @@ def test_change_stream_with_restart_ends_like_the_batch_run(spark, tmp_path):
         assert streamed.exceptAll(batched).count() == 0 and batched.exceptAll(streamed).count() == 0
 
 
+def test_reading_one_route_of_the_stored_log_skips_most_others(spark, tmp_path):
+    log_dir, out = str(tmp_path / "log"), str(tmp_path / "stream")
+    count = 60_000
+    _write_log_files(log_dir, 0, [[request(n, "save_trip" if n % 20 else "delete_user", {"id": n}) for n in range(count)]])
+    collect_requests(spark, log_dir, None, out, str(tmp_path / "checkpoint"))
+    deletes = spark.read.parquet(table_path(out, "logged_requests")).where("route = 'delete_user'").select("request_id", "route")
+    assert sorted(r["request_id"] for r in deletes.collect()) == list(range(0, count, 20))
+    scan = deletes._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert count / 20 <= scan.metrics().apply("numOutputRows").value() < count / 2
+
+
 def test_ids_of_deleted_accounts_are_not_given_again(spark, tmp_path):
     log = validated_log(spark, _log_frame(spark, LOG[:1]), str(tmp_path))
     users = apply_change_requests(spark, fleet(spark), log, highest_user=40)["users"]
